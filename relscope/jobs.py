@@ -386,3 +386,20 @@ def query_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def complete_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.complete_analysis(spark, TableRegistry.from_folder(base_dir))
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the jobs
+# defined directly in this module.
+
+LOAD_TABLE_SQL = "SELECT * FROM query_judgments"
+
+TEXT_COLUMNS_SQL = "SELECT query, product_id, product_locale, esci_label, split FROM query_judgments"
+
+STRINGIFY_SQL = "SELECT example_id, coalesce(esci_label, 'None') AS label_text FROM query_judgments"
+
+LABEL_NAME_SQL = """
+SELECT example_id,
+       CASE esci_label WHEN 'E' THEN 'Exact' WHEN 'S' THEN 'Substitute' WHEN 'C' THEN 'Complement'
+                       WHEN 'I' THEN 'Irrelevant' ELSE esci_label END AS label_name
+FROM query_judgments
+"""

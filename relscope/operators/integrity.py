@@ -72,3 +72,34 @@ def catalog_text_completeness_by_locale(catalog: DataFrame) -> DataFrame:
         for out, c in CATALOG_TEXT.items()
     ]
     return catalog.groupBy("product_locale").agg(n_rows.alias("n_rows"), *shares)
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the checks.
+
+CONFLICTING_JUDGMENTS_SQL = """
+SELECT query_id, product_id, count(*)::BIGINT AS n_rows,
+       list_sort(list_distinct(list(esci_label) FILTER (WHERE esci_label IS NOT NULL))) AS labels
+FROM query_judgments WHERE product_id IS NOT NULL
+GROUP BY query_id, product_id
+HAVING count(DISTINCT esci_label) >= 2
+"""
+
+REPEATED_CATALOG_IDS_SQL = """
+WITH d AS (SELECT product_id, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM product_catalog) GROUP BY product_id)
+SELECT c.product_id, count(*)::BIGINT AS n_rows, count(DISTINCT c.product_locale)::BIGINT AS n_locales,
+       (count(*) - any_value(d.n_distinct))::BIGINT AS exact_copies
+FROM product_catalog c JOIN d ON c.product_id IS NOT DISTINCT FROM d.product_id
+GROUP BY c.product_id HAVING count(*) >= 2
+"""
+
+CATALOG_TEXT_COMPLETENESS_BY_LOCALE_SQL = """
+SELECT product_locale, count(*)::BIGINT AS n_rows,
+  count(*) FILTER (WHERE product_title IS NULL OR product_title = '')::DOUBLE / count(*)::DOUBLE * 100 AS pct_no_title,
+  count(*) FILTER (WHERE product_description IS NULL OR product_description = '')::DOUBLE / count(*)::DOUBLE * 100
+    AS pct_no_description,
+  count(*) FILTER (WHERE product_bullet_point IS NULL OR product_bullet_point = '')::DOUBLE / count(*)::DOUBLE * 100
+    AS pct_no_bullets,
+  count(*) FILTER (WHERE product_brand IS NULL OR product_brand = '')::DOUBLE / count(*)::DOUBLE * 100 AS pct_no_brand,
+  count(*) FILTER (WHERE product_color IS NULL OR product_color = '')::DOUBLE / count(*)::DOUBLE * 100 AS pct_no_color
+FROM product_catalog GROUP BY product_locale
+"""

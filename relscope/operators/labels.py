@@ -216,3 +216,103 @@ def query_length_by_label(judgments: DataFrame, query_col: str = "query", label_
 def filter_by_label(judgments: DataFrame, label: str = "E", label_col: str = LABEL) -> DataFrame:
     """The judgments whose label equals ``label`` exactly; filter pushed to the scan."""
     return judgments.where(F.col(label_col) == F.lit(label))
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what the
+# label aggregates return; the tests compare the operators with it.
+
+LABEL_DISTRIBUTION_SQL = """
+SELECT esci_label, count(*)::BIGINT AS n
+FROM query_judgments WHERE esci_label IS NOT NULL
+GROUP BY esci_label ORDER BY n DESC, esci_label
+"""
+
+LABEL_PCT_OF_ROWS_SQL = """
+SELECT esci_label, count(*)::DOUBLE / (SELECT count(*) FROM query_judgments)::DOUBLE * 100 AS pct
+FROM query_judgments WHERE esci_label IS NOT NULL GROUP BY esci_label
+"""
+
+LABEL_PCT_OF_LABELED_SQL = """
+SELECT esci_label,
+       count(*)::DOUBLE / (SELECT count(esci_label) FROM query_judgments)::DOUBLE * 100 AS pct
+FROM query_judgments WHERE esci_label IS NOT NULL GROUP BY esci_label
+"""
+
+_SHARES_SQL = """
+SELECT {keys} count(*)::BIGINT AS n_rows, count(esci_label)::BIGINT AS n_labeled,
+       count(*) FILTER (WHERE esci_label = 'E')::DOUBLE / nullif(count(esci_label), 0)::DOUBLE * 100 AS pct_e,
+       count(*) FILTER (WHERE esci_label = 'S')::DOUBLE / nullif(count(esci_label), 0)::DOUBLE * 100 AS pct_s,
+       count(*) FILTER (WHERE esci_label = 'C')::DOUBLE / nullif(count(esci_label), 0)::DOUBLE * 100 AS pct_c,
+       count(*) FILTER (WHERE esci_label = 'I')::DOUBLE / nullif(count(esci_label), 0)::DOUBLE * 100 AS pct_i
+FROM query_judgments {group}
+"""
+
+_SCORE_SQL = """
+SELECT *, greatest(0.0, least(100.0,
+       coalesce(pct_e, 0) * 1.0 + coalesce(pct_s, 0) * 0.8 + coalesce(pct_c, 0) * 0.6 + coalesce(pct_i, 0) * -0.5))
+       AS quality_score
+FROM ({shares})
+"""
+
+QUALITY_SCORE_SQL = "SELECT quality_score FROM (" + _SCORE_SQL.format(shares=_SHARES_SQL.format(keys="", group="")) + ")"
+
+QUALITY_SCORE_BY_LOCALE_SQL = _SCORE_SQL.format(
+    shares=_SHARES_SQL.format(keys="product_locale,", group="GROUP BY product_locale")
+)
+
+QUALITY_SCORE_BY_SPLIT_SQL = _SCORE_SQL.format(shares=_SHARES_SQL.format(keys="split,", group="GROUP BY split"))
+
+QUALITY_SCORE_BY_TASK_SET_SQL = _SCORE_SQL.format(
+    shares=_SHARES_SQL.format(keys="small_version,", group="GROUP BY small_version")
+)
+
+UNKNOWN_LABELS_SQL = """
+SELECT esci_label, count(*)::BIGINT AS n FROM query_judgments
+WHERE esci_label IS NULL OR esci_label NOT IN ('E', 'S', 'C', 'I')
+GROUP BY esci_label
+"""
+
+QUERY_LABEL_MIX_SQL = """
+SELECT query_id, n_rows, n_e, n_s, n_c, n_i, n_other, n_null,
+       CASE WHEN n_rows = n_null THEN 0.0 ELSE greatest(0.0, least(100.0,
+            (1.0 * n_e + 0.8 * n_s + 0.6 * n_c - 0.5 * n_i) / (n_rows - n_null) * 100)) END AS quality_score
+FROM (
+  SELECT query_id, count(*)::BIGINT AS n_rows,
+         count(*) FILTER (WHERE esci_label = 'E')::BIGINT AS n_e,
+         count(*) FILTER (WHERE esci_label = 'S')::BIGINT AS n_s,
+         count(*) FILTER (WHERE esci_label = 'C')::BIGINT AS n_c,
+         count(*) FILTER (WHERE esci_label = 'I')::BIGINT AS n_i,
+         count(*) FILTER (WHERE esci_label NOT IN ('E', 'S', 'C', 'I'))::BIGINT AS n_other,
+         count(*) FILTER (WHERE esci_label IS NULL)::BIGINT AS n_null
+  FROM query_judgments GROUP BY query_id)
+"""
+
+LABEL_DISTRIBUTION_BY_SOURCE_SQL = """
+WITH j AS (
+  SELECT s.source, q.esci_label
+  FROM query_judgments q LEFT JOIN query_sources s ON q.query_id = s.query_id
+  WHERE q.esci_label IS NOT NULL)
+SELECT source, esci_label, count(*)::BIGINT AS n,
+       count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY source)::DOUBLE * 100 AS pct
+FROM j GROUP BY source, esci_label
+"""
+
+QUERY_LENGTH_BY_LABEL_SQL = """
+WITH l AS (
+  SELECT esci_label, length(query) AS len FROM query_judgments
+  WHERE esci_label IS NOT NULL AND query IS NOT NULL),
+b AS (
+  SELECT esci_label, count(*)::BIGINT AS n, min(len)::INTEGER AS min_length,
+         quantile_cont(len, 0.25) AS q1, quantile_cont(len, 0.5) AS median,
+         quantile_cont(len, 0.75) AS q3, max(len)::INTEGER AS max_length
+  FROM l GROUP BY esci_label)
+SELECT b.esci_label, b.n, b.min_length, b.q1, b.median, b.q3, b.max_length,
+       min(l.len) FILTER (WHERE l.len >= b.q1 - 1.5 * (b.q3 - b.q1))::INTEGER AS whisker_low,
+       max(l.len) FILTER (WHERE l.len <= b.q3 + 1.5 * (b.q3 - b.q1))::INTEGER AS whisker_high,
+       count(*) FILTER (WHERE l.len < b.q1 - 1.5 * (b.q3 - b.q1) OR l.len > b.q3 + 1.5 * (b.q3 - b.q1))::BIGINT
+         AS n_outliers
+FROM b JOIN l USING (esci_label)
+GROUP BY b.esci_label, b.n, b.min_length, b.q1, b.median, b.q3, b.max_length
+"""
+
+FILTER_BY_LABEL_SQL = "SELECT * FROM query_judgments WHERE esci_label = 'E'"

@@ -406,3 +406,131 @@ def for_tables(fn, tables: dict[str, DataFrame], **kwargs) -> DataFrame:
         part = fn(df, name, **kwargs)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB) for profiling the three tables of a relevance data
+# set, built from their column lists below; the tests compare the operators
+# with it.  Column names and stored types of each table, in stored order:
+_RELEVANCE_SCHEMAS = {
+    "query_judgments": [
+        ("example_id", "bigint"), ("query", "string"), ("query_id", "bigint"), ("product_id", "string"),
+        ("product_locale", "string"), ("esci_label", "string"), ("small_version", "int"),
+        ("large_version", "int"), ("split", "string"),
+    ],
+    "product_catalog": [
+        ("product_id", "string"), ("product_title", "string"), ("product_description", "string"),
+        ("product_bullet_point", "string"), ("product_brand", "string"), ("product_color", "string"),
+        ("product_locale", "string"),
+    ],
+    "query_sources": [("query_id", "bigint"), ("source", "string")],
+}
+
+_SQL_WIDTH = {"bigint": 8, "double": 8, "int": 4}
+
+
+def _per_column_sql(select) -> str:
+    return "\nUNION ALL\n".join(
+        select(t, c, dt, i + 1) for t, cols in _RELEVANCE_SCHEMAS.items() for i, (c, dt) in enumerate(cols)
+    )
+
+
+def _per_table_sql(select) -> str:
+    return "\nUNION ALL\n".join(select(t, cols) for t, cols in _RELEVANCE_SCHEMAS.items())
+
+
+def _bytes_sql(cols) -> str:
+    return " + ".join(
+        f'coalesce(sum(strlen("{c}")), 0)' if dt == "string" else f'count("{c}") * {_SQL_WIDTH[dt]}' for c, dt in cols
+    )
+
+
+TABLE_SHAPE_SQL = _per_table_sql(
+    lambda t, cols: f"SELECT '{t}' AS table_name, count(*)::BIGINT AS row_count, {len(cols)}::INTEGER AS column_count FROM {t}"
+)
+
+COLUMN_TYPES_SQL = _per_column_sql(
+    lambda t, c, dt, pos: f"SELECT '{t}' AS table_name, '{c}' AS column_name, {pos}::INTEGER AS position, '{dt}' AS data_type"
+)
+
+TABLE_SIZE_SQL = _per_table_sql(
+    lambda t, cols: f"SELECT '{t}' AS table_name, ({_bytes_sql(cols)})::BIGINT AS size_bytes, "
+    f"({_bytes_sql(cols)})::DOUBLE / 1048576 AS size_mb FROM {t}"
+)
+
+CATALOG_TOTALS_SQL = (
+    "SELECT sum(row_count)::BIGINT AS total_rows, sum(size_bytes)::DOUBLE / 1048576 AS total_size_mb FROM ("
+    + _per_table_sql(lambda t, cols: f"SELECT count(*) AS row_count, ({_bytes_sql(cols)}) AS size_bytes FROM {t}")
+    + ")"
+)
+
+MISSING_VALUES_SQL = _per_column_sql(
+    lambda t, c, dt, pos: f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f'(count(*) - count("{c}"))::BIGINT AS n_missing FROM {t}'
+)
+
+MISSING_PERCENTAGE_SQL = _per_column_sql(
+    lambda t, c, dt, pos: f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f'(count(*) - count("{c}"))::DOUBLE / nullif(count(*), 0)::DOUBLE * 100 AS pct_missing FROM {t}'
+)
+
+TOTAL_MISSING_CELLS_SQL = _per_table_sql(
+    lambda t, cols: f"SELECT '{t}' AS table_name, ("
+    + " + ".join(f'(count(*) - count("{c}"))' for c, _ in cols)
+    + f")::BIGINT AS n_missing FROM {t}"
+)
+
+DUPLICATE_ROWS_SQL = _per_table_sql(
+    lambda t, cols: f"SELECT '{t}' AS table_name, "
+    f"(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})))::BIGINT AS n_duplicates FROM {t}"
+)
+
+DUPLICATE_PERCENTAGE_SQL = _per_table_sql(
+    lambda t, cols: f"SELECT '{t}' AS table_name, "
+    f"(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})))::DOUBLE / nullif(count(*), 0)::DOUBLE * 100 "
+    f"AS pct_duplicates FROM {t}"
+)
+
+QUALITY_CHECK_SQL = _per_table_sql(
+    lambda t, cols: f"SELECT '{t}' AS table_name, ("
+    + " + ".join(f'(count(*) - count("{c}"))' for c, _ in cols)
+    + f")::BIGINT AS n_missing, (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})))::BIGINT AS n_duplicates "
+    f"FROM {t}"
+)
+
+UNIQUE_COUNTS_SQL = _per_column_sql(
+    lambda t, c, dt, pos: f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f'count(DISTINCT "{c}")::BIGINT AS n_unique FROM {t}'
+)
+
+_TEXT_STATS = (
+    "avg(length(coalesce(\"{c}\", 'None'))) AS avg_length, max(length(coalesce(\"{c}\", 'None')))::INTEGER AS max_length, "
+    "min(length(coalesce(\"{c}\", 'None')))::INTEGER AS min_length, "
+    "count(*) FILTER (WHERE \"{c}\" = '')::BIGINT AS n_empty"
+)
+
+TEXT_LENGTH_STATS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, " + _TEXT_STATS.format(c=c).rsplit(", count(*)", 1)[0] + f" FROM {t}"
+    for t, cols in _RELEVANCE_SCHEMAS.items()
+    for c, dt in cols
+    if dt == "string"
+)
+
+EMPTY_STRINGS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" = '')::BIGINT AS n_empty FROM {t}"
+    for t, cols in _RELEVANCE_SCHEMAS.items()
+    for c, dt in cols
+    if dt == "string"
+)
+
+TABLE_PROFILE_SQL = _per_column_sql(
+    lambda t, c, dt, pos: f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{dt}' AS data_type, "
+    f'count(*)::BIGINT AS n_rows, (count(*) - count("{c}"))::BIGINT AS n_missing, '
+    f'(count(*) - count("{c}"))::DOUBLE / nullif(count(*), 0)::DOUBLE * 100 AS pct_missing, '
+    f'count(DISTINCT "{c}")::BIGINT AS n_unique, '
+    + (
+        _TEXT_STATS.format(c=c)
+        if dt == "string"
+        else "NULL::DOUBLE AS avg_length, NULL::INTEGER AS max_length, NULL::INTEGER AS min_length, NULL::BIGINT AS n_empty"
+    )
+    + f" FROM {t}"
+)

@@ -196,3 +196,83 @@ def source_distribution(sources: DataFrame) -> DataFrame:
     return counts.withColumn(
         "pct", F.col("n").cast("double") / F.sum("n").over(Window.partitionBy()).cast("double") * F.lit(100.0)
     )
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what the
+# query statistics return; the tests compare the operators with it.  The
+# normalized query strips the same white-space code points as
+# ``normalize_query``, spelled as ``chr`` calls.
+
+_WS_SQL = " || ".join(f"chr({code})" for code in (
+    9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760,
+    8192, 8193, 8194, 8195, 8196, 8197, 8198, 8199, 8200, 8201, 8202,
+    8232, 8233, 8239, 8287, 12288,
+))
+
+_NORMALIZED_SQL = f"trim(lower(query), {_WS_SQL})"
+
+TOTAL_QUERIES_SQL = "SELECT count(*)::BIGINT AS total_queries FROM query_judgments"
+
+UNIQUE_QUERIES_SQL = f"SELECT count(DISTINCT {_NORMALIZED_SQL})::BIGINT AS unique_queries FROM query_judgments"
+
+AVG_QUERY_LENGTH_SQL = f"SELECT avg(length({_NORMALIZED_SQL})) AS avg_query_length FROM query_judgments"
+
+RAW_UNIQUE_QUERIES_SQL = "SELECT count(DISTINCT query)::BIGINT AS unique_queries FROM query_judgments"
+
+RAW_AVG_QUERY_LENGTH_SQL = "SELECT avg(length(query)) AS avg_query_length FROM query_judgments"
+
+QUERIES_PER_PRODUCT_SQL = """
+SELECT count(*)::DOUBLE / nullif(count(DISTINCT product_id), 0)::DOUBLE AS queries_per_product
+FROM query_judgments
+"""
+
+QUERY_LENGTH_DISTRIBUTION_SQL = f"""
+WITH l AS (SELECT length({_NORMALIZED_SQL}) AS len FROM query_judgments)
+SELECT count(len)::BIGINT AS n, avg(len) AS mean, stddev_samp(len) AS std, min(len)::INTEGER AS min_length,
+       quantile_cont(len, 0.25) AS p25, quantile_cont(len, 0.5) AS p50, quantile_cont(len, 0.75) AS p75,
+       max(len)::INTEGER AS max_length
+FROM l
+"""
+
+MOST_COMMON_QUERIES_SQL = f"""
+SELECT {_NORMALIZED_SQL} AS query, count(*)::BIGINT AS n FROM query_judgments
+WHERE query IS NOT NULL GROUP BY 1 ORDER BY n DESC, query LIMIT 10
+"""
+
+RANKED_TOP_QUERIES_SQL = f"""
+SELECT (row_number() OVER (ORDER BY n DESC, query))::INTEGER AS rank, query, n FROM (
+  SELECT {_NORMALIZED_SQL} AS query, count(*)::BIGINT AS n FROM query_judgments
+  WHERE query IS NOT NULL GROUP BY 1)
+ORDER BY rank LIMIT 5
+"""
+
+NORMALIZE_QUERY_SQL = f"SELECT example_id, query, {_NORMALIZED_SQL} AS normalized_query FROM query_judgments"
+
+TEXT_LENGTH_SQL = "SELECT example_id, length(query)::INTEGER AS query_length FROM query_judgments"
+
+QUERY_VARIANTS_SQL = f"""
+SELECT {_NORMALIZED_SQL} AS normalized_query, count(DISTINCT query)::BIGINT AS n_forms, count(*)::BIGINT AS n_rows
+FROM query_judgments WHERE query IS NOT NULL GROUP BY 1 HAVING count(DISTINCT query) >= 2
+"""
+
+HEAVIEST_QUERIES_SQL = """
+SELECT (row_number() OVER (ORDER BY n DESC, query_id))::INTEGER AS rank, query_id, n,
+       n::DOUBLE / (SELECT count(*) FROM query_judgments)::DOUBLE * 100 AS share
+FROM (SELECT query_id, count(*)::BIGINT AS n FROM query_judgments GROUP BY query_id)
+ORDER BY rank LIMIT 10
+"""
+
+PRODUCTS_PER_QUERY_SQL = """
+SELECT query_id, count(*)::BIGINT AS n_rows, count(DISTINCT product_id)::BIGINT AS n_products
+FROM query_judgments GROUP BY query_id
+"""
+
+QUERIES_WITHOUT_SOURCE_SQL = """
+SELECT query_id, count(*)::BIGINT AS n_rows FROM query_judgments
+WHERE query_id NOT IN (SELECT query_id FROM query_sources) GROUP BY query_id
+"""
+
+SOURCE_DISTRIBUTION_SQL = """
+SELECT source, count(*)::BIGINT AS n, count(*)::DOUBLE / (SELECT count(*) FROM query_sources)::DOUBLE * 100 AS pct
+FROM query_sources GROUP BY source
+"""

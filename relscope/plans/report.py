@@ -250,3 +250,16 @@ def complete_analysis(
     summary = insights.summary_insight(judgments)
     parts.append(melt(summary, "summary", F.lit(JUDGMENTS), "code", ["value", "value_text", "message"]))
     return union_all(parts)
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the
+# business metrics of the judgments table.
+BUSINESS_METRICS_SQL = """
+SELECT esci_label, count(*)::BIGINT AS n,
+       count(*)::DOUBLE / (SELECT count(*) FROM query_judgments)::DOUBLE * 100 AS pct_of_rows,
+       (SELECT count(DISTINCT query) FROM query_judgments)::BIGINT AS raw_unique_queries,
+       (SELECT avg(length(query)) FROM query_judgments) AS raw_avg_query_length,
+       (SELECT count(*)::DOUBLE / nullif(count(DISTINCT product_id), 0)::DOUBLE FROM query_judgments)
+         AS queries_per_product
+FROM query_judgments WHERE esci_label IS NOT NULL GROUP BY esci_label
+"""
