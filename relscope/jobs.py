@@ -106,7 +106,8 @@ def column_types(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def table_size(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile.for_tables(profile.table_size, _tables(spark, base_dir))
+    out = profile.for_tables(profile.table_size, _tables(spark, base_dir))
+    return out.select("table_name", "size_bytes", "size_mb")
 
 
 def missing_values(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relscope.operators.profile import _comparable, _prepare
+from relscope.operators.profile import _key_sql, _prepare
 
 CATALOG_TEXT = {
     "pct_no_title": "product_title",
@@ -49,7 +49,11 @@ def repeated_catalog_ids(catalog: DataFrame) -> DataFrame:
     safe, cols = _prepare(catalog)
     key = next(c for c in cols if c.name == "product_id")
     locale = next(c for c in cols if c.name == "product_locale")
-    distinct_rows = safe.groupBy(*[_comparable(c).alias(c.key) for c in cols]).agg(F.count(F.lit(1)).alias("n"))
+    distinct_rows = (
+        safe.selectExpr(*[f"{_key_sql(c)} AS {c.key}" for c in cols])
+        .groupBy(*[c.key for c in cols])
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     per_id = distinct_rows.groupBy(F.col(key.key).alias("product_id")).agg(
         F.sum("n").alias("n_rows"),
         F.count_distinct(F.col(locale.key)).alias("n_locales"),

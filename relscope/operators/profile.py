@@ -42,7 +42,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from relscope.functions.text import is_missing, stringify, text_length, without_nan
 
 # Rows whose repeated row hashes may be broadcast for the exact comparison
 # of duplicate candidates; beyond this the exact comparison groups the
@@ -81,59 +80,67 @@ def _prepare(df: DataFrame) -> tuple[DataFrame, list[_Column]]:
     return df.toDF(*[c.key for c in cols]), cols
 
 
-def _fixed_width(dtype: DataType) -> int | None:
-    if isinstance(dtype, (LongType, DoubleType, TimestampType, TimestampNTZType)):
-        return 8
-    if isinstance(dtype, (IntegerType, FloatType, DateType)):
-        return 4
-    if isinstance(dtype, ShortType):
-        return 2
-    if isinstance(dtype, (ByteType, BooleanType)):
-        return 1
-    if isinstance(dtype, DecimalType):
-        return 8 if dtype.precision <= 18 else 16
-    return None
+def _sql_str(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _cell_bytes(c: _Column) -> Column:
-    """Logical bytes of the column's non-null cells."""
-    width = _fixed_width(c.dtype)
-    if width is not None:
-        return F.count(c.ref).cast("bigint") * F.lit(width)
-    if isinstance(c.dtype, (StringType, BinaryType)):
-        return F.coalesce(F.sum(F.octet_length(c.ref)).cast("bigint"), F.lit(0).cast("bigint"))
-    return F.coalesce(F.sum(F.length(F.to_json(c.ref))).cast("bigint"), F.lit(0).cast("bigint"))
+def _is_float(dtype: DataType) -> bool:
+    return isinstance(dtype, (DoubleType, FloatType))
 
 
-def _comparable(c: _Column) -> Column:
-    """A form of the column usable as a grouping key, NaN kept as a value."""
+def _value_sql(c: "_Column") -> str:
+    """SQL of the column's non-missing value: NaN becomes null, maps their
+    sorted entries (so they can be compared and counted)."""
+    if _is_float(c.dtype):
+        return f"nanvl({c.key}, CAST(NULL AS {c.dtype.simpleString()}))"
     if isinstance(c.dtype, MapType):
-        return F.array_sort(F.map_entries(c.ref))
-    return c.ref
+        return f"array_sort(map_entries({c.key}))"
+    return c.key
 
 
-def _distinct_value(c: _Column) -> Column:
-    """A form of the column for distinct counting: NaN is missing."""
-    if isinstance(c.dtype, MapType):
-        return F.array_sort(F.map_entries(c.ref))
-    return without_nan(c.ref, c.dtype)
+def _missing_sql(c: "_Column") -> str:
+    """SQL counting the column's missing cells."""
+    if _is_float(c.dtype):
+        return f"(count(1) - count({_value_sql(c)}))"
+    return f"(count(1) - count({c.key}))"
 
 
-def _unpivot(one_row: DataFrame, table_name: str, cols: list[_Column], fields: dict[str, tuple[str, callable]]) -> DataFrame:
-    """Turn a one-row aggregate into one row per column.
+def _bytes_sql(c: "_Column") -> str:
+    """SQL of the logical bytes of the column's non-null cells."""
+    width = _fixed_width(c.dtype)
+    if width is not None:
+        return f"count({c.key}) * {width}"
+    if isinstance(c.dtype, (StringType, BinaryType)):
+        return f"coalesce(sum(octet_length({c.key})), 0)"
+    return f"coalesce(sum(length(to_json({c.key}))), 0)"
 
-    ``fields`` maps output name to ``(sql type, fn(column) -> Column)``;
-    the function may return ``None`` for a column it does not apply to.
-    """
+
+def _unpivot_sql(table_name: str, cols: list["_Column"], fields: list[tuple[str, str, callable]]) -> list[str]:
+    """``selectExpr`` arguments turning a one-row aggregate into one row per
+    column; ``fields`` holds ``(name, sql type, fn(column) -> SQL or None)``."""
     entries = []
     for c in cols:
-        parts = [F.lit(c.name).alias("column_name"), F.lit(c.position).alias("position")]
-        for out, (sql_type, fn) in fields.items():
+        parts = [f"'column_name', {_sql_str(c.name)}", f"'position', {c.position}"]
+        for name, sql_type, fn in fields:
             value = fn(c)
-            parts.append((F.lit(None) if value is None else value).cast(sql_type).alias(out))
-        entries.append(F.struct(*parts))
-    exploded = one_row.select(F.inline(F.array(*entries)))
-    return exploded.select(F.lit(table_name).alias("table_name"), "*")
+            parts.append(f"'{name}', CAST({'NULL' if value is None else value} AS {sql_type})")
+        entries.append("named_struct(" + ", ".join(parts) + ")")
+    return [f"{_sql_str(table_name)} AS table_name", "inline(array(" + ", ".join(entries) + "))"]
+
+
+def _fixed_width(dtype: DataType) -> int | None:
+    if isinstance(dtype, (LongType, DoubleType, TimestampType, TimestampNTZType)):
+        return 8
+    if isinstance(dtype, (IntegerType, FloatType, DateType)):
+        return 4
+    if isinstance(dtype, ShortType):
+        return 2
+    if isinstance(dtype, (ByteType, BooleanType)):
+        return 1
+    if isinstance(dtype, DecimalType):
+        return 8 if dtype.precision <= 18 else 16
+    return None
 
 
 def table_shape(df: DataFrame, table_name: str) -> DataFrame:
@@ -154,43 +161,50 @@ def column_types(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def table_size(df: DataFrame, table_name: str) -> DataFrame:
-    """Logical data size: UTF-8 bytes of strings, fixed widths otherwise."""
-    return _rows_and_bytes(df).select(
-        F.lit(table_name).alias("table_name"),
+    """Logical data size: UTF-8 bytes of strings, fixed widths otherwise.
+
+    Also carries ``row_count`` and ``column_count`` from the same pass.
+    """
+    return _rows_and_bytes(df).selectExpr(
+        f"{_sql_str(table_name)} AS table_name",
+        "row_count",
+        f"CAST({len(df.columns)} AS int) AS column_count",
         "size_bytes",
-        (F.col("size_bytes").cast("double") / F.lit(1048576.0)).alias("size_mb"),
+        "CAST(size_bytes AS double) / 1048576.0 AS size_mb",
     )
 
-
 def _cell_stats(df: DataFrame, table_name: str, text: bool = True) -> DataFrame:
-    """One row per column: rows, missing cells and (text columns) length stats."""
+    """One row per column: rows, missing cells and (text columns) length stats.
+
+    The whole aggregate is generated as SQL text and planned in one call.
+    """
     safe, cols = _prepare(df)
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    aggs = ["count(1) AS n_rows"]
     for c in cols:
-        aggs.append(F.count_if(is_missing(c.ref, c.dtype)).alias(f"{c.key}_missing"))
+        aggs.append(f"{_missing_sql(c)} AS {c.key}_missing")
         if text and c.is_text:
-            length = text_length(stringify(c.ref))
+            length = f"length(coalesce({c.key}, 'None'))"
             aggs += [
-                F.avg(length).alias(f"{c.key}_avg"),
-                F.max(length).alias(f"{c.key}_max"),
-                F.min(length).alias(f"{c.key}_min"),
-                F.count_if(c.ref == F.lit("")).alias(f"{c.key}_empty"),
+                f"avg({length}) AS {c.key}_avg",
+                f"max({length}) AS {c.key}_max",
+                f"min({length}) AS {c.key}_min",
+                f"count(CASE WHEN {c.key} = '' THEN 1 END) AS {c.key}_empty",
             ]
-    one = safe.agg(*aggs)
+    one = safe.selectExpr(*aggs)
 
     def text_field(suffix):
-        return lambda c: F.col(f"{c.key}_{suffix}") if (text and c.is_text) else None
-
-    fields = {
-        "data_type": ("string", lambda c: F.lit(c.dtype.simpleString())),
-        "n_rows": ("bigint", lambda c: F.col("n_rows")),
-        "n_missing": ("bigint", lambda c: F.col(f"{c.key}_missing")),
-        "avg_length": ("double", text_field("avg")),
-        "max_length": ("int", text_field("max")),
-        "min_length": ("int", text_field("min")),
-        "n_empty": ("bigint", text_field("empty")),
-    }
-    return _unpivot(one, table_name, cols, fields)
+        return lambda c: f"{c.key}_{suffix}" if (text and c.is_text) else None
+
+    fields = [
+        ("data_type", "string", lambda c: _sql_str(c.dtype.simpleString())),
+        ("n_rows", "bigint", lambda c: "n_rows"),
+        ("n_missing", "bigint", lambda c: f"{c.key}_missing"),
+        ("avg_length", "double", text_field("avg")),
+        ("max_length", "int", text_field("max")),
+        ("min_length", "int", text_field("min")),
+        ("n_empty", "bigint", text_field("empty")),
+    ]
+    return one.selectExpr(*_unpivot_sql(table_name, cols, fields))
 
 
 def missing_values(df: DataFrame, table_name: str) -> DataFrame:
@@ -211,10 +225,8 @@ def missing_percentage(df: DataFrame, table_name: str) -> DataFrame:
 def total_missing_cells(df: DataFrame, table_name: str) -> DataFrame:
     """``(table_name, n_missing)`` summed over all columns."""
     safe, cols = _prepare(df)
-    total = F.lit(0).cast("bigint")
-    for c in cols:
-        total = total + F.count_if(is_missing(c.ref, c.dtype))
-    return safe.agg(total.alias("n_missing")).select(F.lit(table_name).alias("table_name"), "n_missing")
+    total = " + ".join(_missing_sql(c) for c in cols) or "0"
+    return safe.selectExpr(f"{_sql_str(table_name)} AS table_name", f"CAST({total} AS bigint) AS n_missing")
 
 
 def text_length_stats(df: DataFrame, table_name: str) -> DataFrame:
@@ -240,10 +252,9 @@ def unique_counts(df: DataFrame, table_name: str, batch_columns: int = DISTINCT_
     parts = []
     for start in range(0, len(cols), batch_columns):
         batch = cols[start : start + batch_columns]
-        one = safe.agg(*[F.count_distinct(_distinct_value(c)).alias(f"{c.key}_unique") for c in batch])
-        parts.append(
-            _unpivot(one, table_name, batch, {"n_unique": ("bigint", lambda c: F.col(f"{c.key}_unique"))})
-        )
+        one = safe.selectExpr(*[f"count(DISTINCT {_value_sql(c)}) AS {c.key}_unique" for c in batch])
+        fields = [("n_unique", "bigint", lambda c: f"{c.key}_unique")]
+        parts.append(one.selectExpr(*_unpivot_sql(table_name, batch, fields)))
     if not parts:
         return df.sparkSession.createDataFrame(
             [], "table_name string, column_name string, position int, n_unique bigint"
@@ -268,47 +279,55 @@ def approx_unique_counts(df: DataFrame, table_name: str, rsd: float = 0.02) -> D
         return df.sparkSession.createDataFrame(
             [], "table_name string, column_name string, approx_unique double"
         )
-    estimate = safe.agg(
-        *[F.approx_count_distinct(_distinct_value(c), rsd).alias(c.key) for c in cols]
+    estimate = safe.selectExpr(
+        *[f"approx_count_distinct({_value_sql(c)}, {rsd}) AS {c.key}" for c in cols]
     ).first()
     small = [c for c in cols if estimate[c.key] <= EXACT_RECOUNT_BELOW]
     exact = {}
     if small:
-        counted = safe.agg(*[F.count_distinct(_distinct_value(c)).alias(c.key) for c in small]).first()
+        counted = safe.selectExpr(*[f"count(DISTINCT {_value_sql(c)}) AS {c.key}" for c in small]).first()
         exact = {c.key: counted[c.key] for c in small}
     rows = [(table_name, c.name, float(exact.get(c.key, estimate[c.key]))) for c in cols]
     return df.sparkSession.createDataFrame(rows, "table_name string, column_name string, approx_unique double")
 
 
-def _row_hash_candidates(safe: DataFrame, cols: list[_Column]) -> DataFrame:
-    values = [_comparable(c) for c in cols]
-    nulls = [c.ref.isNull() for c in cols]
-    hashed = safe.select(F.xxhash64(*values, *nulls).alias("h1"), F.hash(*values, *nulls).alias("h2"))
-    return hashed.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+def _key_sql(c: _Column) -> str:
+    """SQL of the column as a grouping key; NaN stays a value equal to NaN."""
+    if isinstance(c.dtype, MapType):
+        return f"array_sort(map_entries({c.key}))"
+    return c.key
+
+
+def _row_hash_sql(cols: list[_Column]) -> tuple[str, str]:
+    """Two independent hashes of a whole row (with its null pattern)."""
+    args = ", ".join([_key_sql(c) for c in cols] + [f"{c.key} IS NULL" for c in cols])
+    return f"xxhash64({args})", f"hash({args})"
 
 
 def duplicate_groups(df: DataFrame, method: str = "hash") -> DataFrame:
     """Groups of identical rows that occur more than once: ``(n)`` per group.
 
     ``method="group"`` groups the whole table on all its columns.
-    ``method="hash"`` first finds the row hashes that repeat; when there are
-    at most ``MAX_BROADCAST_CANDIDATE_HASHES`` of them, only the rows with a
-    repeated hash are grouped on all columns, via a broadcast semi join.
-    Otherwise it falls back to grouping the whole table.  Both are exact:
-    the hash only narrows down which rows need the full comparison.
+    ``method="hash"`` first groups a 96-bit row hash (16 bytes shuffled per
+    row, after map-side combining) to find the hashes that repeat.  When
+    there are at most ``MAX_BROADCAST_CANDIDATE_HASHES`` of them (a size
+    checked on the Spark driver before anything is broadcast), only rows
+    with a repeated hash are grouped on all columns, via a broadcast semi
+    join; otherwise the whole table is grouped.  Both are exact: the hash
+    only narrows down which rows need the full comparison.
     """
     safe, cols = _prepare(df)
-    keys = [_comparable(c).alias(c.key) for c in cols]
+    keys = [f"{_key_sql(c)} AS {c.key}" for c in cols]
     rows = safe
     if method == "hash" and cols:
-        candidates = _row_hash_candidates(safe, cols).select("h1", "h2")
+        h1, h2 = _row_hash_sql(cols)
+        hashed = safe.selectExpr(*[f"{c.key}" for c in cols], f"{h1} AS h1", f"{h2} AS h2")
+        candidates = (
+            hashed.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("h1", "h2")
+        )
         if candidates.count() <= MAX_BROADCAST_CANDIDATE_HASHES:
-            values = [_comparable(c) for c in cols]
-            nulls = [c.ref.isNull() for c in cols]
-            rows = safe.withColumns(
-                {"h1": F.xxhash64(*values, *nulls), "h2": F.hash(*values, *nulls)}
-            ).join(F.broadcast(candidates), ["h1", "h2"], "left_semi")
-    grouped = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+            rows = hashed.join(F.broadcast(candidates), ["h1", "h2"], "left_semi")
+    grouped = rows.selectExpr(*keys).groupBy(*[c.key for c in cols]).agg(F.count(F.lit(1)).alias("n"))
     return grouped.where(F.col("n") > 1).select("n")
 
 
@@ -321,6 +340,16 @@ def _duplicate_totals(df: DataFrame, method: str) -> DataFrame:
     return dups.select("n_duplicates", n_rows.alias("n_rows"))
 
 
+def duplicate_summary(df: DataFrame, table_name: str, method: str = "hash") -> DataFrame:
+    """``(table_name, n_rows, n_duplicates, pct_duplicates)`` in one plan."""
+    return _duplicate_totals(df, method).select(
+        F.lit(table_name).alias("table_name"),
+        "n_rows",
+        "n_duplicates",
+        _pct(F.col("n_duplicates"), F.col("n_rows")).alias("pct_duplicates"),
+    )
+
+
 def duplicate_rows(df: DataFrame, table_name: str, method: str = "hash") -> DataFrame:
     """``(table_name, n_duplicates)``: rows equal to an earlier row in every column."""
     return _duplicate_totals(df, method).select(F.lit(table_name).alias("table_name"), "n_duplicates")
@@ -381,10 +410,8 @@ def shared_table_profile(df: DataFrame, table_name: str, method: str = "hash") -
 def _rows_and_bytes(df: DataFrame) -> DataFrame:
     """One row: ``row_count`` and logical ``size_bytes`` in a single pass."""
     safe, cols = _prepare(df)
-    total = F.lit(0).cast("bigint")
-    for c in cols:
-        total = total + _cell_bytes(c)
-    return safe.agg(F.count(F.lit(1)).alias("row_count"), total.alias("size_bytes"))
+    total = " + ".join(_bytes_sql(c) for c in cols) or "0"
+    return safe.selectExpr("count(1) AS row_count", f"CAST({total} AS bigint) AS size_bytes")
 
 
 def catalog_totals(tables: dict[str, DataFrame]) -> DataFrame:
@@ -438,7 +465,7 @@ def _per_table_sql(select) -> str:
     return "\nUNION ALL\n".join(select(t, cols) for t, cols in _RELEVANCE_SCHEMAS.items())
 
 
-def _bytes_sql(cols) -> str:
+def _duck_bytes_sql(cols) -> str:
     return " + ".join(
         f'coalesce(sum(strlen("{c}")), 0)' if dt == "string" else f'count("{c}") * {_SQL_WIDTH[dt]}' for c, dt in cols
     )
@@ -453,13 +480,13 @@ COLUMN_TYPES_SQL = _per_column_sql(
 )
 
 TABLE_SIZE_SQL = _per_table_sql(
-    lambda t, cols: f"SELECT '{t}' AS table_name, ({_bytes_sql(cols)})::BIGINT AS size_bytes, "
-    f"({_bytes_sql(cols)})::DOUBLE / 1048576 AS size_mb FROM {t}"
+    lambda t, cols: f"SELECT '{t}' AS table_name, ({_duck_bytes_sql(cols)})::BIGINT AS size_bytes, "
+    f"({_duck_bytes_sql(cols)})::DOUBLE / 1048576 AS size_mb FROM {t}"
 )
 
 CATALOG_TOTALS_SQL = (
     "SELECT sum(row_count)::BIGINT AS total_rows, sum(size_bytes)::DOUBLE / 1048576 AS total_size_mb FROM ("
-    + _per_table_sql(lambda t, cols: f"SELECT count(*) AS row_count, ({_bytes_sql(cols)}) AS size_bytes FROM {t}")
+    + _per_table_sql(lambda t, cols: f"SELECT count(*) AS row_count, ({_duck_bytes_sql(cols)}) AS size_bytes FROM {t}")
     + ")"
 )
 

@@ -29,30 +29,31 @@ def melt(df: DataFrame, section: str, table_name: Column | str | None, item: Col
     """Flatten metric columns of ``df`` into report rows, one per metric.
 
     Numeric metrics go to ``value_num``, others to ``value_text``.
+    ``table_name`` and ``item`` name a column of ``df``, or are a Column.
     """
     types = dict(df.dtypes)
     entries = []
     for m in metrics:
         numeric = types[m] in ("bigint", "int", "double", "float", "smallint", "tinyint") or types[m].startswith("decimal")
-        entries.append(
-            F.struct(
-                F.lit(m).alias("metric"),
-                (F.col(m).cast("double") if numeric else F.lit(None).cast("double")).alias("value_num"),
-                (F.lit(None).cast("string") if numeric else F.col(m).cast("string")).alias("value_text"),
-            )
-        )
-
-    def as_col(v):
+        num = f"CAST(`{m}` AS double)" if numeric else "CAST(NULL AS double)"
+        text = "CAST(NULL AS string)" if numeric else f"CAST(`{m}` AS string)"
+        entries.append(f"named_struct('metric', '{m}', 'value_num', {num}, 'value_text', {text})")
+    base = df
+    labels = {}
+    for key, v in (("_table_name", table_name), ("_item", item)):
         if v is None:
-            return F.lit(None).cast("string")
-        return F.col(v).cast("string") if isinstance(v, str) else v.cast("string")
-
-    return df.select(
-        F.lit(section).alias("section"),
-        as_col(table_name).alias("table_name"),
-        as_col(item).alias("item"),
-        F.inline(F.array(*entries)),
-    ).select(*REPORT_COLUMNS)
+            labels[key] = "CAST(NULL AS string)"
+        elif isinstance(v, str):
+            labels[key] = f"CAST(`{v}` AS string)"
+        else:
+            base = base.withColumn(key, v.cast("string"))
+            labels[key] = f"`{key}`"
+    return base.selectExpr(
+        f"'{section}' AS section",
+        f"{labels['_table_name']} AS table_name",
+        f"{labels['_item']} AS item",
+        "inline(array(" + ", ".join(entries) + "))",
+    )
 
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
@@ -94,16 +95,18 @@ def business_metrics(judgments: DataFrame) -> DataFrame:
 
 
 def table_report(df: DataFrame, table_name: str) -> DataFrame:
-    """Flat profile of one table: shape, size, duplicates and per-column metrics."""
-    shape = profile.table_shape(df, table_name)
-    size = profile.table_size(df, table_name)
-    dups = profile.duplicate_percentage(df, table_name).join(profile.duplicate_rows(df, table_name), "table_name")
+    """Flat profile of one table: shape, size, duplicates and per-column metrics.
+
+    Three aggregates over the table: cell metrics with the logical size,
+    distinct counts, and the duplicate-row count.
+    """
     columns = profile.table_profile(df, table_name)
+    size = profile.table_size(df, table_name)
+    dups = profile.duplicate_summary(df, table_name)
     metrics = ["n_missing", "pct_missing", "n_unique", "avg_length", "max_length", "min_length", "n_empty"]
     return union_all(
         [
-            melt(shape, "profile", "table_name", None, ["row_count", "column_count"]),
-            melt(size, "profile", "table_name", None, ["size_bytes", "size_mb"]),
+            melt(size, "profile", "table_name", None, ["row_count", "column_count", "size_bytes", "size_mb"]),
             melt(dups, "profile", "table_name", None, ["n_duplicates", "pct_duplicates"]),
             melt(columns, "profile", "table_name", "column_name", ["data_type", *metrics]),
         ]
