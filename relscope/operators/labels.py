@@ -71,25 +71,40 @@ def score_expr(pct_e: Column, pct_s: Column, pct_c: Column, pct_i: Column) -> Co
 
 
 def label_shares(judgments: DataFrame, by: list[str] | None = None, label_col: str = LABEL) -> DataFrame:
-    """Per group: rows, labeled rows, the E/S/C/I shares of labeled rows and the score.
-
-    Columns: the ``by`` keys, ``n_rows``, ``n_labeled``, ``pct_e``, ``pct_s``,
-    ``pct_c``, ``pct_i`` (null when nothing is labeled) and
-    ``quality_score`` (0 when nothing is labeled).  One aggregate pass.
+    """Per group: rows, labeled rows, E/S/C/I counts and shares of labeled
+    rows, and the score.
+
+    Columns: the ``by`` keys, ``n_rows``, ``n_labeled``, ``n_e`` .. ``n_i``,
+    ``pct_e`` .. ``pct_i`` (null when nothing is labeled) and
+    ``quality_score`` (0 when nothing is labeled).  The judgments are first
+    reduced to rows per (keys, label) with map-side combining; the shares
+    are read off that small table.
     """
     by = by or []
-    label = F.col(label_col)
-    aggs = [F.count(F.lit(1)).alias("n_rows"), F.count(label).alias("n_labeled")]
-    aggs += [F.count_if(label == F.lit(x)).alias(f"n_{x.lower()}") for x in LABELS]
-    counted = judgments.groupBy(*by).agg(*aggs)
+    counts = judgments.groupBy(*by, F.col(label_col).alias(LABEL)).agg(F.count(F.lit(1)).alias("n"))
+    label = F.col(LABEL)
+    aggs = [
+        F.sum("n").cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum(F.when(label.isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n_labeled"),
+    ]
+    aggs += [
+        F.coalesce(F.sum(F.when(label == F.lit(x), F.col("n"))), F.lit(0)).cast("bigint").alias(f"n_{x.lower()}")
+        for x in LABELS
+    ]
+    counted = counts.groupBy(*by).agg(*aggs)
     shares = [_share(F.col(f"n_{x.lower()}"), F.col("n_labeled")).alias(f"pct_{x.lower()}") for x in LABELS]
-    with_shares = counted.select(*by, "n_rows", "n_labeled", *shares)
+    with_shares = counted.select("*", *shares)
     return with_shares.withColumn(
         "quality_score",
         score_expr(*(F.col(f"pct_{x.lower()}") for x in LABELS)),
     )
 
 
+def _group_shares(judgments: DataFrame, by: list[str]) -> DataFrame:
+    cols = [*by, "n_rows", "n_labeled", "pct_e", "pct_s", "pct_c", "pct_i", "quality_score"]
+    return label_shares(judgments, by).select(*cols)
+
+
 def quality_score(judgments: DataFrame, label_col: str = LABEL) -> DataFrame:
     """One row: the weighted relevance score of the whole table."""
     return label_shares(judgments, label_col=label_col).select("quality_score")
@@ -97,17 +112,17 @@ def quality_score(judgments: DataFrame, label_col: str = LABEL) -> DataFrame:
 
 def quality_score_by_locale(judgments: DataFrame) -> DataFrame:
     """Label shares and score per product locale."""
-    return label_shares(judgments, ["product_locale"])
+    return _group_shares(judgments, ["product_locale"])
 
 
 def quality_score_by_split(judgments: DataFrame) -> DataFrame:
     """Label shares and score per train/test split."""
-    return label_shares(judgments, ["split"])
+    return _group_shares(judgments, ["split"])
 
 
 def quality_score_by_task_set(judgments: DataFrame) -> DataFrame:
     """Label shares and score for the reduced task set (1) versus the rest (0)."""
-    return label_shares(judgments, ["small_version"])
+    return _group_shares(judgments, ["small_version"])
 
 
 def unknown_labels(judgments: DataFrame, label_col: str = LABEL) -> DataFrame:
@@ -163,53 +178,41 @@ def label_distribution_by_source(judgments: DataFrame, sources: DataFrame) -> Da
 def query_length_by_label(judgments: DataFrame, query_col: str = "query", label_col: str = LABEL) -> DataFrame:
     """Box-plot statistics of raw query length per label.
 
-    Built from a (label, length) histogram, whose size is bounded by the
-    number of labels times the number of distinct lengths, so the exact,
-    linearly interpolated quartiles never hold individual rows.
+    Built from one (label, length) histogram, whose size is bounded by the
+    number of labels times the number of distinct lengths.  Quartiles are
+    exact and linearly interpolated (``percentile`` with frequencies),
+    computed by a window partitioned by label, and the whiskers and outliers
+    then aggregate the same partitions, so the histogram is shuffled once.
     """
     hist = (
         judgments.where(F.col(label_col).isNotNull() & F.col(query_col).isNotNull())
         .groupBy(F.col(label_col).alias(LABEL), text_length(query_col).alias("len"))
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    box = hist.groupBy(LABEL).agg(
-        F.sum("cnt").alias("n"),
-        F.min("len").alias("min_length"),
-        F.percentile(F.col("len"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("cnt")).alias("qs"),
-        F.max("len").alias("max_length"),
-    )
-    box = box.select(
+    per_label = Window.partitionBy(LABEL)
+    qs = F.percentile(F.col("len"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("cnt")).over(per_label)
+    with_box = hist.select("*", qs.alias("qs")).select(
         LABEL,
-        "n",
-        "min_length",
+        "len",
+        "cnt",
         F.col("qs")[0].alias("q1"),
         F.col("qs")[1].alias("median"),
         F.col("qs")[2].alias("q3"),
-        "max_length",
     )
     iqr = F.col("q3") - F.col("q1")
     low = F.col("q1") - F.lit(1.5) * iqr
     high = F.col("q3") + F.lit(1.5) * iqr
-    whiskers = (
-        hist.join(box.select(LABEL, "q1", "q3"), LABEL)
-        .groupBy(LABEL)
-        .agg(
-            F.min(F.when(F.col("len") >= low, F.col("len"))).alias("whisker_low"),
-            F.max(F.when(F.col("len") <= high, F.col("len"))).alias("whisker_high"),
-            F.sum(F.when((F.col("len") < low) | (F.col("len") > high), F.col("cnt")).otherwise(0)).alias("n_outliers"),
-        )
-    )
-    return box.join(whiskers, LABEL).select(
-        LABEL,
-        F.col("n").cast("bigint").alias("n"),
-        "min_length",
-        "q1",
-        "median",
-        "q3",
-        "max_length",
-        "whisker_low",
-        "whisker_high",
-        F.col("n_outliers").cast("bigint").alias("n_outliers"),
+    outside = (F.col("len") < low) | (F.col("len") > high)
+    return with_box.groupBy(LABEL).agg(
+        F.sum("cnt").cast("bigint").alias("n"),
+        F.min("len").alias("min_length"),
+        F.first("q1").alias("q1"),
+        F.first("median").alias("median"),
+        F.first("q3").alias("q3"),
+        F.max("len").alias("max_length"),
+        F.min(F.when(F.col("len") >= low, F.col("len"))).alias("whisker_low"),
+        F.max(F.when(F.col("len") <= high, F.col("len"))).alias("whisker_high"),
+        F.coalesce(F.sum(F.when(outside, F.col("cnt"))), F.lit(0)).cast("bigint").alias("n_outliers"),
     )
 
 

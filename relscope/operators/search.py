@@ -26,14 +26,29 @@ def query_lengths(judgments: DataFrame, query_col: str = QUERY) -> DataFrame:
     return judgments.select("example_id", text_length(query_col).alias("query_length"))
 
 
+def query_counts(judgments: DataFrame, query_col: str = QUERY) -> DataFrame:
+    """``(query, n)``: rows per normalized query, the null group included.
+
+    Every query statistic derives from this table, so a report scans and
+    shuffles the judgments once, with map-side combining, and the rest works
+    on one row per distinct query.
+    """
+    q = normalize_query(query_col)
+    return judgments.groupBy(q.alias("query")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def query_summary(judgments: DataFrame, query_col: str = QUERY) -> DataFrame:
     """One row: ``total_queries``, ``unique_queries`` and ``avg_query_length``
-    of the normalized queries, in a single aggregate pass."""
-    q = normalize_query(query_col)
-    return judgments.agg(
-        F.count(F.lit(1)).alias("total_queries"),
-        F.count_distinct(q).alias("unique_queries"),
-        F.avg(text_length(q)).alias("avg_query_length"),
+    of the normalized queries."""
+    counts = query_counts(judgments, query_col)
+    present = F.col("query").isNotNull()
+    weighted_length = F.sum(F.when(present, text_length("query").cast("bigint") * F.col("n")))
+    return counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_queries"),
+        F.count("query").cast("bigint").alias("unique_queries"),
+        F.try_divide(weighted_length.cast("double"), F.sum(F.when(present, F.col("n"))).cast("double")).alias(
+            "avg_query_length"
+        ),
     )
 
 
@@ -59,14 +74,13 @@ def raw_avg_query_length(judgments: DataFrame, query_col: str = QUERY) -> DataFr
     return judgments.agg(F.avg(text_length(query_col)).alias("avg_query_length"))
 
 
-def length_histogram(judgments: DataFrame, query_col: str = QUERY, normalized: bool = True) -> DataFrame:
-    """``(len, cnt)``: rows per query length, null queries left out."""
-    q = normalize_query(query_col) if normalized else F.col(query_col)
+def length_histogram(judgments: DataFrame, query_col: str = QUERY) -> DataFrame:
+    """``(len, cnt)``: rows per normalized query length, null queries left out."""
+    counts = query_counts(judgments, query_col)
     return (
-        judgments.select(text_length(q).alias("len"))
-        .where(F.col("len").isNotNull())
-        .groupBy("len")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        counts.where(F.col("query").isNotNull())
+        .groupBy(text_length("query").alias("len"))
+        .agg(F.sum("n").alias("cnt"))
     )
 
 
@@ -109,8 +123,7 @@ def query_length_distribution(judgments: DataFrame, query_col: str = QUERY) -> D
 
 def query_frequencies(judgments: DataFrame, query_col: str = QUERY) -> DataFrame:
     """``(query, n)``: rows per non-null normalized query."""
-    q = normalize_query(query_col)
-    return judgments.where(q.isNotNull()).groupBy(q.alias("query")).agg(F.count(F.lit(1)).alias("n"))
+    return query_counts(judgments, query_col).where(F.col("query").isNotNull())
 
 
 def most_common_queries(judgments: DataFrame, k: int = 10, query_col: str = QUERY) -> DataFrame:

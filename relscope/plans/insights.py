@@ -51,18 +51,7 @@ def _rule(source: DataFrame, fires: Column, code: str, value: Column, message: C
 
 
 def _label_counts_and_shares(judgments: DataFrame) -> DataFrame:
-    label = F.col("esci_label")
-    counted = judgments.agg(
-        F.count(label).alias("n_labeled"),
-        *[F.count_if(label == F.lit(x)).alias(f"n_{x.lower()}") for x in ("E", "S", "C", "I")],
-    )
-    return counted.select(
-        "*",
-        *[
-            (F.try_divide(F.col(f"n_{x}").cast("double"), F.col("n_labeled").cast("double")) * F.lit(100.0)).alias(f"pct_{x}")
-            for x in ("e", "s", "c", "i")
-        ],
-    )
+    return label_shares(judgments)
 
 
 def exact_match_insight(judgments: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
