@@ -104,3 +104,27 @@ def test_unmatched_split_keeps_every_row(spark):
         (2, "null_product"), (3, "not_in_catalog"), (3, "not_in_catalog")]
     assert [r.example_id for r in clean.collect()] == [1]
     assert clean.columns == j.columns
+
+
+def test_duplicate_fallback_beyond_broadcast_bound(spark, data_root, monkeypatch):
+    df = spark.read.parquet(f"{data_root}/odd/product_catalog.parquet")
+    narrowed = profile.duplicate_rows(df, "c").first().n_duplicates
+    monkeypatch.setattr(profile, "MAX_BROADCAST_CANDIDATE_HASHES", 0)
+    assert profile.duplicate_rows(df, "c").first().n_duplicates == narrowed
+    assert narrowed == df.count() - df.distinct().count()
+
+
+def test_repeated_ids_same_with_and_without_narrowing(spark, monkeypatch):
+    from relscope.operators import integrity
+
+    rows = [
+        ("A", "us", "t"), ("A", "us", "t"), ("A", "es", "t"),
+        ("B", "us", "x"),
+        (None, "us", "n"), (None, "us", "n"),
+    ]
+    df = spark.createDataFrame(rows, "product_id string, product_locale string, title string")
+    want = {("A", 3, 2, 1), (None, 2, 1, 1)}
+    got = {tuple(r) for r in integrity.repeated_catalog_ids(df).collect()}
+    assert got == want
+    monkeypatch.setattr(integrity, "MAX_BROADCAST_REPEATED_IDS", 0)
+    assert {tuple(r) for r in integrity.repeated_catalog_ids(df).collect()} == want
