@@ -26,9 +26,8 @@ def _label_counts(judgments: DataFrame, label_col: str = LABEL) -> DataFrame:
 def label_distribution(judgments: DataFrame, label_col: str = LABEL) -> DataFrame:
     """Rows per non-null label, largest first, ties by label ascending."""
     return (
-        judgments.where(F.col(label_col).isNotNull())
-        .groupBy(F.col(label_col).alias(LABEL))
-        .agg(F.count(F.lit(1)).alias("n"))
+        _label_counts(judgments, label_col)
+        .where(F.col(LABEL).isNotNull())
         .orderBy(F.desc("n"), F.asc(LABEL))
     )
 
@@ -52,7 +51,7 @@ def label_pct_of_rows(judgments: DataFrame, label_col: str = LABEL) -> DataFrame
 
 def label_pct_of_labeled(judgments: DataFrame, label_col: str = LABEL) -> DataFrame:
     """Each label's share of the rows with a non-null label."""
-    counts = label_distribution(judgments, label_col)
+    counts = _label_counts(judgments, label_col).where(F.col(LABEL).isNotNull())
     labeled = Window.partitionBy()
     return counts.select(LABEL, _share(F.col("n"), F.sum("n").over(labeled)).alias("pct"))
 
@@ -81,7 +80,10 @@ def label_shares(judgments: DataFrame, by: list[str] | None = None, label_col: s
     are read off that small table.
     """
     by = by or []
-    counts = judgments.groupBy(*by, F.col(label_col).alias(LABEL)).agg(F.count(F.lit(1)).alias("n"))
+    if by:
+        counts = judgments.groupBy(*by, F.col(label_col).alias(LABEL)).agg(F.count(F.lit(1)).alias("n"))
+    else:
+        counts = _label_counts(judgments, label_col)
     label = F.col(LABEL)
     aggs = [
         F.sum("n").cast("bigint").alias("n_rows"),

@@ -48,6 +48,11 @@ from pyspark.sql.types import (
 # whole table instead.
 MAX_BROADCAST_CANDIDATE_HASHES = 2_000_000
 
+# Tables the planner estimates above this size find duplicate rows by row
+# hash first; smaller ones are grouped on all columns directly, which needs
+# no extra job.
+HASH_FIRST_ABOVE_BYTES = 1 << 30
+
 # Columns counted per distinct-count aggregate; each distinct column adds one
 # copy of every row to the aggregate's input, so wide tables go in batches.
 DISTINCT_BATCH_COLUMNS = 16
@@ -304,10 +309,17 @@ def _row_hash_sql(cols: list[_Column]) -> tuple[str, str]:
     return f"xxhash64({args})", f"hash({args})"
 
 
-def duplicate_groups(df: DataFrame, method: str = "hash") -> DataFrame:
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's size estimate of a DataFrame (from file sizes; no job)."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def duplicate_groups(df: DataFrame, method: str = "auto") -> DataFrame:
     """Groups of identical rows that occur more than once: ``(n)`` per group.
 
     ``method="group"`` groups the whole table on all its columns.
+    ``method="auto"`` (the default) picks ``hash`` when the planner estimates
+    the table above ``HASH_FIRST_ABOVE_BYTES`` and ``group`` otherwise.
     ``method="hash"`` first groups a 96-bit row hash (16 bytes shuffled per
     row, after map-side combining) to find the hashes that repeat.  When
     there are at most ``MAX_BROADCAST_CANDIDATE_HASHES`` of them (a size
@@ -316,6 +328,8 @@ def duplicate_groups(df: DataFrame, method: str = "hash") -> DataFrame:
     join; otherwise the whole table is grouped.  Both are exact: the hash
     only narrows down which rows need the full comparison.
     """
+    if method == "auto":
+        method = "hash" if estimated_bytes(df) > HASH_FIRST_ABOVE_BYTES else "group"
     safe, cols = _prepare(df)
     keys = [f"{_key_sql(c)} AS {c.key}" for c in cols]
     rows = safe
@@ -340,7 +354,7 @@ def _duplicate_totals(df: DataFrame, method: str) -> DataFrame:
     return dups.select("n_duplicates", n_rows.alias("n_rows"))
 
 
-def duplicate_summary(df: DataFrame, table_name: str, method: str = "hash") -> DataFrame:
+def duplicate_summary(df: DataFrame, table_name: str, method: str = "auto") -> DataFrame:
     """``(table_name, n_rows, n_duplicates, pct_duplicates)`` in one plan."""
     return _duplicate_totals(df, method).select(
         F.lit(table_name).alias("table_name"),
@@ -350,12 +364,12 @@ def duplicate_summary(df: DataFrame, table_name: str, method: str = "hash") -> D
     )
 
 
-def duplicate_rows(df: DataFrame, table_name: str, method: str = "hash") -> DataFrame:
+def duplicate_rows(df: DataFrame, table_name: str, method: str = "auto") -> DataFrame:
     """``(table_name, n_duplicates)``: rows equal to an earlier row in every column."""
     return _duplicate_totals(df, method).select(F.lit(table_name).alias("table_name"), "n_duplicates")
 
 
-def duplicate_percentage(df: DataFrame, table_name: str, method: str = "hash") -> DataFrame:
+def duplicate_percentage(df: DataFrame, table_name: str, method: str = "auto") -> DataFrame:
     """``(table_name, pct_duplicates)``; null for a table with no rows."""
     return _duplicate_totals(df, method).select(
         F.lit(table_name).alias("table_name"),
@@ -363,14 +377,14 @@ def duplicate_percentage(df: DataFrame, table_name: str, method: str = "hash") -
     )
 
 
-def quality_check(df: DataFrame, table_name: str, method: str = "hash") -> DataFrame:
+def quality_check(df: DataFrame, table_name: str, method: str = "auto") -> DataFrame:
     """``(table_name, n_missing, n_duplicates)`` side by side."""
     missing = total_missing_cells(df, table_name)
     dups = duplicate_rows(df, table_name, method)
     return missing.join(dups, "table_name")
 
 
-def table_profile(df: DataFrame, table_name: str, method: str = "hash") -> DataFrame:
+def table_profile(df: DataFrame, table_name: str, method: str = "auto") -> DataFrame:
     """Per-column profile: missing cells and share, distinct values and, for
     string columns, length statistics and empty strings."""
     cells = _cell_stats(df, table_name)
@@ -393,7 +407,7 @@ def table_profile(df: DataFrame, table_name: str, method: str = "hash") -> DataF
     )
 
 
-def shared_table_profile(df: DataFrame, table_name: str, method: str = "hash") -> DataFrame:
+def shared_table_profile(df: DataFrame, table_name: str, method: str = "auto") -> DataFrame:
     """Generic per-column profile with the table's duplicate-row count.
 
     Handles nested columns (arrays compared element by element, maps by

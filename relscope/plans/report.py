@@ -67,30 +67,37 @@ def business_metrics(judgments: DataFrame) -> DataFrame:
     """Per non-null label: rows and share of all rows, with the raw query
     figures of the whole table repeated on each row.
 
-    The table-wide figures are scalar subqueries over one aggregate, which
-    the planner merges into a single pass.
+    Label rows come from the shared (label, n) count table; the raw query
+    and product figures come from per-query and per-product count tables
+    (one row per distinct value), read as scalar subqueries.
     """
-    counts = judgments.groupBy("esci_label").agg(F.count(F.lit(1)).alias("n"))
+    counts = labels._label_counts(judgments)
     everything = Window.partitionBy()
     per_label = counts.select(
         "esci_label",
         "n",
         (F.col("n").cast("double") / F.sum("n").over(everything).cast("double") * F.lit(100.0)).alias("pct_of_rows"),
     ).where(F.col("esci_label").isNotNull())
-    overall = judgments.agg(
-        F.count_distinct("query").alias("raw_unique_queries"),
-        F.avg(text_length("query")).alias("raw_avg_query_length"),
-        F.try_divide(F.count(F.lit(1)).cast("double"), F.count_distinct("product_id").cast("double")).alias(
-            "queries_per_product"
-        ),
+    per_query = judgments.groupBy("query").agg(F.count(F.lit(1)).alias("n"))
+    present = F.col("query").isNotNull()
+    raw = per_query.agg(
+        F.count("query").cast("bigint").alias("raw_unique_queries"),
+        F.try_divide(
+            F.sum(F.when(present, text_length("query").cast("bigint") * F.col("n"))).cast("double"),
+            F.sum(F.when(present, F.col("n"))).cast("double"),
+        ).alias("raw_avg_query_length"),
+    )
+    per_product = judgments.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    products = per_product.agg(
+        F.try_divide(F.sum("n").cast("double"), F.count("product_id").cast("double")).alias("queries_per_product")
     )
     return per_label.select(
         "esci_label",
         "n",
         "pct_of_rows",
-        overall.select("raw_unique_queries").scalar().alias("raw_unique_queries"),
-        overall.select("raw_avg_query_length").scalar().alias("raw_avg_query_length"),
-        overall.select("queries_per_product").scalar().alias("queries_per_product"),
+        raw.select("raw_unique_queries").scalar().alias("raw_unique_queries"),
+        raw.select("raw_avg_query_length").scalar().alias("raw_avg_query_length"),
+        products.scalar().alias("queries_per_product"),
     )
 
 

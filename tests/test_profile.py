@@ -32,7 +32,7 @@ def test_unique_counts_nested_and_nan(spark, odd_table):
     assert got == {"id": 3, "odd.name": 3, "x": 2, "arr": 3, "m": 3}
 
 
-@pytest.mark.parametrize("method", ["hash", "group"])
+@pytest.mark.parametrize("method", ["hash", "group", "auto"])
 def test_duplicates_treat_null_and_nan_as_equal(spark, odd_table, method):
     assert profile.duplicate_rows(odd_table, "t", method).first().n_duplicates == 2
     pct = profile.duplicate_percentage(odd_table, "t", method).first().pct_duplicates
@@ -108,9 +108,9 @@ def test_unmatched_split_keeps_every_row(spark):
 
 def test_duplicate_fallback_beyond_broadcast_bound(spark, data_root, monkeypatch):
     df = spark.read.parquet(f"{data_root}/odd/product_catalog.parquet")
-    narrowed = profile.duplicate_rows(df, "c").first().n_duplicates
+    narrowed = profile.duplicate_rows(df, "c", method="hash").first().n_duplicates
     monkeypatch.setattr(profile, "MAX_BROADCAST_CANDIDATE_HASHES", 0)
-    assert profile.duplicate_rows(df, "c").first().n_duplicates == narrowed
+    assert profile.duplicate_rows(df, "c", method="hash").first().n_duplicates == narrowed
     assert narrowed == df.count() - df.distinct().count()
 
 
