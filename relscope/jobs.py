@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from relscope.functions.text import label_name as label_name_expr
 from relscope.functions.text import normalize_query as normalize_expr
@@ -41,10 +42,11 @@ def _tables(spark: SparkSession, base_dir: str, names=RELEVANCE_TABLES) -> dict[
 
 
 def load_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The judgments table as stored; an empty result if it cannot be loaded."""
+    """The judgments table as stored; an empty, column-less result when the
+    table is unknown, unreadable or empty."""
     df = registry.load_table(spark, TableRegistry.from_folder(base_dir), JUDGMENTS)
     if df is None:
-        return _read(spark, base_dir, JUDGMENTS).limit(0)
+        return spark.createDataFrame([], StructType([]))
     return df
 
 

@@ -183,14 +183,7 @@ def label_analysis(judgments: DataFrame) -> dict[str, DataFrame]:
         "distribution": labels.label_distribution(judgments),
         "shares": labels.label_pct_of_labeled(judgments),
         "score": labels.quality_score(judgments),
-        "insights": union_all(
-            [
-                insights.exact_match_insight(judgments),
-                insights.irrelevant_insight(judgments),
-                insights.conversion_loss_insight(judgments),
-                insights.cross_sell_insight(judgments),
-            ]
-        ),
+        "insights": insights.label_insights(judgments).drop("seq"),
     }
     parts = [
         melt(out["distribution"], "labels", F.lit(JUDGMENTS), "esci_label", ["n"]),
@@ -217,7 +210,7 @@ def query_analysis(judgments: DataFrame) -> dict[str, DataFrame]:
         "summary": search.query_summary(judgments),
         "length_distribution": search.query_length_distribution(judgments),
         "most_common": search.most_common_queries(judgments),
-        "insights": insights.short_query_insight(judgments).unionByName(insights.query_diversity_insight(judgments)),
+        "insights": insights.query_insights(judgments).drop("seq"),
     }
     dist = ["n", "mean", "std", "min_length", "p25", "p50", "p75", "max_length"]
     out["report"] = union_all(
