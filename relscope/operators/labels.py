@@ -39,21 +39,21 @@ def _share(n: Column, total: Column) -> Column:
 
 
 def label_pct_of_rows(judgments: DataFrame, label_col: str = LABEL) -> DataFrame:
-    """Each label's share of all rows, null labels included in the denominator."""
+    """Each label's share of all rows, null labels included in the denominator.
+
+    The row total is a scalar subquery, so no step gathers the label groups
+    into one task, however many distinct label values there are.
+    """
     counts = _label_counts(judgments, label_col)
-    everything = Window.partitionBy()
-    return (
-        counts.withColumn("pct", _share(F.col("n"), F.sum("n").over(everything)))
-        .where(F.col(LABEL).isNotNull())
-        .select(LABEL, "pct")
-    )
+    total = judgments.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col(LABEL).isNotNull()).select(LABEL, _share(F.col("n"), total).alias("pct"))
 
 
 def label_pct_of_labeled(judgments: DataFrame, label_col: str = LABEL) -> DataFrame:
     """Each label's share of the rows with a non-null label."""
     counts = _label_counts(judgments, label_col).where(F.col(LABEL).isNotNull())
-    labeled = Window.partitionBy()
-    return counts.select(LABEL, _share(F.col("n"), F.sum("n").over(labeled)).alias("pct"))
+    labeled = judgments.agg(F.count(F.col(label_col))).scalar()
+    return counts.select(LABEL, _share(F.col("n"), labeled).alias("pct"))
 
 
 def score_expr(pct_e: Column, pct_s: Column, pct_c: Column, pct_i: Column) -> Column:

@@ -206,9 +206,8 @@ def queries_without_source(judgments: DataFrame, sources: DataFrame) -> DataFram
 def source_distribution(sources: DataFrame) -> DataFrame:
     """Rows and share of all rows per source value as stored (nulls grouped)."""
     counts = sources.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
-    return counts.withColumn(
-        "pct", F.col("n").cast("double") / F.sum("n").over(Window.partitionBy()).cast("double") * F.lit(100.0)
-    )
+    total = sources.agg(F.count(F.lit(1)).cast("double")).scalar()
+    return counts.withColumn("pct", F.col("n").cast("double") / total * F.lit(100.0))
 
 
 # Reference SQL (DuckDB, over views named after the tables) stating what the

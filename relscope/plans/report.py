@@ -10,7 +10,7 @@ aggregates are reused by the planner's exchange reuse.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relscope.functions.text import text_length
@@ -72,12 +72,12 @@ def business_metrics(judgments: DataFrame) -> DataFrame:
     (one row per distinct value), read as scalar subqueries.
     """
     counts = labels._label_counts(judgments)
-    everything = Window.partitionBy()
-    per_label = counts.select(
+    total = judgments.agg(F.count(F.lit(1)).cast("double")).scalar()
+    per_label = counts.where(F.col("esci_label").isNotNull()).select(
         "esci_label",
         "n",
-        (F.col("n").cast("double") / F.sum("n").over(everything).cast("double") * F.lit(100.0)).alias("pct_of_rows"),
-    ).where(F.col("esci_label").isNotNull())
+        (F.col("n").cast("double") / total * F.lit(100.0)).alias("pct_of_rows"),
+    )
     per_query = judgments.groupBy("query").agg(F.count(F.lit(1)).alias("n"))
     present = F.col("query").isNotNull()
     raw = per_query.agg(
