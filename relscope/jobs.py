@@ -70,8 +70,7 @@ def scan_valid_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def text_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = _read(spark, base_dir, JUDGMENTS)
-    return df.select(*[f.name for f in df.schema.fields if f.dataType.typeName() == "string"])
+    return profile.text_columns(_read(spark, base_dir, JUDGMENTS))
 
 
 def filter_by_label(spark: SparkSession, base_dir: str, label: str = "E") -> DataFrame:

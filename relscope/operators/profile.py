@@ -178,17 +178,20 @@ def table_size(df: DataFrame, table_name: str) -> DataFrame:
         "CAST(size_bytes AS double) / 1048576.0 AS size_mb",
     )
 
-def _cell_stats(df: DataFrame, table_name: str, text: bool = True) -> DataFrame:
+def _cell_stats(df: DataFrame, table_name: str, text: bool = True, skip_nulls: bool = False) -> DataFrame:
     """One row per column: rows, missing cells and (text columns) length stats.
 
-    The whole aggregate is generated as SQL text and planned in one call.
+    Lengths take a null as the text ``None`` (length 4) unless
+    ``skip_nulls`` is set, in which case nulls are left out of the length
+    statistics.  The whole aggregate is generated as SQL text and planned in
+    one call.
     """
     safe, cols = _prepare(df)
     aggs = ["count(1) AS n_rows"]
     for c in cols:
         aggs.append(f"{_missing_sql(c)} AS {c.key}_missing")
         if text and c.is_text:
-            length = f"length(coalesce({c.key}, 'None'))"
+            length = f"length({c.key})" if skip_nulls else f"length(coalesce({c.key}, 'None'))"
             aggs += [
                 f"avg({length}) AS {c.key}_avg",
                 f"max({length}) AS {c.key}_max",
@@ -234,9 +237,18 @@ def total_missing_cells(df: DataFrame, table_name: str) -> DataFrame:
     return safe.selectExpr(f"{_sql_str(table_name)} AS table_name", f"CAST({total} AS bigint) AS n_missing")
 
 
-def text_length_stats(df: DataFrame, table_name: str) -> DataFrame:
-    """Mean, longest and shortest length of each string column, null as ``None``."""
-    stats = _cell_stats(df, table_name).where(F.col("data_type") == "string")
+def text_columns(df: DataFrame) -> DataFrame:
+    """The table's string columns, in stored order, values unchanged."""
+    return df.select(*[F.col(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, StringType)])
+
+
+def text_length_stats(df: DataFrame, table_name: str, skip_nulls: bool = False) -> DataFrame:
+    """Mean, longest and shortest length of each string column.
+
+    A null counts as the text ``None`` (length 4) by default; with
+    ``skip_nulls=True`` nulls are left out instead.
+    """
+    stats = _cell_stats(df, table_name, skip_nulls=skip_nulls).where(F.col("data_type") == "string")
     return stats.select("table_name", "column_name", "avg_length", "max_length", "min_length")
 
 

@@ -54,6 +54,16 @@ def test_text_stats_null_is_none(spark, odd_table):
     assert profile.empty_strings(odd_table, "t").first().n_empty == 1
 
 
+def test_text_stats_can_skip_nulls(spark, odd_table):
+    stats = profile.text_length_stats(odd_table, "t", skip_nulls=True).first()
+    assert (stats.max_length, stats.min_length) == (2, 0)
+    assert stats.avg_length == pytest.approx((1 + 1 + 0 + 2) / 4)
+
+
+def test_text_columns_keeps_odd_names(spark, odd_table):
+    assert profile.text_columns(odd_table).columns == ["odd.name"]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "a string, b bigint")
     prof = {r.column_name: r for r in profile.table_profile(empty, "e").collect()}
