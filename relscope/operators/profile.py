@@ -392,8 +392,8 @@ def duplicate_percentage(df: DataFrame, table_name: str, method: str = "auto") -
 def quality_check(df: DataFrame, table_name: str, method: str = "auto") -> DataFrame:
     """``(table_name, n_missing, n_duplicates)`` side by side."""
     missing = total_missing_cells(df, table_name)
-    dups = duplicate_rows(df, table_name, method)
-    return missing.join(dups, "table_name")
+    dups = _duplicate_totals(df, method).select("n_duplicates").scalar()
+    return missing.select("table_name", "n_missing", dups.alias("n_duplicates"))
 
 
 def table_profile(df: DataFrame, table_name: str, method: str = "auto") -> DataFrame:
