@@ -206,6 +206,11 @@ def quality_score_by_task_set(spark: SparkSession, base_dir: str) -> DataFrame:
     return labels.quality_score_by_task_set(_read(spark, base_dir, JUDGMENTS))
 
 
+def brand_quality_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Label shares and relevance score per catalog brand."""
+    return labels.brand_quality_score(_read(spark, base_dir, JUDGMENTS), _read(spark, base_dir, CATALOG))
+
+
 def unknown_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return labels.unknown_labels(_read(spark, base_dir, JUDGMENTS))
 

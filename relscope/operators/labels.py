@@ -218,6 +218,62 @@ def query_length_by_label(judgments: DataFrame, query_col: str = "query", label_
     )
 
 
+def brand_quality_score(judgments: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Label shares and score per catalog brand.
+
+    Each judgment takes the brand of its (product_id, product_locale)
+    listing; brands are compared after lower-casing and stripping outer
+    white space, and judgments of unlisted products or listings without a
+    brand fall in the null group.  The judgments are reduced to rows per
+    (product, locale, label) before the join, so a product judged by a large
+    share of rows is one row per label on the join's input; the catalog is
+    reduced to one brand per listing (repeated listings are copies).
+    """
+    per_product = judgments.groupBy("product_id", "product_locale", LABEL).agg(F.count(F.lit(1)).alias("n"))
+    brands = (
+        catalog.where(F.col("product_id").isNotNull())
+        .select("product_id", "product_locale", F.btrim(F.lower("product_brand")).alias("brand"))
+        .where(F.col("brand").isNotNull() & (F.col("brand") != F.lit("")))
+        .groupBy("product_id", "product_locale")
+        .agg(F.min("brand").alias("brand"))
+    )
+    joined = per_product.join(brands, ["product_id", "product_locale"], "left")
+    label = F.col(LABEL)
+    counted = joined.groupBy("brand").agg(
+        F.sum("n").cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum(F.when(label.isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n_labeled"),
+        *[
+            F.coalesce(F.sum(F.when(label == F.lit(x), F.col("n"))), F.lit(0)).alias(f"n_{x.lower()}")
+            for x in LABELS
+        ],
+    )
+    shares = [_share(F.col(f"n_{x.lower()}"), F.col("n_labeled")).alias(f"pct_{x.lower()}") for x in LABELS]
+    return counted.select("brand", "n_rows", "n_labeled", *shares).withColumn(
+        "quality_score", score_expr(*(F.col(f"pct_{x.lower()}") for x in LABELS))
+    )
+
+
+BRAND_QUALITY_SCORE_SQL = """
+WITH b AS (
+  SELECT product_id, product_locale, min(trim(lower(product_brand))) AS brand FROM product_catalog
+  WHERE product_id IS NOT NULL AND product_brand IS NOT NULL AND trim(lower(product_brand)) <> ''
+  GROUP BY product_id, product_locale),
+j AS (
+  SELECT b.brand, q.esci_label FROM query_judgments q
+  LEFT JOIN b ON q.product_id = b.product_id AND q.product_locale = b.product_locale)
+SELECT brand, count(*)::BIGINT AS n_rows, count(esci_label)::BIGINT AS n_labeled,
+       count(*) FILTER (WHERE esci_label = 'E')::DOUBLE / nullif(count(esci_label), 0)::DOUBLE * 100 AS pct_e,
+       count(*) FILTER (WHERE esci_label = 'S')::DOUBLE / nullif(count(esci_label), 0)::DOUBLE * 100 AS pct_s,
+       count(*) FILTER (WHERE esci_label = 'C')::DOUBLE / nullif(count(esci_label), 0)::DOUBLE * 100 AS pct_c,
+       count(*) FILTER (WHERE esci_label = 'I')::DOUBLE / nullif(count(esci_label), 0)::DOUBLE * 100 AS pct_i,
+       CASE WHEN count(esci_label) = 0 THEN 0.0 ELSE greatest(0.0, least(100.0,
+         (count(*) FILTER (WHERE esci_label = 'E') * 1.0 + count(*) FILTER (WHERE esci_label = 'S') * 0.8
+          + count(*) FILTER (WHERE esci_label = 'C') * 0.6 - count(*) FILTER (WHERE esci_label = 'I') * 0.5)
+         / count(esci_label) * 100)) END AS quality_score
+FROM j GROUP BY brand
+"""
+
+
 def filter_by_label(judgments: DataFrame, label: str = "E", label_col: str = LABEL) -> DataFrame:
     """The judgments whose label equals ``label`` exactly; filter pushed to the scan."""
     return judgments.where(F.col(label_col) == F.lit(label))
