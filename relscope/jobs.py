@@ -404,6 +404,18 @@ TEXT_COLUMNS_SQL = "SELECT query, product_id, product_locale, esci_label, split
 
 STRINGIFY_SQL = "SELECT example_id, coalesce(esci_label, 'None') AS label_text FROM query_judgments"
 
+LABEL_SCORECARD_SQL = """
+WITH c AS (SELECT esci_label, count(*)::BIGINT AS n FROM query_judgments WHERE esci_label IS NOT NULL GROUP BY esci_label),
+s AS (SELECT CASE WHEN sum(n) = 0 THEN 0.0 ELSE greatest(0.0, least(100.0,
+        coalesce(sum(n) FILTER (WHERE esci_label = 'E'), 0)::DOUBLE / sum(n)::DOUBLE * 100 * 1.0
+        + coalesce(sum(n) FILTER (WHERE esci_label = 'S'), 0)::DOUBLE / sum(n)::DOUBLE * 100 * 0.8
+        + coalesce(sum(n) FILTER (WHERE esci_label = 'C'), 0)::DOUBLE / sum(n)::DOUBLE * 100 * 0.6
+        - coalesce(sum(n) FILTER (WHERE esci_label = 'I'), 0)::DOUBLE / sum(n)::DOUBLE * 100 * 0.5)) END AS quality_score
+      FROM c)
+SELECT c.esci_label, c.n, c.n::DOUBLE / (SELECT sum(n) FROM c)::DOUBLE * 100 AS pct, s.quality_score
+FROM c, s ORDER BY c.n DESC, c.esci_label
+"""
+
 LABEL_NAME_SQL = """
 SELECT example_id,
        CASE esci_label WHEN 'E' THEN 'Exact' WHEN 'S' THEN 'Substitute' WHEN 'C' THEN 'Complement'

@@ -18,6 +18,7 @@ ORACLE_SQL: dict[str, str] = {
     "text_length": search.TEXT_LENGTH_SQL,
     "stringify": jobs.STRINGIFY_SQL,
     "label_name": jobs.LABEL_NAME_SQL,
+    "label_scorecard": jobs.LABEL_SCORECARD_SQL,
     "table_shape": profile.TABLE_SHAPE_SQL,
     "column_types": profile.COLUMN_TYPES_SQL,
     "table_size": profile.TABLE_SIZE_SQL,

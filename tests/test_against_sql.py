@@ -11,7 +11,7 @@ from relscope.oracles import ORACLE_SQL
 from tests.conftest import as_rows, sort_key
 
 TABLES = ("query_judgments", "product_catalog", "query_sources")
-ORDERED = {"label_distribution", "most_common_queries", "ranked_top_queries", "heaviest_queries"}
+ORDERED = {"label_distribution", "label_scorecard", "most_common_queries", "ranked_top_queries", "heaviest_queries"}
 DATASETS = ("sf0.01", "odd")
 
 
