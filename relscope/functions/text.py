@@ -64,11 +64,3 @@ def is_missing(c: Column | str, data_type: DataType) -> Column:
     if isinstance(data_type, (DoubleType, FloatType)):
         return c.isNull() | F.isnan(c)
     return c.isNull()
-
-
-def without_nan(c: Column | str, data_type: DataType) -> Column:
-    """The column with NaN turned into null in floating columns."""
-    c = _col(c)
-    if isinstance(data_type, (DoubleType, FloatType)):
-        return F.when(F.isnan(c), F.lit(None).cast(data_type)).otherwise(c)
-    return c

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from relscope.functions.text import label_name as label_name_expr
-from relscope.functions.text import normalize_query as normalize_expr
 from relscope.functions.text import stringify as stringify_expr
 from relscope.operators import integrity, labels, overlap, profile, search
 from relscope.plans import insights, report

@@ -12,7 +12,6 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 # The tables of a search-relevance data set: graded judgments, the product
@@ -108,13 +107,3 @@ def load_catalog(
             df.createOrReplaceTempView(name)
         status.append((name, True, n_rows, len(df.columns)))
     return tables, spark.createDataFrame(status, LOAD_STATUS_SCHEMA)
-
-
-def load_status(spark: SparkSession, source: TableRegistry | str) -> DataFrame:
-    """The status table of :func:`load_catalog` alone."""
-    return load_catalog(spark, source, register_views=True)[1]
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    """One-row DataFrame with the table's row count, as a lazy aggregate."""
-    return df.agg(F.count(F.lit(1)).alias("row_count"))
