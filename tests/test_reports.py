@@ -103,3 +103,19 @@ def test_load_catalog_reports_failures(spark, data_root, tmp_path):
     assert rows["missing_table"].loaded is False and rows["missing_table"].row_count is None
     assert rows["query_judgments"].loaded and rows["query_judgments"].column_count == 9
     assert "missing_table" not in tables
+
+
+def test_complete_analysis_without_catalog(spark, data_root, tmp_path):
+    reg = registry.TableRegistry(
+        {
+            "query_judgments": f"{data_root}/sf0.001/query_judgments.parquet",
+            "product_catalog": str(tmp_path / "no_catalog.parquet"),
+        }
+    )
+    out = report.complete_analysis(spark, reg, timestamp="t")
+    sections = {r.section for r in out.select("section").distinct().collect()}
+    assert "relationships" not in sections and "labels" in sections
+    audit_rows = {(r.item, r.table_name.endswith("no_catalog.parquet")) for r in out.where("section = 'audit'").collect()}
+    assert ("missing", True) in audit_rows
+    tables = {r.table_name for r in out.where("section = 'profile'").select("table_name").distinct().collect()}
+    assert tables == {"query_judgments"}
