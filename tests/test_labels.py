@@ -7,6 +7,7 @@ SCHEMA = "example_id bigint, query string, query_id bigint, product_id string, e
 
 
 def judgments(spark, label_counts, query="q"):
+    # Judgments made up for the test: one row per requested label occurrence.
     rows, i = [], 0
     for label, n in label_counts.items():
         for _ in range(n):

@@ -7,6 +7,7 @@ SCHEMA = "example_id bigint, query string, query_id bigint, product_id string, e
 
 
 def judgments(spark):
+    # Judgments made up for the test, with copies, nulls and a lower-case label.
     rows = [
         (1, "Red Shoes", 1, "A", "E"),
         (2, " red shoes", 1, "B", "S"),
