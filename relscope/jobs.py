@@ -205,6 +205,11 @@ def quality_score_by_task_set(spark: SparkSession, base_dir: str) -> DataFrame:
     return labels.quality_score_by_task_set(_read(spark, base_dir, JUDGMENTS))
 
 
+def product_judgment_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, share of all rows and label shares per judged product and locale."""
+    return labels.product_judgment_load(_read(spark, base_dir, JUDGMENTS))
+
+
 def brand_quality_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label shares and relevance score per catalog brand."""
     return labels.brand_quality_score(_read(spark, base_dir, JUDGMENTS), _read(spark, base_dir, CATALOG))

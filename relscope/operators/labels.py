@@ -218,6 +218,47 @@ def query_length_by_label(judgments: DataFrame, query_col: str = "query", label_
     )
 
 
+def product_judgment_load(judgments: DataFrame) -> DataFrame:
+    """Per judged (product_id, product_locale): rows, their share of all
+    judgment rows, and the label shares and score of those rows.
+
+    Exposes products judged by a large share of rows.  Rows are reduced to
+    (product, locale, label) counts with map-side combining, so a hot
+    product costs one row per label after each partition; the row total is
+    a scalar subquery.  A null product id is one group per locale.
+    """
+    shares = label_shares(judgments, ["product_id", "product_locale"])
+    total = judgments.agg(F.count(F.lit(1)).cast("double")).scalar()
+    return shares.select(
+        "product_id",
+        "product_locale",
+        "n_rows",
+        (F.col("n_rows").cast("double") / total * F.lit(100.0)).alias("share"),
+        "n_labeled",
+        "pct_e",
+        "pct_s",
+        "pct_c",
+        "pct_i",
+        "quality_score",
+    )
+
+
+PRODUCT_JUDGMENT_LOAD_SQL = """
+SELECT product_id, product_locale, count(*)::BIGINT AS n_rows,
+       count(*)::DOUBLE / (SELECT count(*) FROM query_judgments)::DOUBLE * 100 AS share,
+       count(esci_label)::BIGINT AS n_labeled,
+       count(*) FILTER (WHERE esci_label = 'E')::DOUBLE / nullif(count(esci_label), 0)::DOUBLE * 100 AS pct_e,
+       count(*) FILTER (WHERE esci_label = 'S')::DOUBLE / nullif(count(esci_label), 0)::DOUBLE * 100 AS pct_s,
+       count(*) FILTER (WHERE esci_label = 'C')::DOUBLE / nullif(count(esci_label), 0)::DOUBLE * 100 AS pct_c,
+       count(*) FILTER (WHERE esci_label = 'I')::DOUBLE / nullif(count(esci_label), 0)::DOUBLE * 100 AS pct_i,
+       CASE WHEN count(esci_label) = 0 THEN 0.0 ELSE greatest(0.0, least(100.0,
+         (count(*) FILTER (WHERE esci_label = 'E') * 1.0 + count(*) FILTER (WHERE esci_label = 'S') * 0.8
+          + count(*) FILTER (WHERE esci_label = 'C') * 0.6 - count(*) FILTER (WHERE esci_label = 'I') * 0.5)
+         / count(esci_label) * 100)) END AS quality_score
+FROM query_judgments GROUP BY product_id, product_locale
+"""
+
+
 def brand_quality_score(judgments: DataFrame, catalog: DataFrame) -> DataFrame:
     """Label shares and score per catalog brand.
 

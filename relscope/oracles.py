@@ -61,6 +61,7 @@ ORACLE_SQL: dict[str, str] = {
     "unmatched_judgments": overlap.UNMATCHED_JUDGMENTS_SQL,
     "unknown_labels": labels.UNKNOWN_LABELS_SQL,
     "brand_quality_score": labels.BRAND_QUALITY_SCORE_SQL,
+    "product_judgment_load": labels.PRODUCT_JUDGMENT_LOAD_SQL,
     "query_variants": search.QUERY_VARIANTS_SQL,
     "query_label_mix": labels.QUERY_LABEL_MIX_SQL,
     "conflicting_judgments": integrity.CONFLICTING_JUDGMENTS_SQL,
