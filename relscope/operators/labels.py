@@ -69,6 +69,18 @@ def score_expr(pct_e: Column, pct_s: Column, pct_c: Column, pct_i: Column) -> Co
     return F.greatest(F.lit(0.0), F.least(F.lit(100.0), total))
 
 
+def _score_sql(shares: list[str]) -> str:
+    """SQL of the clamped weighted score of the E, S, C, I share columns.
+
+    Terms are added in the order E, S, C, I starting from 0, in double
+    precision (the ``D`` literals), with absent shares counted as 0.
+    """
+    total = "0.0D"
+    for label, share in zip(LABELS, shares):
+        total = f"({total} + coalesce({share}, 0.0D) * {LABEL_WEIGHTS[label]!r}D)"
+    return f"greatest(0.0D, least(100.0D, {total}))"
+
+
 def label_shares(judgments: DataFrame, by: list[str] | None = None, label_col: str = LABEL) -> DataFrame:
     """Per group: rows, labeled rows, E/S/C/I counts and shares of labeled
     rows, and the score.
@@ -77,29 +89,27 @@ def label_shares(judgments: DataFrame, by: list[str] | None = None, label_col: s
     ``pct_e`` .. ``pct_i`` (null when nothing is labeled) and
     ``quality_score`` (0 when nothing is labeled).  The judgments are first
     reduced to rows per (keys, label) with map-side combining; the shares
-    are read off that small table.
+    are read off that small table.  The expressions are generated as SQL.
     """
     by = by or []
     if by:
         counts = judgments.groupBy(*by, F.col(label_col).alias(LABEL)).agg(F.count(F.lit(1)).alias("n"))
     else:
         counts = _label_counts(judgments, label_col)
-    label = F.col(LABEL)
     aggs = [
-        F.sum("n").cast("bigint").alias("n_rows"),
-        F.coalesce(F.sum(F.when(label.isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n_labeled"),
+        "CAST(sum(n) AS bigint) AS n_rows",
+        f"CAST(coalesce(sum(CASE WHEN {LABEL} IS NOT NULL THEN n END), 0) AS bigint) AS n_labeled",
+    ] + [
+        f"CAST(coalesce(sum(CASE WHEN {LABEL} = '{x}' THEN n END), 0) AS bigint) AS n_{x.lower()}"
+        for x in LABELS
     ]
-    aggs += [
-        F.coalesce(F.sum(F.when(label == F.lit(x), F.col("n"))), F.lit(0)).cast("bigint").alias(f"n_{x.lower()}")
+    counted = counts.groupBy(*by).agg(*[F.expr(a) for a in aggs])
+    shares = [
+        f"try_divide(CAST(n_{x.lower()} AS double), CAST(n_labeled AS double)) * 100.0D AS pct_{x.lower()}"
         for x in LABELS
     ]
-    counted = counts.groupBy(*by).agg(*aggs)
-    shares = [_share(F.col(f"n_{x.lower()}"), F.col("n_labeled")).alias(f"pct_{x.lower()}") for x in LABELS]
-    with_shares = counted.select("*", *shares)
-    return with_shares.withColumn(
-        "quality_score",
-        score_expr(*(F.col(f"pct_{x.lower()}") for x in LABELS)),
-    )
+    with_shares = counted.selectExpr("*", *shares)
+    return with_shares.selectExpr("*", _score_sql([f"pct_{x.lower()}" for x in LABELS]) + " AS quality_score")
 
 
 def _group_shares(judgments: DataFrame, by: list[str]) -> DataFrame:
