@@ -178,18 +178,23 @@ def table_size(df: DataFrame, table_name: str) -> DataFrame:
         "CAST(size_bytes AS double) / 1048576.0 AS size_mb",
     )
 
-def _cell_stats(df: DataFrame, table_name: str, text: bool = True, skip_nulls: bool = False) -> DataFrame:
+def _cell_stats(
+    df: DataFrame, table_name: str, text: bool = True, skip_nulls: bool = False, sizes: bool = False
+) -> DataFrame:
     """One row per column: rows, missing cells and (text columns) length stats.
 
     Lengths take a null as the text ``None`` (length 4) unless
     ``skip_nulls`` is set, in which case nulls are left out of the length
-    statistics.  The whole aggregate is generated as SQL text and planned in
-    one call.
+    statistics.  With ``sizes`` the same pass also gives each column's
+    logical bytes as ``n_bytes``.  The whole aggregate is generated as SQL
+    text and planned in one call.
     """
     safe, cols = _prepare(df)
     aggs = ["count(1) AS n_rows"]
     for c in cols:
         aggs.append(f"{_missing_sql(c)} AS {c.key}_missing")
+        if sizes:
+            aggs.append(f"{_bytes_sql(c)} AS {c.key}_bytes")
         if text and c.is_text:
             length = f"length({c.key})" if skip_nulls else f"length(coalesce({c.key}, 'None'))"
             aggs += [
@@ -212,6 +217,8 @@ def _cell_stats(df: DataFrame, table_name: str, text: bool = True, skip_nulls: b
         ("min_length", "int", text_field("min")),
         ("n_empty", "bigint", text_field("empty")),
     ]
+    if sizes:
+        fields.append(("n_bytes", "bigint", lambda c: f"{c.key}_bytes"))
     return one.selectExpr(*_unpivot_sql(table_name, cols, fields))
 
 
@@ -399,7 +406,10 @@ def quality_check(df: DataFrame, table_name: str, method: str = "auto") -> DataF
 def table_profile(df: DataFrame, table_name: str, method: str = "auto") -> DataFrame:
     """Per-column profile: missing cells and share, distinct values and, for
     string columns, length statistics and empty strings."""
-    cells = _cell_stats(df, table_name)
+    return _column_profile(_cell_stats(df, table_name), df, table_name)
+
+
+def _column_profile(cells: DataFrame, df: DataFrame, table_name: str) -> DataFrame:
     uniques = unique_counts(df, table_name).select("position", "n_unique")
     return (
         cells.join(uniques, "position")
@@ -419,6 +429,24 @@ def table_profile(df: DataFrame, table_name: str, method: str = "auto") -> DataF
     )
 
 
+def table_profile_and_size(df: DataFrame, table_name: str) -> tuple[DataFrame, DataFrame]:
+    """``(table_profile, table_size)`` of one table from one cell-metrics pass.
+
+    The size row sums the per-column logical bytes of the same aggregate
+    that gives the column profile, so a report holding both reads the table
+    once for them instead of twice.
+    """
+    if not df.columns:
+        return table_profile(df, table_name), table_size(df, table_name)
+    cells = _cell_stats(df, table_name, sizes=True)
+    size = cells.groupBy("table_name").agg(
+        F.max("n_rows").alias("row_count"),
+        F.lit(len(df.columns)).cast("int").alias("column_count"),
+        F.sum("n_bytes").cast("bigint").alias("size_bytes"),
+    ).select("*", (F.col("size_bytes").cast("double") / F.lit(1048576.0)).alias("size_mb"))
+    return _column_profile(cells, df, table_name), size
+
+
 def shared_table_profile(df: DataFrame, table_name: str, method: str = "auto") -> DataFrame:
     """Generic per-column profile with the table's duplicate-row count.
 

@@ -104,11 +104,11 @@ def business_metrics(judgments: DataFrame) -> DataFrame:
 def table_report(df: DataFrame, table_name: str) -> DataFrame:
     """Flat profile of one table: shape, size, duplicates and per-column metrics.
 
-    Three aggregates over the table: cell metrics with the logical size,
-    distinct counts, and the duplicate-row count.
+    Three aggregates over the table: cell metrics with the logical size
+    (one pass feeds both the column rows and the size row), distinct
+    counts, and the duplicate-row count.
     """
-    columns = profile.table_profile(df, table_name)
-    size = profile.table_size(df, table_name)
+    columns, size = profile.table_profile_and_size(df, table_name)
     dups = profile.duplicate_summary(df, table_name)
     metrics = ["n_missing", "pct_missing", "n_unique", "avg_length", "max_length", "min_length", "n_empty"]
     return union_all(

@@ -138,3 +138,18 @@ def test_repeated_ids_same_with_and_without_narrowing(spark, monkeypatch):
     assert got == want
     monkeypatch.setattr(integrity, "MAX_BROADCAST_REPEATED_IDS", 0)
     assert {tuple(r) for r in integrity.repeated_catalog_ids(df).collect()} == want
+
+
+@pytest.mark.parametrize("table", ["query_judgments", "product_catalog", "query_sources"])
+def test_one_pass_profile_and_size_match_separate_jobs(spark, data_root, table):
+    df = spark.read.parquet(f"{data_root}/odd/{table}.parquet")
+    columns, size = profile.table_profile_and_size(df, table)
+    assert sorted(columns.collect()) == sorted(profile.table_profile(df, table).collect())
+    assert size.collect() == profile.table_size(df, table).collect()
+
+
+def test_one_pass_size_of_an_empty_table(spark, odd_table):
+    empty = odd_table.limit(0)
+    _, size = profile.table_profile_and_size(empty, "t")
+    assert size.collect() == profile.table_size(empty, "t").collect()
+    assert size.first().row_count == 0 and size.first().size_bytes == 0
