@@ -283,6 +283,10 @@ def query_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return search.query_variants(_read(spark, base_dir, JUDGMENTS))
 
 
+def locale_query_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return search.locale_query_overlap(_read(spark, base_dir, JUDGMENTS))
+
+
 def heaviest_queries(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     return search.heaviest_queries(_read(spark, base_dir, JUDGMENTS), k)
 

@@ -161,6 +161,28 @@ def query_variants(judgments: DataFrame, query_col: str = QUERY) -> DataFrame:
     )
 
 
+def locale_query_overlap(judgments: DataFrame, query_col: str = QUERY) -> DataFrame:
+    """Normalized queries typed in two or more product locales, one row per
+    (query, locale) with the rows of that locale and the query's locales.
+
+    Rows are first reduced to ``(normalized query, locale, n)`` with
+    map-side combining, so the window that counts a query's locales sees at
+    most one row per locale, however many judgments the query holds.
+    """
+    q = normalize_query(query_col)
+    per_locale = (
+        judgments.where(F.col(query_col).isNotNull())
+        .groupBy(q.alias("normalized_query"), F.col("product_locale"))
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+    n_locales = F.count(F.lit(1)).over(Window.partitionBy("normalized_query"))
+    return (
+        per_locale.select("*", n_locales.alias("n_locales"))
+        .where(F.col("n_locales") >= 2)
+        .select("normalized_query", "product_locale", "n_rows", "n_locales")
+    )
+
+
 def heaviest_queries(judgments: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` query ids with most rows, their share of all rows and rank.
 
@@ -267,6 +289,15 @@ SELECT {_NORMALIZED_SQL} AS normalized_query, count(DISTINCT query)::BIGINT AS n
 FROM query_judgments WHERE query IS NOT NULL GROUP BY 1 HAVING count(DISTINCT query) >= 2
 """
 
+LOCALE_QUERY_OVERLAP_SQL = f"""
+SELECT normalized_query, product_locale, n_rows, n_locales
+FROM (SELECT normalized_query, product_locale, n_rows,
+             count(*) OVER (PARTITION BY normalized_query)::BIGINT AS n_locales
+      FROM (SELECT {_NORMALIZED_SQL} AS normalized_query, product_locale, count(*)::BIGINT AS n_rows
+            FROM query_judgments WHERE query IS NOT NULL GROUP BY 1, 2))
+WHERE n_locales >= 2
+"""
+
 HEAVIEST_QUERIES_SQL = """
 SELECT (row_number() OVER (ORDER BY n DESC, query_id))::INTEGER AS rank, query_id, n,
        n::DOUBLE / (SELECT count(*) FROM query_judgments)::DOUBLE * 100 AS share

@@ -63,6 +63,7 @@ ORACLE_SQL: dict[str, str] = {
     "brand_quality_score": labels.BRAND_QUALITY_SCORE_SQL,
     "product_judgment_load": labels.PRODUCT_JUDGMENT_LOAD_SQL,
     "query_variants": search.QUERY_VARIANTS_SQL,
+    "locale_query_overlap": search.LOCALE_QUERY_OVERLAP_SQL,
     "query_label_mix": labels.QUERY_LABEL_MIX_SQL,
     "conflicting_judgments": integrity.CONFLICTING_JUDGMENTS_SQL,
     "repeated_catalog_ids": integrity.REPEATED_CATALOG_IDS_SQL,

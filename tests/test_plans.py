@@ -18,7 +18,7 @@ LAZY_JOBS = [
     "quality_score_by_split", "quality_score_by_task_set", "brand_quality_score", "label_scorecard", "product_judgment_load", "unknown_labels", "query_label_mix",
     "label_distribution_by_source", "query_length_by_label", "business_metrics", "raw_unique_queries",
     "raw_avg_query_length", "queries_per_product", "total_queries", "unique_queries", "avg_query_length",
-    "query_length_distribution", "most_common_queries", "ranked_top_queries", "query_variants",
+    "query_length_distribution", "most_common_queries", "ranked_top_queries", "query_variants", "locale_query_overlap",
     "heaviest_queries", "products_per_query", "queries_without_source", "source_distribution",
     "distinct_products", "dataset_relationships", "common_products", "train_only_products",
     "products_only_products", "catalog_coverage_by_locale", "unmatched_judgments", "conflicting_judgments",
