@@ -197,6 +197,10 @@ def quality_score_by_locale(spark: SparkSession, base_dir: str) -> DataFrame:
     return labels.quality_score_by_locale(_read(spark, base_dir, JUDGMENTS))
 
 
+def quality_score_by_query_length(spark: SparkSession, base_dir: str) -> DataFrame:
+    return labels.quality_score_by_query_length(_read(spark, base_dir, JUDGMENTS))
+
+
 def quality_score_by_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return labels.quality_score_by_split(_read(spark, base_dir, JUDGMENTS))
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relscope.functions.labels import LABEL_WEIGHTS, LABELS
-from relscope.functions.text import text_length
+from relscope.functions.text import normalize_query, text_length
+from relscope.operators.search import _NORMALIZED_SQL
 
 LABEL = "esci_label"
 
@@ -137,6 +138,20 @@ def quality_score_by_task_set(judgments: DataFrame) -> DataFrame:
     return _group_shares(judgments, ["small_version"])
 
 
+def quality_score_by_query_length(judgments: DataFrame, query_col: str = "query") -> DataFrame:
+    """Label shares and score per normalized query length in code points.
+
+    Shows whether short or long searches are served worse.  Rows with a
+    null query form the null-length group, so every judgment is counted.
+    The judgments are reduced to rows per (length, label) first, so the
+    grouped table holds at most one row per distinct length and label.
+    """
+    lengths = judgments.select(
+        text_length(normalize_query(query_col)).alias("query_length"), F.col(LABEL)
+    )
+    return _group_shares(lengths, ["query_length"])
+
+
 def unknown_labels(judgments: DataFrame, label_col: str = LABEL) -> DataFrame:
     """Rows per label value that is null or not exactly one of E, S, C, I."""
     label = F.col(label_col)
@@ -372,6 +387,12 @@ QUALITY_SCORE_BY_LOCALE_SQL = _SCORE_SQL.format(
     shares=_SHARES_SQL.format(keys="product_locale,", group="GROUP BY product_locale")
 )
 
+QUALITY_SCORE_BY_QUERY_LENGTH_SQL = _SCORE_SQL.format(
+    shares=_SHARES_SQL.format(
+        keys=f"length({_NORMALIZED_SQL}) AS query_length,", group="GROUP BY 1"
+    )
+)
+
 QUALITY_SCORE_BY_SPLIT_SQL = _SCORE_SQL.format(shares=_SHARES_SQL.format(keys="split,", group="GROUP BY split"))
 
 QUALITY_SCORE_BY_TASK_SET_SQL = _SCORE_SQL.format(

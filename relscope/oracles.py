@@ -55,6 +55,7 @@ ORACLE_SQL: dict[str, str] = {
     "dataset_relationships": overlap.DATASET_RELATIONSHIPS_SQL,
     "quality_score_by_locale": labels.QUALITY_SCORE_BY_LOCALE_SQL,
     "quality_score_by_split": labels.QUALITY_SCORE_BY_SPLIT_SQL,
+    "quality_score_by_query_length": labels.QUALITY_SCORE_BY_QUERY_LENGTH_SQL,
     "quality_score_by_task_set": labels.QUALITY_SCORE_BY_TASK_SET_SQL,
     "label_distribution_by_source": labels.LABEL_DISTRIBUTION_BY_SOURCE_SQL,
     "catalog_coverage_by_locale": overlap.CATALOG_COVERAGE_BY_LOCALE_SQL,

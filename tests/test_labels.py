@@ -129,3 +129,25 @@ def test_query_length_box_matches_numpy(spark):
     inside = [x for x in lengths if q1 - 1.5 * iqr <= x <= q3 + 1.5 * iqr]
     assert (box.whisker_low, box.whisker_high) == (min(inside), max(inside))
     assert box.n_outliers == len(lengths) - len(inside)
+
+
+def test_quality_score_by_query_length_groups_normalized_lengths(spark):
+    rows = [
+        ("Ab ", "E"),
+        ("ab", "I"),
+        ("\tab\n", None),
+        ("abc", "S"),
+        ("abc", "e"),
+        (None, "C"),
+        ("  ", "E"),
+    ]
+    df = spark.createDataFrame(rows, "query string, esci_label string")
+    got = {r.query_length: r for r in labels.quality_score_by_query_length(df).collect()}
+    assert sorted(got, key=lambda k: (k is None, k)) == [0, 2, 3, None]
+    assert (got[2].n_rows, got[2].n_labeled, got[2].pct_e, got[2].pct_i) == (3, 2, 50.0, 50.0)
+    assert got[2].quality_score == pytest.approx(25.0)
+    assert (got[3].n_rows, got[3].n_labeled, got[3].pct_s) == (2, 2, 50.0)
+    assert got[3].quality_score == pytest.approx(40.0)
+    assert (got[None].n_rows, got[None].pct_c) == (1, 100.0)
+    assert got[0].quality_score == pytest.approx(100.0)
+    assert sum(r.n_rows for r in got.values()) == len(rows)

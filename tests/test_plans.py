@@ -15,7 +15,7 @@ LAZY_JOBS = [
     "duplicate_rows", "duplicate_percentage", "unique_counts", "text_length_stats", "empty_strings",
     "catalog_totals", "quality_check", "table_profile", "shared_table_profile", "label_distribution",
     "label_pct_of_rows", "label_pct_of_labeled", "quality_score", "quality_score_by_locale",
-    "quality_score_by_split", "quality_score_by_task_set", "brand_quality_score", "label_scorecard", "product_judgment_load", "unknown_labels", "query_label_mix",
+    "quality_score_by_split", "quality_score_by_task_set", "quality_score_by_query_length", "brand_quality_score", "label_scorecard", "product_judgment_load", "unknown_labels", "query_label_mix",
     "label_distribution_by_source", "query_length_by_label", "business_metrics", "raw_unique_queries",
     "raw_avg_query_length", "queries_per_product", "total_queries", "unique_queries", "avg_query_length",
     "query_length_distribution", "most_common_queries", "ranked_top_queries", "query_variants", "locale_query_overlap",
