@@ -24,17 +24,18 @@ CATALOG_TEXT = {
 def conflicting_judgments(judgments: DataFrame) -> DataFrame:
     """(query, product) pairs whose non-null labels take two or more values.
 
-    Rows are first reduced to ``(query_id, product_id, label, n)``, so each
-    pair's label set is built from at most a handful of rows.
+    One aggregation on the pair: rows are counted and the distinct labels
+    gathered as a set, which is combined on each partition before the
+    shuffle, so a pair judged many times sends one small set per partition
+    and the pairs are shuffled once.
     """
-    per_label = (
+    pairs = (
         judgments.where(F.col("product_id").isNotNull())
-        .groupBy("query_id", "product_id", "esci_label")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    pairs = per_label.groupBy("query_id", "product_id").agg(
-        F.sum("n").alias("n_rows"),
-        F.array_sort(F.collect_list("esci_label")).alias("labels"),
+        .groupBy("query_id", "product_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.array_sort(F.collect_set("esci_label")).alias("labels"),
+        )
     )
     return pairs.where(F.size("labels") >= 2)
 
