@@ -88,23 +88,29 @@ def label_shares(judgments: DataFrame, by: list[str] | None = None, label_col: s
 
     Columns: the ``by`` keys, ``n_rows``, ``n_labeled``, ``n_e`` .. ``n_i``,
     ``pct_e`` .. ``pct_i`` (null when nothing is labeled) and
-    ``quality_score`` (0 when nothing is labeled).  The judgments are first
-    reduced to rows per (keys, label) with map-side combining; the shares
-    are read off that small table.  The expressions are generated as SQL.
+    ``quality_score`` (0 when nothing is labeled).  With keys, one
+    aggregation counts each label conditionally, combined on each partition
+    before a single shuffle on the keys, so a hot key sends one row per
+    partition.  Without keys the counts are read off the shared
+    (label, n) table.  The share expressions are generated as SQL.
     """
     by = by or []
     if by:
-        counts = judgments.groupBy(*by, F.col(label_col).alias(LABEL)).agg(F.count(F.lit(1)).alias("n"))
+        label = F.col(label_col)
+        counted = judgments.groupBy(*by).agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count(label).alias("n_labeled"),
+            *[F.count_if(label == F.lit(x)).alias(f"n_{x.lower()}") for x in LABELS],
+        )
     else:
-        counts = _label_counts(judgments, label_col)
-    aggs = [
-        "CAST(sum(n) AS bigint) AS n_rows",
-        f"CAST(coalesce(sum(CASE WHEN {LABEL} IS NOT NULL THEN n END), 0) AS bigint) AS n_labeled",
-    ] + [
-        f"CAST(coalesce(sum(CASE WHEN {LABEL} = '{x}' THEN n END), 0) AS bigint) AS n_{x.lower()}"
-        for x in LABELS
-    ]
-    counted = counts.groupBy(*by).agg(*[F.expr(a) for a in aggs])
+        aggs = [
+            "CAST(sum(n) AS bigint) AS n_rows",
+            f"CAST(coalesce(sum(CASE WHEN {LABEL} IS NOT NULL THEN n END), 0) AS bigint) AS n_labeled",
+        ] + [
+            f"CAST(coalesce(sum(CASE WHEN {LABEL} = '{x}' THEN n END), 0) AS bigint) AS n_{x.lower()}"
+            for x in LABELS
+        ]
+        counted = _label_counts(judgments, label_col).agg(*[F.expr(a) for a in aggs])
     shares = [
         f"try_divide(CAST(n_{x.lower()} AS double), CAST(n_labeled AS double)) * 100.0D AS pct_{x.lower()}"
         for x in LABELS
