@@ -149,8 +149,8 @@ def quality_score_by_query_length(judgments: DataFrame, query_col: str = "query"
 
     Shows whether short or long searches are served worse.  Rows with a
     null query form the null-length group, so every judgment is counted.
-    The judgments are reduced to rows per (length, label) first, so the
-    grouped table holds at most one row per distinct length and label.
+    Label counts are combined per partition in one aggregation on the
+    length, so the shuffle carries one row per length and partition.
     """
     lengths = judgments.select(
         text_length(normalize_query(query_col)).alias("query_length"), F.col(LABEL)
@@ -253,10 +253,10 @@ def product_judgment_load(judgments: DataFrame) -> DataFrame:
     """Per judged (product_id, product_locale): rows, their share of all
     judgment rows, and the label shares and score of those rows.
 
-    Exposes products judged by a large share of rows.  Rows are reduced to
-    (product, locale, label) counts with map-side combining, so a hot
-    product costs one row per label after each partition; the row total is
-    a scalar subquery.  A null product id is one group per locale.
+    Exposes products judged by a large share of rows.  Label counts are
+    combined per partition in one aggregation on (product, locale), so a
+    hot product sends one row per partition to the shuffle; the row total
+    is a scalar subquery.  A null product id is one group per locale.
     """
     shares = label_shares(judgments, ["product_id", "product_locale"])
     total = judgments.agg(F.count(F.lit(1)).cast("double")).scalar()
