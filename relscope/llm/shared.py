@@ -1,0 +1,46 @@
+"""Intermediate tables in the folder that all executors share.
+
+A table written here survives lost executors, is computed once however
+often it is read, and has a size that the planner knows, so that Spark can
+decide by itself whether a join may broadcast it.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``; in local mode a new temporary one if unset."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    root = tempfile.mkdtemp(prefix="relscope-")
+    _delete_on_exit(spark, root)
+    spark.conf.set("spark.checkpoint.dir", root)
+    return root
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """Path for a new folder below the shared one, deleted when the application ends."""
+    path = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    _delete_on_exit(spark, path)
+    return path
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and return the written table."""
+    spark = df.sparkSession
+    path = new_folder(spark, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _delete_on_exit(spark: SparkSession, path: str) -> None:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
