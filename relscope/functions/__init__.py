@@ -2,7 +2,6 @@
 
 from relscope.functions.text import (
     WHITESPACE,
-    is_missing,
     label_name,
     normalize_query,
     stringify,
@@ -15,7 +14,6 @@ __all__ = [
     "LABELS",
     "LABEL_NAMES",
     "LABEL_WEIGHTS",
-    "is_missing",
     "label_name",
     "normalize_query",
     "stringify",

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType
 
 from relscope.functions.labels import LABEL_NAMES
 
@@ -56,11 +55,3 @@ def label_name(c: Column | str) -> Column:
     for code, name in LABEL_NAMES.items():
         mapped = (F if mapped is None else mapped).when(c == F.lit(code), F.lit(name))
     return mapped.otherwise(c)
-
-
-def is_missing(c: Column | str, data_type: DataType) -> Column:
-    """True when a cell is missing: null, or NaN in a floating column."""
-    c = _col(c)
-    if isinstance(data_type, (DoubleType, FloatType)):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from relscope.functions.text import label_name as label_name_expr
 from relscope.functions.text import stringify as stringify_expr
@@ -24,6 +23,10 @@ from relscope.sources.registry import RELEVANCE_TABLES, TableRegistry
 JUDGMENTS = "query_judgments"
 CATALOG = "product_catalog"
 SOURCES = "query_sources"
+JUDGMENTS_SCHEMA = (
+    "example_id bigint, query string, query_id bigint, product_id string, product_locale string, "
+    "esci_label string, small_version int, large_version int, split string"
+)
 
 # Tables of other data sets that the generic profile also covers.
 SHARED_TABLES = ("documents", "events", "embeddings", "conversations")
@@ -41,12 +44,10 @@ def _tables(spark: SparkSession, base_dir: str, names=RELEVANCE_TABLES) -> dict[
 
 
 def load_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The judgments table as stored; an empty, column-less result when the
-    table is unknown, unreadable or empty."""
-    df = registry.load_table(spark, TableRegistry.from_folder(base_dir), JUDGMENTS)
-    if df is None:
-        return spark.createDataFrame([], StructType([]))
-    return df
+    """The judgments table as stored, from its valid files; the reason is
+    logged and no rows are returned when there is nothing to read."""
+    df = registry.load_table(spark, TableRegistry.from_folder(base_dir), JUDGMENTS, audit=True)
+    return spark.createDataFrame([], JUDGMENTS_SCHEMA) if df is None else df
 
 
 def load_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,13 +181,7 @@ def label_pct_of_labeled(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def label_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and share of labeled rows per label, with the table's score."""
-    judgments = _read(spark, base_dir, JUDGMENTS)
-    dist = labels.label_distribution(judgments)
-    shares = labels.label_pct_of_labeled(judgments)
-    score = labels.quality_score(judgments).scalar()
-    return dist.join(shares, "esci_label").select("esci_label", "n", "pct", score.alias("quality_score")).orderBy(
-        F.desc("n"), F.asc("esci_label")
-    )
+    return labels.label_scorecard(_read(spark, base_dir, JUDGMENTS))
 
 
 def quality_score(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relscope.operators.profile import _key_sql, _prepare
+from relscope.operators.profile import _prepare, row_digest_sql
 
 CATALOG_TEXT = {
     "pct_no_title": "product_title",
@@ -40,46 +40,32 @@ def conflicting_judgments(judgments: DataFrame) -> DataFrame:
     return pairs.where(F.size("labels") >= 2)
 
 
-# Repeated ids whose rows may be narrowed down by a broadcast semi join; beyond
-# this the whole catalog is grouped instead.
-MAX_BROADCAST_REPEATED_IDS = 2_000_000
-
-
 def repeated_catalog_ids(catalog: DataFrame) -> DataFrame:
     """Catalog ids on two or more rows, with their locales and exact copies.
 
-    A first pass counts rows and locales per id, shuffling only the id and
-    locale.  Exact copies (rows minus distinct rows) need whole rows, so only
-    the rows of repeated ids are grouped on every column: they are selected
-    with a broadcast semi join when the repeated-id set is within
-    ``MAX_BROADCAST_REPEATED_IDS`` (checked on the Spark driver), and the
-    whole catalog is grouped otherwise.
+    One scan: rows are counted by id, locale and a digest of the whole row,
+    and these counts by id.  Exact copies are rows beyond the distinct ones.
+    A null id counts as one id.
     """
-    per_id = (
-        catalog.groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("product_locale").alias("n_locales"))
-        .where(F.col("n_rows") >= 2)
-    )
-    repeated = catalog
-    ids = per_id.select("product_id")
-    if ids.count() <= MAX_BROADCAST_REPEATED_IDS:
-        # A null id is one repeated key too; the semi join keeps it with a null-safe match.
-        repeated = catalog.join(F.broadcast(ids), catalog["product_id"].eqNullSafe(ids["product_id"]), "left_semi")
-    safe, cols = _prepare(repeated)
-    key = next(c for c in cols if c.name == "product_id")
+    safe, cols = _prepare(catalog)
+    keys = {c.name: c.key for c in cols}
     distinct_rows = (
-        safe.selectExpr(*[f"{_key_sql(c)} AS {c.key}" for c in cols])
-        .groupBy(*[c.key for c in cols])
+        safe.selectExpr(
+            f"{keys['product_id']} AS product_id",
+            f"{keys['product_locale']} AS product_locale",
+            f"{row_digest_sql(cols)} AS digest",
+        )
+        .groupBy("product_id", "product_locale", "digest")
         .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(F.col(key.key).alias("product_id"))
-        .agg(F.count(F.lit(1)).alias("n_distinct"))
     )
-    joined = per_id.join(distinct_rows, per_id["product_id"].eqNullSafe(distinct_rows["product_id"]))
-    return joined.select(
-        per_id["product_id"],
-        "n_rows",
-        "n_locales",
-        (F.col("n_rows") - F.col("n_distinct")).alias("exact_copies"),
+    return (
+        distinct_rows.groupBy("product_id")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.size(F.collect_set("product_locale")).cast("bigint").alias("n_locales"),
+            (F.sum("n") - F.count(F.lit(1))).alias("exact_copies"),
+        )
+        .where(F.col("n_rows") >= 2)
     )
 
 

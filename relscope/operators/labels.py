@@ -24,13 +24,18 @@ def _label_counts(judgments: DataFrame, label_col: str = LABEL) -> DataFrame:
     return judgments.groupBy(F.col(label_col).alias(LABEL)).agg(F.count(F.lit(1)).alias("n"))
 
 
+def _labeled(counts: DataFrame) -> DataFrame:
+    """The counts of non-null labels.
+
+    The condition also reads ``n``, which keeps it above the aggregate, so
+    that all figures of a report share one count of the whole table.
+    """
+    return counts.where(F.when(F.col("n") > 0, F.col(LABEL)).isNotNull())
+
+
 def label_distribution(judgments: DataFrame, label_col: str = LABEL) -> DataFrame:
     """Rows per non-null label, largest first, ties by label ascending."""
-    return (
-        _label_counts(judgments, label_col)
-        .where(F.col(LABEL).isNotNull())
-        .orderBy(F.desc("n"), F.asc(LABEL))
-    )
+    return _labeled(_label_counts(judgments, label_col)).orderBy(F.desc("n"), F.asc(LABEL))
 
 
 def _share(n: Column, total: Column) -> Column:
@@ -46,17 +51,34 @@ def label_pct_of_rows(judgments: DataFrame, label_col: str = LABEL) -> DataFrame
     into one task, however many distinct label values there are.
     """
     counts = _label_counts(judgments, label_col)
-    total = judgments.agg(F.count(F.lit(1))).scalar()
-    return counts.where(F.col(LABEL).isNotNull()).select(LABEL, _share(F.col("n"), total).alias("pct"))
+    total = counts.agg(F.sum("n")).scalar()
+    return _labeled(counts).select(LABEL, _share(F.col("n"), total).alias("pct"))
 
 
 def label_pct_of_labeled(judgments: DataFrame, label_col: str = LABEL) -> DataFrame:
     """Each label's share of the rows with a non-null label."""
-    counts = _label_counts(judgments, label_col).where(F.col(LABEL).isNotNull())
-    labeled = judgments.agg(F.count(F.col(label_col))).scalar()
+    counts = _labeled(_label_counts(judgments, label_col))
+    labeled = counts.agg(F.sum("n")).scalar()
     return counts.select(LABEL, _share(F.col("n"), labeled).alias("pct"))
 
 
+def label_scorecard(judgments: DataFrame) -> DataFrame:
+    """Rows and share of labeled rows per label with the table's score, from one count of the labels."""
+    counts = _labeled(_label_counts(judgments))
+    labeled = counts.agg(F.sum("n")).scalar()
+    score = quality_score(judgments).scalar()
+    return counts.select(LABEL, "n", _share(F.col("n"), labeled).alias("pct"), score.alias("quality_score")).orderBy(
+        F.desc("n"), F.asc(LABEL)
+    )
+
+
+def label_counts_and_shares(judgments: DataFrame) -> DataFrame:
+    """Rows per non-null label and their share of all rows, from one count of the labels."""
+    counts = _label_counts(judgments)
+    total = counts.agg(F.sum("n")).scalar()
+    return _labeled(counts).select(LABEL, "n", _share(F.col("n"), total).alias("pct_of_rows"))
+
+
 def score_expr(pct_e: Column, pct_s: Column, pct_c: Column, pct_i: Column) -> Column:
     """Weighted score of the four label shares, clamped to 0-100.
 
@@ -70,18 +92,6 @@ def score_expr(pct_e: Column, pct_s: Column, pct_c: Column, pct_i: Column) -> Co
     return F.greatest(F.lit(0.0), F.least(F.lit(100.0), total))
 
 
-def _score_sql(shares: list[str]) -> str:
-    """SQL of the clamped weighted score of the E, S, C, I share columns.
-
-    Terms are added in the order E, S, C, I starting from 0, in double
-    precision (the ``D`` literals), with absent shares counted as 0.
-    """
-    total = "0.0D"
-    for label, share in zip(LABELS, shares):
-        total = f"({total} + coalesce({share}, 0.0D) * {LABEL_WEIGHTS[label]!r}D)"
-    return f"greatest(0.0D, least(100.0D, {total}))"
-
-
 def label_shares(judgments: DataFrame, by: list[str] | None = None, label_col: str = LABEL) -> DataFrame:
     """Per group: rows, labeled rows, E/S/C/I counts and shares of labeled
     rows, and the score.
@@ -116,7 +126,7 @@ def label_shares(judgments: DataFrame, by: list[str] | None = None, label_col: s
         for x in LABELS
     ]
     with_shares = counted.selectExpr("*", *shares)
-    return with_shares.selectExpr("*", _score_sql([f"pct_{x.lower()}" for x in LABELS]) + " AS quality_score")
+    return with_shares.withColumn("quality_score", score_expr(*[F.col(f"pct_{x.lower()}") for x in LABELS]))
 
 
 def _group_shares(judgments: DataFrame, by: list[str]) -> DataFrame:

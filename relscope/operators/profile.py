@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     ByteType,
@@ -38,21 +39,12 @@ from pyspark.sql.types import (
     MapType,
     ShortType,
     StringType,
+    StructType,
     TimestampNTZType,
     TimestampType,
 )
 
 
-# Rows whose repeated row hashes may be broadcast for the exact comparison
-# of duplicate candidates; beyond this the exact comparison groups the
-# whole table instead.
-MAX_BROADCAST_CANDIDATE_HASHES = 2_000_000
-
-# Tables the planner estimates above this size find duplicate rows by row
-# hash first; smaller ones are grouped on all columns directly, which needs
-# no extra job.
-HASH_FIRST_ABOVE_BYTES = 1 << 30
-
 # Columns counted per distinct-count aggregate; each distinct column adds one
 # copy of every row to the aggregate's input, so wide tables go in batches.
 DISTINCT_BATCH_COLUMNS = 16
@@ -294,9 +286,10 @@ def approx_unique_counts(df: DataFrame, table_name: str, rsd: float = 0.02) -> D
 
     All columns are estimated with HyperLogLog++ sketches in one pass (no
     distinct shuffle).  Columns whose estimate is at most
-    ``EXACT_RECOUNT_BELOW`` are then recounted exactly, which is cheap for
-    them, so small cardinalities are always exact.  The one-row estimate
-    is brought to the driver to choose those columns.
+    ``EXACT_RECOUNT_BELOW`` are then recounted exactly in a second pass that
+    gathers their few values in sets, so small cardinalities are always
+    exact.  The one-row estimate is brought to the driver to choose those
+    columns.
     """
     safe, cols = _prepare(df)
     if not cols:
@@ -309,73 +302,68 @@ def approx_unique_counts(df: DataFrame, table_name: str, rsd: float = 0.02) -> D
     small = [c for c in cols if estimate[c.key] <= EXACT_RECOUNT_BELOW]
     exact = {}
     if small:
-        counted = safe.selectExpr(*[f"count(DISTINCT {_value_sql(c)}) AS {c.key}" for c in small]).first()
+        counted = safe.selectExpr(*[f"size(collect_set({_value_sql(c)})) AS {c.key}" for c in small]).first()
         exact = {c.key: counted[c.key] for c in small}
     rows = [(table_name, c.name, float(exact.get(c.key, estimate[c.key]))) for c in cols]
     return df.sparkSession.createDataFrame(rows, "table_name string, column_name string, approx_unique double")
 
 
-def _key_sql(c: _Column) -> str:
-    """SQL of the column as a grouping key; NaN stays a value equal to NaN."""
-    if isinstance(c.dtype, MapType):
-        return f"array_sort(map_entries({c.key}))"
-    return c.key
-
-
-def _row_hash_sql(cols: list[_Column]) -> tuple[str, str]:
-    """Two independent hashes of a whole row (with its null pattern)."""
-    args = ", ".join([_key_sql(c) for c in cols] + [f"{c.key} IS NULL" for c in cols])
-    return f"xxhash64({args})", f"hash({args})"
+def _canonical_sql(value: str, dtype: DataType, depth: int = 0) -> str:
+    """SQL that renders equal values alike at every depth.
 
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The planner's size estimate of a DataFrame (from file sizes; no job)."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    Map entries are sorted, -0.0 becomes 0.0, and timestamps keep their
+    microseconds.
+    """
+    item = f"x{depth}"
+    if _is_float(dtype):
+        return f"(CAST({value} AS double) + 0.0D)"
+    if isinstance(dtype, TimestampType):
+        return f"unix_micros({value})"
+    if isinstance(dtype, TimestampNTZType):
+        return f"CAST({value} AS string)"
+    if isinstance(dtype, ArrayType):
+        return f"transform({value}, {item} -> {_canonical_sql(item, dtype.elementType, depth + 1)})"
+    if isinstance(dtype, MapType):
+        key = _canonical_sql(f"{item}.key", dtype.keyType, depth + 1)
+        entry = _canonical_sql(f"{item}.value", dtype.valueType, depth + 1)
+        return f"array_sort(transform(map_entries({value}), {item} -> named_struct('k', {key}, 'v', {entry})))"
+    if isinstance(dtype, StructType):
+        fields = [
+            f"'f{i}', {_canonical_sql(f'{value}.`{field.name}`', field.dataType, depth)}" for i, field in enumerate(dtype)
+        ]
+        return f"IF({value} IS NULL, NULL, named_struct({', '.join(fields)}))" if fields else f"{value} IS NULL"
+    return value
+
+
+def row_digest_sql(cols: list[_Column]) -> str:
+    """SQL of a 256-bit digest of a whole row of :func:`_prepare` columns.
+
+    The row is rendered as JSON with its nulls, so a null differs from every
+    text and no two values run together; NaN equals NaN.
+    """
+    fields = ", ".join(f"'{c.key}', {_canonical_sql(c.key, c.dtype)}" for c in cols)
+    if not fields:
+        return "CAST(NULL AS binary)"
+    return f"unhex(sha2(to_json(named_struct({fields}), map('ignoreNullFields', 'false')), 256))"
 
 
-def duplicate_groups(df: DataFrame, method: str = "auto") -> DataFrame:
-    """Groups of identical rows that occur more than once: ``(n)`` per group.
+def _duplicate_totals(df: DataFrame) -> DataFrame:
+    """One row: ``n_duplicates`` and ``n_rows``.
 
-    ``method="group"`` groups the whole table on all its columns.
-    ``method="auto"`` (the default) picks ``hash`` when the planner estimates
-    the table above ``HASH_FIRST_ABOVE_BYTES`` and ``group`` otherwise.
-    ``method="hash"`` first groups a 96-bit row hash (16 bytes shuffled per
-    row, after map-side combining) to find the hashes that repeat.  When
-    there are at most ``MAX_BROADCAST_CANDIDATE_HASHES`` of them (a size
-    checked on the Spark driver before anything is broadcast), only rows
-    with a repeated hash are grouped on all columns, via a broadcast semi
-    join; otherwise the whole table is grouped.  Both are exact: the hash
-    only narrows down which rows need the full comparison.
+    Rows are grouped by their digest, so the shuffle carries 32 bytes and a
+    count per distinct row, whatever the table's width or size.
     """
-    if method == "auto":
-        method = "hash" if estimated_bytes(df) > HASH_FIRST_ABOVE_BYTES else "group"
     safe, cols = _prepare(df)
-    keys = [f"{_key_sql(c)} AS {c.key}" for c in cols]
-    rows = safe
-    if method == "hash" and cols:
-        h1, h2 = _row_hash_sql(cols)
-        hashed = safe.selectExpr(*[f"{c.key}" for c in cols], f"{h1} AS h1", f"{h2} AS h2")
-        candidates = (
-            hashed.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("h1", "h2")
-        )
-        if candidates.count() <= MAX_BROADCAST_CANDIDATE_HASHES:
-            rows = hashed.join(F.broadcast(candidates), ["h1", "h2"], "left_semi")
-    grouped = rows.selectExpr(*keys).groupBy(*[c.key for c in cols]).agg(F.count(F.lit(1)).alias("n"))
-    return grouped.where(F.col("n") > 1).select("n")
-
-
-def _duplicate_totals(df: DataFrame, method: str) -> DataFrame:
-    """One row: ``n_duplicates`` and ``n_rows``."""
-    dups = duplicate_groups(df, method).agg(
-        F.coalesce(F.sum(F.col("n") - F.lit(1)), F.lit(0)).cast("bigint").alias("n_duplicates")
+    groups = safe.selectExpr(f"{row_digest_sql(cols)} AS digest").groupBy("digest").agg(F.count(F.lit(1)).alias("n"))
+    return groups.agg(
+        F.coalesce(F.sum(F.col("n") - F.lit(1)), F.lit(0)).cast("bigint").alias("n_duplicates"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
     )
-    n_rows = df.agg(F.count(F.lit(1))).scalar()
-    return dups.select("n_duplicates", n_rows.alias("n_rows"))
 
 
-def duplicate_summary(df: DataFrame, table_name: str, method: str = "auto") -> DataFrame:
+def duplicate_summary(df: DataFrame, table_name: str) -> DataFrame:
     """``(table_name, n_rows, n_duplicates, pct_duplicates)`` in one plan."""
-    return _duplicate_totals(df, method).select(
+    return _duplicate_totals(df).select(
         F.lit(table_name).alias("table_name"),
         "n_rows",
         "n_duplicates",
@@ -383,27 +371,27 @@ def duplicate_summary(df: DataFrame, table_name: str, method: str = "auto") -> D
     )
 
 
-def duplicate_rows(df: DataFrame, table_name: str, method: str = "auto") -> DataFrame:
+def duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
     """``(table_name, n_duplicates)``: rows equal to an earlier row in every column."""
-    return _duplicate_totals(df, method).select(F.lit(table_name).alias("table_name"), "n_duplicates")
+    return _duplicate_totals(df).select(F.lit(table_name).alias("table_name"), "n_duplicates")
 
 
-def duplicate_percentage(df: DataFrame, table_name: str, method: str = "auto") -> DataFrame:
+def duplicate_percentage(df: DataFrame, table_name: str) -> DataFrame:
     """``(table_name, pct_duplicates)``; null for a table with no rows."""
-    return _duplicate_totals(df, method).select(
+    return _duplicate_totals(df).select(
         F.lit(table_name).alias("table_name"),
         _pct(F.col("n_duplicates"), F.col("n_rows")).alias("pct_duplicates"),
     )
 
 
-def quality_check(df: DataFrame, table_name: str, method: str = "auto") -> DataFrame:
+def quality_check(df: DataFrame, table_name: str) -> DataFrame:
     """``(table_name, n_missing, n_duplicates)`` side by side."""
     missing = total_missing_cells(df, table_name)
-    dups = _duplicate_totals(df, method).select("n_duplicates").scalar()
+    dups = _duplicate_totals(df).select("n_duplicates").scalar()
     return missing.select("table_name", "n_missing", dups.alias("n_duplicates"))
 
 
-def table_profile(df: DataFrame, table_name: str, method: str = "auto") -> DataFrame:
+def table_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per-column profile: missing cells and share, distinct values and, for
     string columns, length statistics and empty strings."""
     return _column_profile(_cell_stats(df, table_name), df, table_name)
@@ -447,7 +435,7 @@ def table_profile_and_size(df: DataFrame, table_name: str) -> tuple[DataFrame, D
     return _column_profile(cells, df, table_name), size
 
 
-def shared_table_profile(df: DataFrame, table_name: str, method: str = "auto") -> DataFrame:
+def shared_table_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Generic per-column profile with the table's duplicate-row count.
 
     Handles nested columns (arrays compared element by element, maps by
@@ -455,7 +443,7 @@ def shared_table_profile(df: DataFrame, table_name: str, method: str = "auto") -
     """
     cells = _cell_stats(df, table_name, text=False)
     uniques = unique_counts(df, table_name).select("position", "n_unique")
-    dups = _duplicate_totals(df, method).select("n_duplicates").scalar()
+    dups = _duplicate_totals(df).select("n_duplicates").scalar()
     return cells.join(uniques, "position").select(
         "table_name", "column_name", "n_rows", "n_missing", "n_unique", dups.alias("n_duplicates")
     )

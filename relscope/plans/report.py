@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from relscope.functions.text import text_length
 from relscope.operators import labels, overlap, profile, search
 from relscope.plans import insights
-from relscope.sources.audit import audit_parquet_files
+from relscope.sources.audit import audit_parquet_files, read_valid_files
 from relscope.sources.registry import TableRegistry, load_table
 
 REPORT_COLUMNS = ["section", "table_name", "item", "metric", "value_num", "value_text"]
@@ -67,17 +67,20 @@ def business_metrics(judgments: DataFrame) -> DataFrame:
     """Per non-null label: rows and share of all rows, with the raw query
     figures of the whole table repeated on each row.
 
-    Label rows come from the shared (label, n) count table; the raw query
-    and product figures come from per-query and per-product count tables
-    (one row per distinct value), read as scalar subqueries.
+    Label rows and the row total come from one (label, n) count table; the
+    raw query and product figures come from per-query and per-product count
+    tables (one row per distinct value), read as scalar subqueries.  Without
+    a query column the query and product figures are null, without a product
+    column the product figure is.
     """
-    counts = labels._label_counts(judgments)
-    total = judgments.agg(F.count(F.lit(1)).cast("double")).scalar()
-    per_label = counts.where(F.col("esci_label").isNotNull()).select(
-        "esci_label",
-        "n",
-        (F.col("n").cast("double") / total * F.lit(100.0)).alias("pct_of_rows"),
-    )
+    per_label = labels.label_counts_and_shares(judgments)
+    if "query" not in judgments.columns:
+        return per_label.select(
+            "*",
+            F.lit(None).cast("bigint").alias("raw_unique_queries"),
+            F.lit(None).cast("double").alias("raw_avg_query_length"),
+            F.lit(None).cast("double").alias("queries_per_product"),
+        )
     per_query = judgments.groupBy("query").agg(F.count(F.lit(1)).alias("n"))
     present = F.col("query").isNotNull()
     raw = per_query.agg(
@@ -87,17 +90,19 @@ def business_metrics(judgments: DataFrame) -> DataFrame:
             F.sum(F.when(present, F.col("n"))).cast("double"),
         ).alias("raw_avg_query_length"),
     )
-    per_product = judgments.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    products = per_product.agg(
-        F.try_divide(F.sum("n").cast("double"), F.count("product_id").cast("double")).alias("queries_per_product")
-    )
+    # Both figures in one value, so that the subquery runs once.
+    raw = raw.select(F.struct("*")).scalar()
+    products = F.lit(None).cast("double")
+    if "product_id" in judgments.columns:
+        per_product = judgments.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+        products = per_product.agg(F.try_divide(F.sum("n").cast("double"), F.count("product_id").cast("double"))).scalar()
     return per_label.select(
         "esci_label",
         "n",
         "pct_of_rows",
-        raw.select("raw_unique_queries").scalar().alias("raw_unique_queries"),
-        raw.select("raw_avg_query_length").scalar().alias("raw_avg_query_length"),
-        products.scalar().alias("queries_per_product"),
+        raw["raw_unique_queries"].alias("raw_unique_queries"),
+        raw["raw_avg_query_length"].alias("raw_avg_query_length"),
+        products.alias("queries_per_product"),
     )
 
 
@@ -121,12 +126,19 @@ def table_report(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def dataset_relationships(judgments: DataFrame, catalog: DataFrame | None) -> DataFrame:
-    """Product-id overlap, or a zero-row result when there is no catalog."""
-    if catalog is None or "product_id" not in catalog.columns or "product_id" not in judgments.columns:
+    """Product-id overlap, or a zero-row result when there is no catalog.
+
+    A table without a product column has no ids.
+    """
+    if catalog is None:
         return judgments.sparkSession.createDataFrame(
             [], "common_products bigint, train_only_products bigint, products_only_products bigint"
         )
-    return overlap.dataset_relationships(judgments, catalog)
+    sides = [
+        df if "product_id" in df.columns else df.limit(0).select(F.lit(None).cast("string").alias("product_id"))
+        for df in (judgments, catalog)
+    ]
+    return overlap.dataset_relationships(*sides)
 
 
 def dataset_profile(judgments: DataFrame, catalog: DataFrame | None = None, timestamp: str | None = None) -> DataFrame:
@@ -232,21 +244,26 @@ def complete_analysis(
 ) -> DataFrame:
     """The whole report as one flat DataFrame.
 
-    Audits the Parquet files of both tables (optional), loads them, profiles
+    Audits the Parquet files of both tables, reads the valid ones, profiles
     them, compares their product ids, analyses labels and queries, applies
-    every rule and states the overall score.  A missing judgments table is an
-    error; a missing catalog leaves its parts out.
+    every rule and states the overall score.  A damaged file is named in the
+    audit section and its rows are left out.  Judgments without any valid
+    file are an error; a catalog without one leaves its parts out.  With
+    ``audit=False`` all files are taken to be valid.
     """
     registry = source if isinstance(source, TableRegistry) else TableRegistry.from_folder(source)
-    parts = []
-    if audit:
-        paths = [registry.path(n) for n in (JUDGMENTS, CATALOG) if registry.path(n)]
-        files = audit_parquet_files(spark, paths)
-        parts.append(melt(files, "audit", "file", "status", ["size_bytes", "n_rows"]))
-    judgments = load_table(spark, registry, JUDGMENTS)
+    parts, tables = [], {}
+    for name in (JUDGMENTS, CATALOG):
+        if audit and registry.path(name):
+            # One small row per file, kept because both the report and the choice of files need it.
+            files = audit_parquet_files(spark, [registry.path(name)]).cache()
+            parts.append(melt(files, "audit", "file", "status", ["size_bytes", "n_rows"]))
+            tables[name] = read_valid_files(spark, registry.path(name), files)[1]
+        else:
+            tables[name] = load_table(spark, registry, name)
+    judgments, catalog = tables[JUDGMENTS], tables[CATALOG]
     if judgments is None:
         raise ValueError("the judgments table is required and could not be loaded")
-    catalog = load_table(spark, registry, CATALOG)
     parts.append(dataset_profile(judgments, catalog, timestamp))
     parts.append(label_analysis(judgments)["report"])
     parts.append(query_analysis(judgments)["report"])

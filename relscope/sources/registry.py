@@ -8,12 +8,19 @@ columns it needs.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
+from relscope.sources.audit import NO_ROWS, VALID, audit_parquet_files, scan_valid_files
+
+LOGGER = logging.getLogger(__name__)
+
 # The tables of a search-relevance data set: graded judgments, the product
 # catalog and the origin of each query.
 RELEVANCE_TABLES = ("query_judgments", "product_catalog", "query_sources")
@@ -48,21 +55,32 @@ def _as_registry(source: TableRegistry | str) -> TableRegistry:
     return source if isinstance(source, TableRegistry) else TableRegistry.from_folder(source)
 
 
-def load_table(spark: SparkSession, source: TableRegistry | str, name: str) -> DataFrame | None:
+def load_table(spark: SparkSession, source: TableRegistry | str, name: str, audit: bool = False) -> DataFrame | None:
     """Read a registered table with its stored schema, or ``None``.
 
     An unknown name, a path that cannot be read, or a table with zero rows
-    gives ``None`` instead of an error, so a caller can load what is there.
+    gives ``None`` and a logged reason instead of an error, so a caller can
+    load what is there.  With ``audit`` every column is decoded first and
+    only valid files are read; without it, damaged pages show up later, when
+    the table is used.
     ``source`` is a registry or a folder holding ``<name>.parquet``.
     """
     path = _as_registry(source).path(name)
     if path is None:
+        LOGGER.warning("table %s is not registered", name)
         return None
     try:
-        df = spark.read.parquet(path)
-        if df.isEmpty():
+        if audit:
+            rejected, df = scan_valid_files(spark, path)
+            for file, status in rejected.collect():
+                LOGGER.warning("table %s: left out %s (%s)", name, file, status)
+        else:
+            df = spark.read.parquet(path)
+        if df is None or df.isEmpty():
+            LOGGER.warning("table %s has no rows to read in %s", name, path)
             return None
-    except (PySparkException, OSError):
+    except (PySparkException, Py4JJavaError, OSError) as error:
+        LOGGER.warning("table %s cannot be read from %s: %s", name, path, str(error).partition("\n")[0])
         return None
     return df
 
@@ -86,20 +104,21 @@ def load_catalog(
 
     Returns the loaded tables by name and a status DataFrame
     ``(table_name, loaded, row_count, column_count)`` with one row per
-    registered name.  Each loaded table is also registered as a temporary
+    registered name.  A table is loaded if all columns of all its files
+    decode and it has rows; files without rows do no harm.  Each loaded table is also registered as a temporary
     view under its name.  One table failing does not stop the others.
     """
     registry = _as_registry(source)
     tables: dict[str, DataFrame] = {}
     status = []
     for name in registry.names():
-        df = load_table(spark, registry, name)
+        files = audit_parquet_files(spark, [registry.path(name)])
+        n_rows, n_bad = files.agg(
+            F.sum("n_rows"), F.count_if(~F.col("status").isin(VALID, NO_ROWS))
+        ).first()
+        df = load_table(spark, registry, name) if n_rows and not n_bad else None
         if df is None:
-            status.append((name, False, None, None))
-            continue
-        try:
-            n_rows = df.count()
-        except (PySparkException, OSError):
+            LOGGER.warning("table %s is not loaded: %d rows, %d damaged or missing files", name, n_rows or 0, n_bad)
             status.append((name, False, None, None))
             continue
         tables[name] = df

@@ -64,8 +64,8 @@ def test_overlap_invariants(spark, judged, listed, parts):
 @given(data=rows, parts=st.integers(1, 5))
 def test_duplicate_law_and_partitioning(spark, data, parts):
     df = spark.createDataFrame(data, SCHEMA)
-    one = profile.duplicate_rows(df.coalesce(1), "t", method="hash").first().n_duplicates
-    many = profile.duplicate_rows(df.repartition(parts), "t", method="group").first().n_duplicates
+    one = profile.duplicate_rows(df.coalesce(1), "t").first().n_duplicates
+    many = profile.duplicate_rows(df.repartition(parts), "t").first().n_duplicates
     assert one == many == len(data) - len(set(data))
 
 

@@ -16,29 +16,19 @@ def judgments(spark, label_counts, query="q"):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def brute_score(label_counts):
-    labeled = sum(n for l, n in label_counts.items() if l is not None)
-    if labeled == 0:
-        return 0.0
-    pct = {l: n / labeled * 100 for l, n in label_counts.items() if l is not None}
-    score = sum(pct.get(l, 0) * w for l, w in {"E": 1.0, "S": 0.8, "C": 0.6, "I": -0.5}.items())
-    return max(0, min(100, score))
-
-
 @pytest.mark.parametrize(
-    "counts",
+    "counts, score",
     [
-        {"E": 5, "S": 3, "C": 1, "I": 1},
-        {"E": 1, "e": 2, "E ": 1, None: 3},
-        {"I": 10},
-        {None: 4},
-        {"exact": 2, "": 1},
-        {"E": 10, "S": 10},
+        ({"E": 5, "S": 3, "C": 1, "I": 1}, 75),
+        ({"E": 1, "e": 2, "E ": 1, None: 3}, 25),
+        ({"I": 10}, 0),
+        ({None: 4}, 0),
+        ({"exact": 2, "": 1}, 0),
+        ({"E": 10, "S": 10}, 90),
     ],
 )
-def test_quality_score_matches_brute_force(spark, counts):
-    got = labels.quality_score(judgments(spark, counts)).first().quality_score
-    assert got == pytest.approx(brute_score(counts), abs=1e-9)
+def test_quality_score(spark, counts, score):
+    assert labels.quality_score(judgments(spark, counts)).first().quality_score == pytest.approx(score)
 
 
 def test_score_of_empty_table_is_zero(spark):

@@ -32,10 +32,9 @@ def test_unique_counts_nested_and_nan(spark, odd_table):
     assert got == {"id": 3, "odd.name": 3, "x": 2, "arr": 3, "m": 3}
 
 
-@pytest.mark.parametrize("method", ["hash", "group", "auto"])
-def test_duplicates_treat_null_and_nan_as_equal(spark, odd_table, method):
-    assert profile.duplicate_rows(odd_table, "t", method).first().n_duplicates == 2
-    pct = profile.duplicate_percentage(odd_table, "t", method).first().pct_duplicates
+def test_duplicates_treat_null_and_nan_as_equal(spark, odd_table):
+    assert profile.duplicate_rows(odd_table, "t").first().n_duplicates == 2
+    pct = profile.duplicate_percentage(odd_table, "t").first().pct_duplicates
     assert pct == pytest.approx(2 / 6 * 100)
 
 
@@ -43,7 +42,6 @@ def test_duplicates_law(spark, data_root):
     df = spark.read.parquet(f"{data_root}/odd/query_judgments.parquet")
     n_dup = profile.duplicate_rows(df, "j").first().n_duplicates
     assert n_dup + df.distinct().count() == df.count()
-    assert n_dup == profile.duplicate_rows(df, "j", method="group").first().n_duplicates
 
 
 def test_text_stats_null_is_none(spark, odd_table):
@@ -116,15 +114,22 @@ def test_unmatched_split_keeps_every_row(spark):
     assert clean.columns == j.columns
 
 
-def test_duplicate_fallback_beyond_broadcast_bound(spark, data_root, monkeypatch):
-    df = spark.read.parquet(f"{data_root}/odd/product_catalog.parquet")
-    narrowed = profile.duplicate_rows(df, "c", method="hash").first().n_duplicates
-    monkeypatch.setattr(profile, "MAX_BROADCAST_CANDIDATE_HASHES", 0)
-    assert profile.duplicate_rows(df, "c", method="hash").first().n_duplicates == narrowed
-    assert narrowed == df.count() - df.distinct().count()
+def test_duplicates_compare_values_at_every_depth(spark):
+    values = [
+        "double('NaN') AS x, array(map('a', 0D, 'b', 1D)) AS m, 'a' AS s, CAST(NULL AS string) AS t",
+        "double('NaN') AS x, array(map('b', 1D, 'a', -0D)) AS m, 'a' AS s, CAST(NULL AS string) AS t",  # equal
+        "double('NaN') AS x, array(map('b', 1D, 'a', 2D)) AS m, 'a' AS s, CAST(NULL AS string) AS t",
+        "double('NaN') AS x, array(map('a', 0D, 'b', 1D)) AS m, CAST(NULL AS string) AS s, 'a' AS t",
+        "CAST(NULL AS double) AS x, array(map('a', 0D, 'b', 1D)) AS m, 'a' AS s, CAST(NULL AS string) AS t",
+        "0D AS x, CAST(NULL AS array<map<string, double>>) AS m, 'a' AS s, 'null' AS t",
+        "-0D AS x, CAST(NULL AS array<map<string, double>>) AS m, 'a' AS s, 'null' AS t",  # equal
+        "0D AS x, CAST(NULL AS array<map<string, double>>) AS m, 'a' AS s, NULL AS t",
+    ]
+    df = spark.sql(" UNION ALL ".join(f"SELECT {row}" for row in values))
+    assert profile.duplicate_rows(df, "t").first().n_duplicates == 2
 
 
-def test_repeated_ids_same_with_and_without_narrowing(spark, monkeypatch):
+def test_repeated_ids(spark):
     from relscope.operators import integrity
 
     rows = [
@@ -136,8 +141,12 @@ def test_repeated_ids_same_with_and_without_narrowing(spark, monkeypatch):
     want = {("A", 3, 2, 1), (None, 2, 1, 1)}
     got = {tuple(r) for r in integrity.repeated_catalog_ids(df).collect()}
     assert got == want
-    monkeypatch.setattr(integrity, "MAX_BROADCAST_REPEATED_IDS", 0)
-    assert {tuple(r) for r in integrity.repeated_catalog_ids(df).collect()} == want
+
+
+def test_small_cardinalities_are_exact(spark):
+    df = spark.range(3000).selectExpr("id", "id % 7 AS few", "IF(id % 2 = 0, double('NaN'), 1D) AS x", "CAST(NULL AS string) AS s")
+    got = {row.column_name: row.approx_unique for row in profile.approx_unique_counts(df, "t").collect()}
+    assert (got["few"], got["x"], got["s"]) == (7, 1, 0) and got["id"] == pytest.approx(3000, rel=0.1)
 
 
 @pytest.mark.parametrize("table", ["query_judgments", "product_catalog", "query_sources"])
