@@ -12,25 +12,33 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; in local mode a new temporary one if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    root = tempfile.mkdtemp(prefix="relscope-")
-    _delete_on_exit(spark, root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+#: The folder of each application that this process has run.
+_FOLDERS: dict[str, str] = {}
+
+
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder, deleted when it ends.
+
+    It lies below ``spark.checkpoint.dir``, or in local mode, if that is
+    unset, in the machine's temporary folder.
+    """
+    application = spark.sparkContext.applicationId
+    if application not in _FOLDERS:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        path = f"{(root or tempfile.gettempdir()).rstrip('/')}/relscope-{uuid.uuid4().hex}"
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files.mkdirs(folder)
+        files.deleteOnExit(folder)
+        _FOLDERS[application] = path
+    return _FOLDERS[application]
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Path for a new folder below the shared one, deleted when the application ends."""
-    path = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
-    _delete_on_exit(spark, path)
-    return path
+    """Path for a new folder in the application's own one."""
+    return f"{application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -39,8 +47,3 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = new_folder(spark, label)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def _delete_on_exit(spark: SparkSession, path: str) -> None:
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
