@@ -4,8 +4,8 @@ tables as ``<name>.parquet`` and returns the result DataFrame.
 These are the entry points a scheduler or a notebook calls; each reads the
 tables it needs, whole, and hands the work to the operators.  Table names:
 ``query_judgments`` (graded query-product pairs), ``product_catalog`` (one
-listing per product and locale) and ``query_sources`` (how each query was
-made).
+listing per product and locale), ``query_sources`` (how each query was made)
+and ``judgment_times`` (when each judgment was made).
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from relscope.functions.text import label_name as label_name_expr
 from relscope.functions.text import stringify as stringify_expr
-from relscope.operators import integrity, labels, overlap, profile, search
+from relscope.operators import drift, integrity, labels, overlap, profile, search, serving
 from relscope.plans import insights, report
 from relscope.sources import audit, registry
 from relscope.sources.registry import RELEVANCE_TABLES, TableRegistry
@@ -23,6 +23,7 @@ from relscope.sources.registry import RELEVANCE_TABLES, TableRegistry
 JUDGMENTS = "query_judgments"
 CATALOG = "product_catalog"
 SOURCES = "query_sources"
+TIMES = "judgment_times"
 JUDGMENTS_SCHEMA = (
     "example_id bigint, query string, query_id bigint, product_id string, product_locale string, "
     "esci_label string, small_version int, large_version int, split string"
@@ -302,6 +303,29 @@ def source_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return search.source_distribution(_read(spark, base_dir, SOURCES))
 
 
+def search_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most frequent queries for everything a user may have typed so far."""
+    return serving.search_suggestions(_read(spark, base_dir, JUDGMENTS))
+
+
+def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """5 to 20 listed products for every query, the judged ones first."""
+    return serving.product_recommendations(_read(spark, base_dir, JUDGMENTS), _read(spark, base_dir, CATALOG))
+
+
+# Drift
+
+
+def label_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Label shares, score and shift of labels from month to month."""
+    return drift.label_drift(_read(spark, base_dir, JUDGMENTS), _read(spark, base_dir, TIMES))
+
+
+def query_mix_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New queries and shift of the query mix from month to month."""
+    return drift.query_mix_drift(_read(spark, base_dir, JUDGMENTS), _read(spark, base_dir, TIMES))
+
+
 # Product overlap
 
 

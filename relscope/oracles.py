@@ -1,13 +1,13 @@
 """Reference SQL per job, for checking the jobs against DuckDB.
 
 Each statement runs over views named after the tables (``query_judgments``,
-``product_catalog``, ``query_sources``) and states what the job of the same
+``product_catalog``, ``query_sources``, ``judgment_times``) and states what the job of the same
 name returns.  Jobs whose output SQL cannot state exactly (composite
 reports, rule messages, file audits, estimates) have no entry.
 """
 
 from relscope import jobs
-from relscope.operators import integrity, labels, overlap, profile, search
+from relscope.operators import drift, integrity, labels, overlap, profile, search, serving
 from relscope.plans import report
 
 ORACLE_SQL: dict[str, str] = {
@@ -72,5 +72,9 @@ ORACLE_SQL: dict[str, str] = {
     "source_distribution": search.SOURCE_DISTRIBUTION_SQL,
     "products_per_query": search.PRODUCTS_PER_QUERY_SQL,
     "heaviest_queries": search.HEAVIEST_QUERIES_SQL,
+    "search_suggestions": serving.SEARCH_SUGGESTIONS_SQL,
+    "product_recommendations": serving.PRODUCT_RECOMMENDATIONS_SQL,
+    "label_drift": drift.LABEL_DRIFT_SQL,
+    "query_mix_drift": drift.QUERY_MIX_DRIFT_SQL,
     "catalog_text_completeness_by_locale": integrity.CATALOG_TEXT_COMPLETENESS_BY_LOCALE_SQL,
 }

@@ -10,7 +10,7 @@ from relscope import jobs
 from relscope.oracles import ORACLE_SQL
 from tests.conftest import as_rows, sort_key
 
-TABLES = ("query_judgments", "product_catalog", "query_sources")
+TABLES = ("query_judgments", "product_catalog", "query_sources", "judgment_times")
 ORDERED = {"label_distribution", "label_scorecard", "most_common_queries", "ranked_top_queries", "heaviest_queries"}
 DATASETS = ("sf0.01", "odd")
 

@@ -1,5 +1,7 @@
 """Results worked out by hand for the small tables of ``worked.py``."""
 
+from datetime import date
+
 import pytest
 
 from relscope import jobs
@@ -27,6 +29,15 @@ EXPECTED = {
     "queries_without_source": [(3, 1)],
     "source_distribution": [("organic", 1, THIRD), ("template", 1, THIRD), (None, 1, THIRD)],
     "catalog_coverage_by_locale": [("us", 2, 0, 0), ("es", 0, 1, 1), ("jp", 0, 0, 0)],
+    "label_drift": [
+        (date(2023, 1, 1), 3, THIRD, 0, 0, 2 * THIRD, 0, None), (date(2023, 3, 1), 2, 0, 50, 0, 0, 40, 100),
+    ],
+    "query_mix_drift": [(date(2023, 1, 1), 3, 1, 1, 100, None), (date(2023, 3, 1), 2, 1, 0, 0, 0)],
+    "search_suggestions": [
+        *(("us", "red shoe"[:end], 1, "red shoe", 5) for end in range(1, 9)),
+        *(("es", "mesa"[:end], 1, "mesa", 1) for end in range(1, 5)),
+    ],
+    "product_recommendations": [(1, "us", 1, "A", 0.9, "judged")],
     "conflicting_judgments": [(1, "A", 2, ["E", "S"])],
     "catalog_text_completeness_by_locale": [
         ("us", 3, 2 * THIRD, 0, 100, 2 * THIRD, 2 * THIRD), ("es", 1, 0, 100, 0, 0, 100), ("jp", 1, 100, 100, 100, 100, 100),

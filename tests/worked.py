@@ -1,5 +1,7 @@
 """Small relevance tables made up for the tests, with copies, nulls and dirty labels."""
 
+from datetime import datetime
+
 JUDGMENTS = [
     (1, "Red Shoe", 1, "A", "us", "E", 1, 1, "train"),
     (2, "Red Shoe", 1, "B", "us", "I", 1, 1, "train"),
@@ -17,6 +19,15 @@ CATALOG = [
     (None, None, None, None, None, None, "jp"),
 ]
 SOURCES = [(1, "organic"), (2, None), (9, "template")]
+TIMES = [
+    (1, datetime(2023, 1, 5)),
+    (2, datetime(2023, 1, 31, 23, 59, 59)),
+    (3, datetime(2023, 3, 1)),
+    (4, datetime(2023, 3, 2)),
+    (5, datetime(2023, 3, 5)),
+    (6, None),
+    (9, datetime(2023, 4, 1)),
+]
 
 SCHEMAS = {
     "query_judgments": "example_id bigint, query string, query_id bigint, product_id string, product_locale string, "
@@ -24,12 +35,13 @@ SCHEMAS = {
     "product_catalog": "product_id string, product_title string, product_description string, product_bullet_point string, "
     "product_brand string, product_color string, product_locale string",
     "query_sources": "query_id bigint, source string",
+    "judgment_times": "example_id bigint, judged_at timestamp_ntz",
 }
 
 
 def write_tables(spark, folder):
-    """Write the three tables below ``folder``, one file each."""
-    for (name, schema), rows in zip(SCHEMAS.items(), (JUDGMENTS, CATALOG, SOURCES), strict=True):
+    """Write the tables below ``folder``, one file each."""
+    for (name, schema), rows in zip(SCHEMAS.items(), (JUDGMENTS, CATALOG, SOURCES, TIMES), strict=True):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
