@@ -5,6 +5,7 @@ from relscope.functions.text import (
     label_name,
     normalize_query,
     stringify,
+    terms,
     text_length,
 )
 from relscope.functions.labels import LABEL_NAMES, LABEL_WEIGHTS, LABELS
@@ -17,5 +18,6 @@ __all__ = [
     "label_name",
     "normalize_query",
     "stringify",
+    "terms",
     "text_length",
 ]

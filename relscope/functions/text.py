@@ -55,3 +55,8 @@ def label_name(c: Column | str) -> Column:
     for code, name in LABEL_NAMES.items():
         mapped = (F if mapped is None else mapped).when(c == F.lit(code), F.lit(name))
     return mapped.otherwise(c)
+
+
+def terms(c: Column | str) -> Column:
+    """The runs of letters, marks and numbers in lower-cased text, in order; null stays null."""
+    return F.regexp_extract_all(F.lower(_col(c)), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))

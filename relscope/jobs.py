@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from relscope.functions.text import label_name as label_name_expr
 from relscope.functions.text import stringify as stringify_expr
-from relscope.operators import drift, integrity, labels, overlap, profile, search, serving
+from relscope.operators import drift, integrity, labels, matching, overlap, profile, search, serving
 from relscope.plans import insights, report
 from relscope.sources import audit, registry
 from relscope.sources.registry import RELEVANCE_TABLES, TableRegistry
@@ -313,6 +313,16 @@ def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     return serving.product_recommendations(_read(spark, base_dir, JUDGMENTS), _read(spark, base_dir, CATALOG))
 
 
+def brand_searches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Searches that name a catalog brand, and how well its own and other products answer them."""
+    return matching.brand_searches(_read(spark, base_dir, JUDGMENTS), _read(spark, base_dir, CATALOG))
+
+
+def text_ranking_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How good a ranking of each query's products by their titles is."""
+    return matching.text_ranking_evaluation(_read(spark, base_dir, JUDGMENTS), _read(spark, base_dir, CATALOG))
+
+
 # Drift
 
 

@@ -7,7 +7,7 @@ reports, rule messages, file audits, estimates) have no entry.
 """
 
 from relscope import jobs
-from relscope.operators import drift, integrity, labels, overlap, profile, search, serving
+from relscope.operators import drift, integrity, labels, matching, overlap, profile, search, serving
 from relscope.plans import report
 
 ORACLE_SQL: dict[str, str] = {
@@ -74,6 +74,8 @@ ORACLE_SQL: dict[str, str] = {
     "heaviest_queries": search.HEAVIEST_QUERIES_SQL,
     "search_suggestions": serving.SEARCH_SUGGESTIONS_SQL,
     "product_recommendations": serving.PRODUCT_RECOMMENDATIONS_SQL,
+    "brand_searches": matching.BRAND_SEARCHES_SQL,
+    "text_ranking_evaluation": matching.TEXT_RANKING_EVALUATION_SQL,
     "label_drift": drift.LABEL_DRIFT_SQL,
     "query_mix_drift": drift.QUERY_MIX_DRIFT_SQL,
     "catalog_text_completeness_by_locale": integrity.CATALOG_TEXT_COMPLETENESS_BY_LOCALE_SQL,

@@ -38,6 +38,7 @@ EXPECTED = {
         *(("es", "mesa"[:end], 1, "mesa", 1) for end in range(1, 5)),
     ],
     "product_recommendations": [(1, "us", 1, "A", 0.9, "judged")],
+    "text_ranking_evaluation": [("red shoe", "us", 2, 1), ("mesa", "es", 1, 1)],
     "conflicting_judgments": [(1, "A", 2, ["E", "S"])],
     "catalog_text_completeness_by_locale": [
         ("us", 3, 2 * THIRD, 0, 100, 2 * THIRD, 2 * THIRD), ("es", 1, 0, 100, 0, 0, 100), ("jp", 1, 100, 100, 100, 100, 100),
