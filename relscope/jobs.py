@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from relscope.functions.text import label_name as label_name_expr
 from relscope.functions.text import stringify as stringify_expr
-from relscope.operators import drift, integrity, labels, matching, overlap, profile, search, serving
-from relscope.plans import insights, report
+from relscope.operators import classifier, drift, integrity, labels, matching, overlap, profile, search, serving
+from relscope.plans import insights, publish, report
 from relscope.sources import audit, registry
 from relscope.sources.registry import RELEVANCE_TABLES, TableRegistry
+from relscope.sources.workspace import new_folder
 
 JUDGMENTS = "query_judgments"
 CATALOG = "product_catalog"
@@ -323,6 +324,29 @@ def text_ranking_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     return matching.text_ranking_evaluation(_read(spark, base_dir, JUDGMENTS), _read(spark, base_dir, CATALOG))
 
 
+def relevance_classifier(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Grades of the test split by a model learned from the train split.
+
+    The model is saved to ``model_path``; without one it lasts until the
+    application ends.
+    """
+    path = model_path or new_folder(spark, "relevance-model")
+    return classifier.relevance_classifier(_read(spark, base_dir, JUDGMENTS), _read(spark, base_dir, CATALOG), path)
+
+
+# Publishing
+
+
+def publish_judged_listings(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """The clean table of judged listings, written with its quarantine and the rejected files.
+
+    The tables are written below ``folder``; without one they last until
+    the application ends.
+    """
+    target = folder or new_folder(spark, "judged-listings")
+    return publish.publish_judged_listings(spark, TableRegistry.from_folder(base_dir), target)
+
+
 # Drift
 
 

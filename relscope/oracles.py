@@ -8,7 +8,7 @@ reports, rule messages, file audits, estimates) have no entry.
 
 from relscope import jobs
 from relscope.operators import drift, integrity, labels, matching, overlap, profile, search, serving
-from relscope.plans import report
+from relscope.plans import publish, report
 
 ORACLE_SQL: dict[str, str] = {
     "load_table": jobs.LOAD_TABLE_SQL,
@@ -76,6 +76,7 @@ ORACLE_SQL: dict[str, str] = {
     "product_recommendations": serving.PRODUCT_RECOMMENDATIONS_SQL,
     "brand_searches": matching.BRAND_SEARCHES_SQL,
     "text_ranking_evaluation": matching.TEXT_RANKING_EVALUATION_SQL,
+    "publish_judged_listings": publish.PUBLISH_JUDGED_LISTINGS_SQL,
     "label_drift": drift.LABEL_DRIFT_SQL,
     "query_mix_drift": drift.QUERY_MIX_DRIFT_SQL,
     "catalog_text_completeness_by_locale": integrity.CATALOG_TEXT_COMPLETENESS_BY_LOCALE_SQL,

@@ -10,15 +10,19 @@ aggregates are reused by the planner's exchange reuse.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relscope.functions.text import text_length
 from relscope.operators import labels, overlap, profile, search
 from relscope.plans import insights
-from relscope.sources.audit import audit_parquet_files, read_valid_files
+from relscope.sources.audit import audit_parquet_files, read_valid_files, scan_valid_files
 from relscope.sources.registry import TableRegistry, load_table
 
+LOGGER = logging.getLogger(__name__)
+
 REPORT_COLUMNS = ["section", "table_name", "item", "metric", "value_num", "value_text"]
 REPORT_SCHEMA = "section string, table_name string, item string, metric string, value_num double, value_text string"
 JUDGMENTS = "query_judgments"
@@ -236,6 +240,51 @@ def query_analysis(judgments: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
+def headline_figures(judgments: DataFrame, catalog: DataFrame | None) -> DataFrame:
+    """One row with the report's main figures, whatever columns there are.
+
+    A figure without its column is null.  The query figures also need
+    labels, since they belong to the label report, and rows per product need
+    queries.  Judgments without product ids have none in common with the
+    catalog; without a catalog that number is unknown.
+    """
+
+    def figure(needed: set[str], value: str, kind: str) -> Column:
+        return F.expr(value if needed <= set(judgments.columns) else f"cast(null as {kind})")
+
+    per_product = "try_divide(cast(count(1) as double), count(distinct product_id))"
+    out = judgments.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        figure({"query", "esci_label"}, "count(distinct query)", "bigint").alias("raw_unique_queries"),
+        figure({"query", "esci_label", "product_id"}, per_product, "double").alias("queries_per_product"),
+    )
+    score, common = F.lit(None).cast("double"), F.lit(None).cast("bigint")
+    if "esci_label" in judgments.columns:
+        score = labels.quality_score(judgments).scalar()
+    if catalog is not None:
+        common = overlap.common_products(overlap.distinct_products(judgments), overlap.distinct_products(catalog)).scalar()
+    return out.select(
+        "n_rows", score.alias("quality_score"), "raw_unique_queries", "queries_per_product", common.alias("common_products")
+    )
+
+
+def headline_report(spark: SparkSession, source: TableRegistry) -> DataFrame:
+    """The main figures from the valid files of both tables, with the number of files rejected.
+
+    Every file is validated first; damaged ones are logged with the reason
+    and left out.  Without any valid file of judgments there are no rows to
+    count, and without one of the catalog no products to compare.
+    """
+    tables, n_rejected = {}, 0
+    for name in (JUDGMENTS, CATALOG):
+        rejected, tables[name] = scan_valid_files(spark, source.path(name))
+        for file, status in rejected.collect():
+            LOGGER.warning("table %s: left out %s (%s)", name, file, status)
+            n_rejected += 1
+    judgments = spark.createDataFrame([], "product_id string") if tables[JUDGMENTS] is None else tables[JUDGMENTS]
+    return headline_figures(judgments, tables[CATALOG]).select(F.lit(n_rejected).cast("bigint").alias("n_rejected"), "*")
+
+
 def complete_analysis(
     spark: SparkSession,
     source: TableRegistry | str,
