@@ -14,8 +14,8 @@ from relscope.llm import jobs, language_id
 from relscope.llm.decontamination import contamination
 from relscope.llm.exact_dedup import exact_duplicates
 from relscope.llm.packing import pack_documents
-from relscope.llm.shared import materialize
 from relscope.llm.simhash import near_duplicates
+from relscope.sources.workspace import materialize
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relscope.llm.shared import materialize
 from relscope.llm.words import ALNUM, Words, split_words, text_array
+from relscope.sources.workspace import materialize
 
 #: Shared passages of this many words are always found.
 GUARANTEE = 10

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from relscope.llm.shared import materialize
+from relscope.sources.workspace import materialize
 
 #: The directory never has more than 2 ** MAX_DEPTH entries; a bucket at that depth may grow beyond the capacity.
 MAX_DEPTH = 16

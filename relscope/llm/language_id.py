@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relscope.llm.shared import materialize
 from relscope.llm.words import LOWER, NONSPACE, Words, hash_bytes, split_words, text_array
+from relscope.sources.workspace import materialize
 
 #: The model is learned from about this many documents of each language, or all if there are fewer.
 TRAINING_DOCS = 1000

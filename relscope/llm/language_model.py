@@ -31,8 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relscope.llm.elias_fano import EliasFano
-from relscope.llm.shared import materialize, new_folder
 from relscope.llm.words import NONSPACE, Words, mix, split_words
+from relscope.sources.workspace import materialize, new_folder
 
 #: Word pairs seen less often are not kept; their probability goes to the rest.
 LEAST_PAIR_COUNT = 2

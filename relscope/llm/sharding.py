@@ -17,7 +17,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relscope.llm.shared import materialize
+from relscope.sources.workspace import materialize
 
 #: Number of atomic groups, and thus of rows that the planning of boundaries reads.
 BINS = 1 << 16

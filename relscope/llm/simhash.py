@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from relscope.llm.components import connected_components
 from relscope.llm.golay import probe_indices, store_index
-from relscope.llm.shared import materialize
+from relscope.sources.workspace import materialize
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
