@@ -30,3 +30,9 @@ def test_suggestions_keep_the_most_frequent_queries_and_whole_characters(spark):
     judgments = spark.createDataFrame([("us", q) for q in queries], "product_locale string, query string")
     found = {tuple(row)[1:] for row in search_suggestions(judgments, k=2).collect()}
     assert found == {("a", 1, "a😀", 2), ("a", 2, "aa", 1), ("a😀", 1, "a😀", 2), ("ab", 1, "ab", 1), ("aa", 1, "aa", 1)}
+
+
+def test_keys_are_cut_to_their_best_rows_before_the_shuffle(spark):
+    judgments = spark.range(9).selectExpr("'us' product_locale", "string(id) query")
+    plan = search_suggestions(judgments)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
