@@ -17,6 +17,7 @@ from relscope.llm import language_id, language_model
 from relscope.llm.decontamination import contamination
 from relscope.llm.exact_dedup import exact_duplicates
 from relscope.llm.license_scan import scan_licenses
+from relscope.llm.line_dedup import LineIndex
 from relscope.llm.packing import pack_documents
 from relscope.llm.personal_data import find_personal_data
 from relscope.llm.sharding import balanced_shards
@@ -119,3 +120,15 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents with equal texts and the one that stays of each."""
     return exact_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def common_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many lines each document loses because ten or more documents have them, and a digest of the rest.
+
+    The documents enter a new index as one batch; later batches of new and
+    deleted documents would be committed to the same folder.
+    """
+    docs = read_table(spark, base_dir, "documents")
+    index = LineIndex(spark, new_folder(spark, "line-index"))
+    index.commit("initial", docs)
+    return index.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
