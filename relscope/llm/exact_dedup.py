@@ -1,13 +1,14 @@
 """Exact duplicates by an extendible-hash index kept in shared files.
 
-Every text gets a 64-bit key.  The index's directory looks at the leading
-bits of a key: it starts with one bucket for all keys and doubles until no
-bucket holds more than ``capacity`` distinct texts, splitting only the
-overfull ones, so each bucket is a range of keys as narrow as its contents
-need.  Tasks own key ranges; within one, equal keys form a chain in which
-texts are told apart by comparing their bytes.  Copies are counted before
-the shuffle, so a text that makes up a third of the corpus costs its owner
-no more rows than any other.
+Every text gets a 64-bit key and a 256-bit digest; texts themselves are
+never shuffled.  The index's directory looks at the leading bits of a key:
+it starts with one bucket for all keys and doubles until no bucket holds
+more than ``capacity`` entries, splitting only the overfull ones, so each
+bucket is a range of keys as narrow as its contents need.  Tasks own ranges
+of buckets and find the copies in them: equal keys form a chain, in which
+texts are told apart by the bytes of their digests.  Copies are counted
+before they are sent to an owner, so a text that makes up a third of the
+corpus costs it no more rows than any other.
 
 All of it is DataFrame expressions: no Python runs on the executors.
 """
@@ -22,9 +23,12 @@ from relscope.sources.workspace import materialize
 #: The directory never has more than 2 ** MAX_DEPTH entries; a bucket at that depth may grow beyond the capacity.
 MAX_DEPTH = 16
 
-#: Distinct texts that a bucket holds before it is split.
+#: Entries that a bucket holds before it is split.
 BUCKET_CAPACITY = 10_000
 
+#: Entries that copies of one text make before an owner merges them.
+_PARTS = 64
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -58,25 +62,20 @@ def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFr
     bucket_depth.
     """
     text = F.translate(F.coalesce("text", F.lit("")), _UPPER, _LOWER)
-    pages = materialize(
-        docs.select("doc_id", text.alias("text")).select(
-            "doc_id", F.xxhash64("text").alias("key"), F.sha2("text", 256).alias("text_sha256"), "text"
-        ),
-        "dedup-pages",
-    )
-    # Grouping on the text itself compares bytes, so texts whose keys collide stay separate entries of a chain.
-    entries = (
-        pages.groupBy("key", "text_sha256", "text")
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .drop("text")
+    pages = docs.select("doc_id", F.xxhash64(text).alias("key"), F.sha2(text, 256).alias("text_sha256"))
+    pages = materialize(pages, "dedup-pages")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(_PARTS)).alias("part")
+    counted = pages.groupBy("key", "text_sha256", part).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    counted = materialize(counted.drop("part"), "dedup-entries")
+    directory = split_buckets(counted, capacity)
+    owned = counted.join(F.broadcast(directory), _leaf("key") == F.col("leaf")).drop("leaf").repartitionByRange("bucket", "key")
+    # The owners' ranges hold all entries of a key, so this grouping moves nothing.
+    index = owned.groupBy("bucket", "key", "text_sha256", "depth").agg(
+        F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
     )
-    entries = materialize(entries, "dedup-entries")
-    directory = split_buckets(entries, capacity)
-    index = entries.join(F.broadcast(directory), _leaf("key") == F.col("leaf")).drop("leaf")
-    index = materialize(index.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"), "dedup-index")
+    index = materialize(index, "dedup-index")
     return (
-        pages.select("doc_id", "key", "text_sha256")
-        .join(index, ["key", "text_sha256"])
+        pages.join(index, ["key", "text_sha256"])
         .select(
             "doc_id",
             "keep_id",

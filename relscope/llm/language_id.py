@@ -3,13 +3,15 @@
 The pieces come from a fixed public vocabulary; a language is a probability
 for each piece.  A word's probability in a language is the sum, over every
 way to cut it into pieces, of the product of their probabilities, computed
-by the forward algorithm for all distinct words of a batch at once.  The
+by the forward algorithm for all distinct words of a batch at once.  Sums
+are kept as logarithms, so words may be of any length: texts of scripts
+without spaces are single words.  The
 probabilities are learned by expectation maximisation from labelled texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -17,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from relscope.llm.words import LOWER, NONSPACE, Words, hash_bytes, split_words, text_array
 from relscope.sources.workspace import materialize
@@ -24,8 +27,8 @@ from relscope.sources.workspace import materialize
 #: The model is learned from about this many documents of each language, or all if there are fewer.
 TRAINING_DOCS = 1000
 
-#: Words are scored in blocks of at most this many bytes.
-BLOCK_BYTES = 64
+#: Words are scored together up to about this many bytes times languages, which bounds memory.
+_TOGETHER = 1 << 21
 
 LONGEST_PIECE = 16
 UNKNOWN = "und"
@@ -65,17 +68,60 @@ class Pieces:
         found = keys[np.minimum(at, len(keys) - 1)] == hashes[maybe]
         return maybe[found], numbers[at[found]]
 
-    def arcs(self, words: Words, starts: np.ndarray, ends: np.ndarray, data: np.ndarray) -> Iterator[tuple]:
-        """All pieces in the given spans, sorted by length from the longest, as (end, length, spans, pieces)."""
+
+class _Lattice:
+    """All pieces in some words, as steps from place to place.
+
+    ``starts`` and ``ends`` are the words' places, the longest word first.
+    Places lie offset by offset: first the beginnings of all words, then
+    the places behind their first bytes, and so on.
+    """
+
+    def __init__(self, pieces: Pieces, words: Words, starts: np.ndarray, ends: np.ndarray, data: np.ndarray) -> None:
         lengths = ends - starts
-        for end in range(1, int(lengths.max(initial=0)) + 1):
-            active = starts[: np.searchsorted(-lengths, -end, "right")]
-            for length in range(1, min(end, LONGEST_PIECE) + 1):
-                hashes = words.hash_spans(active + (end - length), active + end)
-                yield end, length, *self.find(hashes, False)
-                if length == end:
-                    yield end, length, *self.find(hashes, True)
-            yield end, 1, np.arange(len(active)), data[active + (end - 1)]
+        longest = int(lengths[0])
+        count = np.searchsorted(-lengths, -np.arange(longest + 1), "right")
+        self.rows = np.concatenate([[0], np.cumsum(count)])
+        self.last = self.rows[lengths] + np.arange(len(lengths))
+        offset = np.repeat(np.arange(longest), count[1:])
+        word = np.arange(len(offset)) - np.repeat(np.cumsum(count[1:]) - count[1:], count[1:])
+        at = starts[word] + offset
+        steps = [(offset, word, 1, data[at])]
+        for length in range(1, LONGEST_PIECE + 1):
+            inside = lengths[word] - offset >= length
+            offset, word, at = offset[inside], word[inside], at[inside]
+            hashes = words.hash_spans(at, at + length)
+            found, piece = pieces.find(hashes, False)
+            steps.append((offset[found], word[found], length, piece))
+            found, piece = pieces.find(hashes[: np.searchsorted(offset, 0, "right")], True)
+            steps.append((offset[found], word[found], length, piece))
+        self.begin = np.concatenate([self.rows[offset] + word for offset, word, _, _ in steps])
+        self.end = np.concatenate([self.rows[offset + length] + word for offset, word, length, _ in steps])
+        self.word = np.concatenate([word for _, word, _, _ in steps])
+        self.piece = np.concatenate([piece for _, _, _, piece in steps])
+
+    def sums(self, logs: np.ndarray, backward: bool = False) -> np.ndarray:
+        """For each place, the logarithm of the sum over all ways there from the word's start, or from its end.
+
+        ``logs`` has a row for each piece of the lattice, with log probabilities.
+        """
+        source, target = (self.end, self.begin) if backward else (self.begin, self.end)
+        order = np.argsort(target, kind="stable")
+        source, target, logs = source[order], target[order], logs[order]
+        first = np.flatnonzero(np.append(True, target[1:] != target[:-1]))
+        result = np.zeros((self.rows[-1], logs.shape[1]))
+        groups = np.searchsorted(target[first], self.rows)
+        steps = range(len(self.rows) - 1)
+        for step in reversed(steps) if backward else steps:
+            low, high = groups[step], groups[step + 1]
+            if low < high:
+                begin, end = first[low], first[high] if high < len(first) else len(target)
+                ways = result[source[begin:end]] + logs[begin:end]
+                bounds = first[low:high] - begin
+                most = np.maximum.reduceat(ways, bounds)
+                ways = np.exp(ways - np.repeat(most, np.diff(bounds, append=end - begin), axis=0))
+                result[target[first[low:high]]] = most + np.log(np.add.reduceat(ways, bounds))
+        return result
 
 
 @lru_cache(maxsize=2)
@@ -103,60 +149,42 @@ def _slice_bytes(column: pa.Array, words: Words) -> np.ndarray:
     return LOWER[data[offsets[words.rows.start] : offsets[words.rows.stop]]]
 
 
+def _together(starts: np.ndarray, ends: np.ndarray, columns: int) -> Iterator[slice]:
+    """Parts of the words that bounded memory can hold, with at least one word each."""
+    size = np.cumsum((ends - starts + 1) * columns) // _TOGETHER
+    bounds = np.flatnonzero(np.append(True, size[1:] != size[:-1])[: len(size)])
+    for low, high in zip(bounds, [*bounds[1:], len(size)], strict=True):
+        yield slice(low, high)
+
+
 def word_scores(model: LanguageModel, words: Words, data: np.ndarray) -> np.ndarray:
     """Natural log probability of every word in every language."""
-    blocks = -(-(words.ends - words.starts) // BLOCK_BYTES)
-    word = np.repeat(np.arange(len(blocks)), blocks)
-    first = np.cumsum(blocks) - blocks
-    starts = words.starts[word] + BLOCK_BYTES * (np.arange(len(word)) - first[word])
-    ends = np.minimum(starts + BLOCK_BYTES, words.ends[word])
-    _, one, same = np.unique(words.hash_spans(starts, ends), return_index=True, return_inverse=True)
-    order = np.argsort(starts[one] - ends[one], kind="stable")
-    back = np.empty_like(order)
-    back[order] = np.arange(len(order))
-    starts, ends = starts[one][order], ends[one][order]
-
-    languages = len(model.languages)
-    ring = np.zeros((LONGEST_PIECE + 1, len(starts), languages))
-    ring[0] = 1.0
-    logs, lengths, done = np.zeros((len(starts), languages)), ends - starts, 0
-    for end, length, spans, pieces in _pieces(model.vocabulary).arcs(words, starts, ends, data):
-        row = ring[end % len(ring)]
-        if end > done:
-            _finish(logs, ring, lengths, done)
-            row[:], done = 0.0, end
-        row[spans] += ring[(end - length) % len(ring)][spans] * model.probabilities[pieces]
-    _finish(logs, ring, lengths, done)
-    scores = np.zeros((len(blocks), languages))
-    np.add.at(scores, word, logs[back[same.ravel()]])
-    return scores
-
-
-def _finish(logs: np.ndarray, ring: np.ndarray, lengths: np.ndarray, end: int) -> None:
-    ended = slice(*np.searchsorted(-lengths, [-end, -end + 1])) if end else slice(0, 0)
-    logs[ended] = np.log(ring[end % len(ring)][ended])
+    _, one, same = np.unique(words.hashes, return_index=True, return_inverse=True)
+    order = np.argsort(words.starts[one] - words.ends[one], kind="stable")
+    starts, ends = words.starts[one][order], words.ends[one][order]
+    scores = np.zeros((len(one), len(model.languages)))
+    chances = np.log(model.probabilities[:-1])
+    for part in _together(starts, ends, len(model.languages)):
+        lattice = _Lattice(_pieces(model.vocabulary), words, starts[part], ends[part], data)
+        scores[order[part]] = lattice.sums(chances[lattice.piece])[lattice.last]
+    return scores[same.ravel()]
 
 
 def _expected_counts(model: LanguageModel, words: Words, data: np.ndarray, weight: np.ndarray, language: np.ndarray) -> np.ndarray:
     """How often each piece is used in each language, over all segmentations of the given words."""
     order = np.argsort(words.starts - words.ends, kind="stable")
-    starts, ends = words.starts[order], words.ends[order]
-    weight, language, lengths = weight[order], language[order], (ends - starts)
-    forward = np.zeros((BLOCK_BYTES + 1, len(starts)))
-    backward = np.zeros_like(forward)
-    forward[0] = 1.0
-    backward[lengths, np.arange(len(starts))] = 1.0
-    arcs = list(_pieces(model.vocabulary).arcs(words, starts, ends, data))
-    chance = [model.probabilities[pieces, language[spans]] for _, _, spans, pieces in arcs]
-    for (end, length, spans, _), p in zip(arcs, chance, strict=True):
-        forward[end, spans] += forward[end - length, spans] * p
-    counts = np.zeros(model.probabilities.shape)
-    total = forward[lengths, np.arange(len(starts))]
-    for (end, length, spans, pieces), p in zip(reversed(arcs), reversed(chance), strict=True):
-        through = p * backward[end, spans]
-        np.add.at(counts, (pieces, language[spans]), weight[spans] * forward[end - length, spans] * through / total[spans])
-        backward[end - length, spans] += through
-    return counts
+    starts, ends, languages = words.starts[order], words.ends[order], len(model.languages)
+    chances = np.log(model.probabilities[:-1])
+    counts = np.zeros(model.probabilities.size)
+    for part in _together(starts, ends, 1):
+        lattice = _Lattice(_pieces(model.vocabulary), words, starts[part], ends[part], data)
+        own = language[order[part]][lattice.word]
+        logs = chances[lattice.piece, own][:, None]
+        forward = lattice.sums(logs)
+        through = forward[lattice.begin] + logs + lattice.sums(logs, backward=True)[lattice.end] - forward[lattice.last][lattice.word]
+        used = weight[order[part]][lattice.word] * np.exp(through[:, 0])
+        counts += np.bincount(lattice.piece * languages + own, used, len(counts))
+    return counts.reshape(model.probabilities.shape)
 
 
 def train(labelled: DataFrame, vocabulary: bytes, training_docs: int = TRAINING_DOCS) -> LanguageModel:
@@ -179,7 +207,7 @@ def train(labelled: DataFrame, vocabulary: bytes, training_docs: int = TRAINING_
     shares = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, training_docs / sizes[lang]))])
     chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000
     words = labelled.filter(chosen).select("lang", F.explode(F.split("text", r"[ \t-\r]+")).alias("word"))
-    words = words.filter(F.octet_length("word").between(1, BLOCK_BYTES)).groupBy("lang", "word").count()
+    words = words.filter("word <> ''").groupBy("lang", "word").count()
     words = materialize(words, "language-words")
 
     for _ in range(_ROUNDS):
@@ -208,21 +236,20 @@ def train(labelled: DataFrame, vocabulary: bytes, training_docs: int = TRAINING_
     return model
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """One row per document with its most probable language.
 
     Only ``text`` is looked at, whole.  Null texts, texts without a letter
     and, with a model that knows no language, all texts get ``und`` and
     score 0.  Equally probable languages go to the first by name.
 
-    Columns: doc_id, lang_pred, score (probability of that language among
-    the known ones).
+    Columns: those of ``docs`` named in ``keep``, lang_pred, score
+    (probability of that language among the known ones).
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = text_array(batch.column(1))
+            column = text_array(batch.column(len(keep)))
             logs = np.zeros((len(batch), len(model.languages)))
             for words in split_words(column, NONSPACE):
                 if len(words.doc) and model.languages:
@@ -235,9 +262,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 names = np.array(model.languages, dtype=object)[best]
             else:
                 score, names = np.zeros(len(batch)), np.full(len(batch), UNKNOWN, dtype=object)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.where(letters, names, UNKNOWN), pa.string()), pa.array(np.where(letters, score, 0.0))],
-                names=["doc_id", "lang_pred", "score"],
-            )
+            found = [pa.array(np.where(letters, names, UNKNOWN), pa.string()), pa.array(np.where(letters, score, 0.0))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *found], names=[*keep, "lang_pred", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
+    kept = [docs.schema[name] for name in keep]
+    schema = StructType([*kept, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return docs.select(*keep, F.col("text").alias("text to identify")).mapInArrow(run, schema)

@@ -16,23 +16,19 @@ in proportion to how common words are.
 
 from __future__ import annotations
 
-import io
-import os
-import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relscope.llm import mapped_arrays
 from relscope.llm.elias_fano import EliasFano
 from relscope.llm.words import NONSPACE, Words, mix, split_words
-from relscope.sources.workspace import materialize, new_folder
+from relscope.sources.workspace import materialize
 
 #: Word pairs seen less often are not kept; their probability goes to the rest.
 LEAST_PAIR_COUNT = 2
@@ -45,8 +41,8 @@ _STEP = 0.04  # of the decimal logarithm, per quantum
 _CHILD_BITS = 28
 _CHILD = np.uint64((1 << _CHILD_BITS) - 1)
 
-#: Stands for the end of a text, and before its first word.
-_END = mix(np.array([1], np.uint64))[0]
+#: Stands for the end of a text, and before its first word: the hash of no characters, which no word has.
+_END = mix(np.array([0], np.uint64))[0]
 
 
 def _stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -81,12 +77,8 @@ def _quantum(probability: F.Column) -> F.Column:
 
 
 def _arrays(level: str, shard: int, arrays: dict[str, np.ndarray]) -> pa.Table:
-    data = []
-    for array in arrays.values():
-        np.save(file := io.BytesIO(), array)
-        data.append(file.getvalue())
     names = [f"{level}-{shard}-{name}" for name in arrays]
-    return pa.table({"name": names, "data": pa.array(data, pa.binary())})
+    return pa.table({"name": names, "data": pa.array(map(mapped_arrays.packed, arrays.values()), pa.binary())})
 
 
 def _sequence(name: str, values: np.ndarray) -> dict[str, np.ndarray]:
@@ -151,7 +143,6 @@ def train(texts: DataFrame, least_pair_count: int = LEAST_PAIR_COUNT) -> Languag
     Tokens are what white space separates, with A to Z lower-cased, and one
     end for each text.
     """
-    spark = texts.sparkSession
     counts = texts.select("text").mapInArrow(_count, "order int, key long, n long")
     # Batches have been counted where they were read, so rows go to their key's task at once.
     counts = counts.repartition("key", "order").groupBy("order", "key").agg(F.sum("n").alias("n"))
@@ -182,46 +173,22 @@ def train(texts: DataFrame, least_pair_count: int = LEAST_PAIR_COUNT) -> Languag
             _quantum(kept / F.col("total")).alias("quantum"),
         )
     )
-    folder = new_folder(spark, "language-model")
-    shards = word_rows.groupBy("shard").applyInArrow(_word_shard, "name string, data binary")
-    shards = shards.union(pair_rows.groupBy("shard").applyInArrow(_pair_shard, "name string, data binary"))
-    shards.write.option("compression", "none").parquet(folder)
-    files = spark.read.parquet(folder).inputFiles()
-    for file in files:
-        spark.sparkContext.addFile(file)
-    return LanguageModel(tuple(os.path.basename(file) for file in files), tokens, distinct, word_bits, pair_bits)
+    shards = word_rows.groupBy("shard").applyInArrow(_word_shard, mapped_arrays.SCHEMA)
+    shards = shards.union(pair_rows.groupBy("shard").applyInArrow(_pair_shard, mapped_arrays.SCHEMA))
+    return LanguageModel(mapped_arrays.ship(shards, "language-model"), tokens, distinct, word_bits, pair_bits)
 
 
 class _Trie:
     """The model's arrays, mapped into memory."""
 
     def __init__(self, files: tuple[str, ...]) -> None:
-        self.arrays = {}
-        for file in files:
-            folder = SparkFiles.get(file) + "-arrays"
-            if not os.path.isdir(folder):
-                self._unpack(SparkFiles.get(file), folder)
-            for name in os.listdir(folder):
-                self.arrays[name.removesuffix(".npy")] = np.load(os.path.join(folder, name), mmap_mode="r")
+        self.arrays = mapped_arrays.load(files)
         self.sequences = {
             name.removesuffix("-shape"): EliasFano(*shape, *(self.arrays[name.removesuffix("shape") + part] for part in ("low", "high", "ones", "zeros")))
             for name, shape in self.arrays.items()
             if name.endswith("-shape")
         }
 
-    @staticmethod
-    def _unpack(file: str, folder: str) -> None:
-        """Write a file's arrays beside it; if two workers do so at once, the first to finish wins."""
-        own = tempfile.mkdtemp(dir=os.path.dirname(file))
-        for batch in pq.ParquetFile(file).iter_batches(batch_size=1):
-            with open(os.path.join(own, batch["name"][0].as_py() + ".npy"), "wb") as out:
-                out.write(batch["data"][0].as_buffer())
-        try:
-            os.rename(own, folder)
-        except OSError:
-            if not os.path.isdir(folder):
-                raise
-
     def words(self, hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
         """Counts of words (0 if unknown) and the share left for pairs not kept."""
         counts, rest = np.zeros(len(hashes), np.int64), np.ones(len(hashes))

@@ -12,7 +12,9 @@ the patterns are always reported; the field adds those they miss.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +29,31 @@ KINDS = ["email", "ip", "card", "phone", "secret"]
 #: Stretches that the field is trained on; fewer if the documents have fewer.
 TRAINING_STRETCHES = 4000
 
+#: Of longer stretches the field is trained on the beginning; spans are searched in whole ones.
+TRAINING_CHARACTERS = 1000
+
 #: Tokens that a span may have.
 SPAN_TOKENS = 9
 
+#: Candidate spans of a stretch are scored for so many tokens at a time.
+_BLOCK_TOKENS = 4096
+
 _PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
-    "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
-    "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
+    "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+",
+    "ip": r"[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)",
+    "card": r"[0-9]([\x20-]?[0-9])++",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: Where one of these characters comes before, a match could have begun earlier.  Trying only the first
+#: place of a run keeps the time in proportion to the text.
+_EARLIER = {"email": r"(?<![A-Za-z0-9._%+-])", "ip": r"(?<![0-9])", "card": "", "phone": ""}
+_FIRST = {kind: re.compile(_EARLIER[kind] + pattern) for kind, pattern in _PATTERNS.items()}
+_HERE = {kind: re.compile(pattern) for kind, pattern in _PATTERNS.items()}
 #: Long strings after these words teach the field what secrets look like.
 _SECRET_NAMES = {"token", "secret", "password", "passwd", "key", "apikey"}
 _SECRET = re.compile(r"[A-Za-z0-9_+/=-]{16,}")
+#: Without such a word, these may be secrets or not, so they teach nothing.
+_UNCLEAR = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{24,}")
 
 _STRETCH = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:[ ][^\s0-9@]*+[0-9@]\S*+)*")
 _TOKEN = re.compile(r"[A-Za-z]+[0-9][A-Za-z0-9]*|[0-9]+[A-Za-z][A-Za-z0-9]*|[0-9]+|[^\W\d_]+|\S")
@@ -55,20 +70,29 @@ def _luhn(digits: str) -> bool:
 
 def _valid(kind: str, value: str) -> bool:
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in value.split("."))
+        return all(len(part) <= 3 and int(part or "0") <= 255 for part in (part.lstrip("0") for part in value.split(".")))
     digits = re.sub("[^0-9]", "", value) if kind in ("card", "phone") else ""
     if kind == "card":
         return 12 <= len(digits) <= 19 and _luhn(digits)
     return kind != "phone" or 9 <= len(digits) <= 15
 
 
+def _matches(kind: str, text: str) -> Iterator[re.Match[str]]:
+    """All matches of a pattern that do not overlap, from the left."""
+    # Behind a match, a run may go on in which another one begins.
+    end = 0
+    while match := _HERE[kind].match(text, end) or _FIRST[kind].search(text, end):
+        yield match
+        end = match.end()
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Spans (start, end, kind) that the fixed patterns find, by start and then kind."""
     found = []
-    for rank, (kind, pattern) in enumerate(_PATTERNS.items()):
+    for rank, kind in enumerate(_PATTERNS):
         if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
             continue
-        found += [(m.start(), rank, m.end(), kind) for m in pattern.finditer(text) if _valid(kind, m[0])]
+        found += [(m.start(), rank, m.end(), kind) for m in _matches(kind, text) if _valid(kind, m[0])]
     return [(start, end, kind) for start, _, end, kind in sorted(found)]
 
 
@@ -85,12 +109,18 @@ def _shape(value: str) -> str:
     return re.sub(r"[0-9]+", lambda run: "9" * min(len(run[0]), 4), short)[:24]
 
 
-def _candidates(stretch: str, before: str) -> tuple[list[tuple[int, int]], np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of a stretch; first token, end token and features of all candidate spans."""
-    tokens = [match.span() for match in _TOKEN.finditer(stretch)]
+def _tokens(stretch: str) -> list[tuple[int, int]]:
+    return [match.span() for match in _TOKEN.finditer(stretch)]
+
+
+def _candidates(
+    stretch: str, before: str, tokens: list[tuple[int, int]], firsts: range
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First token, end token and features of all candidate spans that begin at the tokens ``firsts``."""
     first, end, features = [], [], []
-    useful = [any(c.isalnum() for c in stretch[a:b]) for a, b in tokens]
-    for i, (start, _) in enumerate(tokens):
+    useful = {i: stretch[tokens[i][0]].isalnum() for i in range(firsts.start, min(firsts.stop + SPAN_TOKENS, len(tokens)))}
+    for i in firsts:
+        start = tokens[i][0]
         if not useful[i] and stretch[start] not in "+(":
             continue
         for j in range(i, min(i + SPAN_TOKENS, len(tokens))):
@@ -105,7 +135,7 @@ def _candidates(stretch: str, before: str) -> tuple[list[tuple[int, int]], np.nd
                 f"length {min(len(value).bit_length(), 8)}",
                 f"digits {min(len(digits), 20)}",
                 f"shape {_shape(value)}",
-                f"checksum {len(digits) >= 12 and _luhn(digits)} {len(digits) == len(value)}",
+                f"checksum {12 <= len(digits) <= 19 and _luhn(digits)} {len(digits) == len(value)}",
                 f"hexadecimal {len(value) >= 32 and not re.search('[^0-9a-f]', value)}",
                 f"before {word}",
                 f"joined {joined}",
@@ -113,7 +143,7 @@ def _candidates(stretch: str, before: str) -> tuple[list[tuple[int, int]], np.nd
             first.append(i)
             end.append(j + 1)
             features.append([_feature(name) for name in names])
-    return tokens, np.array(first, int), np.array(end, int), np.array(features, int).reshape(-1, 8)
+    return np.array(first, int), np.array(end, int), np.array(features, int).reshape(-1, 8)
 
 
 def _feature(name: str) -> int:
@@ -125,28 +155,29 @@ def _feature(name: str) -> int:
 
 def decode(stretch: str, before: str, weights: np.ndarray) -> list[Span]:
     """The best set of spans that do not overlap; text outside spans scores zero."""
-    tokens, first, end, features = _candidates(stretch, before)
-    if not len(first):
-        return []
-    scores = weights[features].sum(axis=1)
-    kind, value = scores.argmax(axis=1), scores.max(axis=1)
-    best, chosen = [0.0] * (len(tokens) + 1), [-1] * (len(tokens) + 1)
-    at = 0
-    order = np.argsort(end, kind="stable").tolist()
-    for position in range(1, len(tokens) + 1):
-        best[position] = best[position - 1]
-        while at < len(order) and end[order[at]] == position:
-            span = order[at]
-            if (total := best[first[span]] + value[span]) > best[position]:
-                best[position], chosen[position] = total, span
-            at += 1
+    tokens = _tokens(stretch)
+    # The best score up to each token, and the span that ends there: its first token and kind.
+    best, chosen = [0.0] + [-np.inf] * len(tokens), [(-1, -1)] * (len(tokens) + 1)
+    for block in range(0, len(tokens), _BLOCK_TOKENS):
+        firsts = range(block, min(block + _BLOCK_TOKENS, len(tokens)))
+        first, end, features = _candidates(stretch, before, tokens, firsts)
+        scores = weights[features].sum(axis=1)
+        kind, value = scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()
+        bounds, end = np.searchsorted(first, [*firsts, firsts.stop]).tolist(), end.tolist()
+        for position, start, stop in zip(firsts, bounds, bounds[1:], strict=False):
+            for span in range(start, stop):
+                if (total := best[position] + value[span]) > best[end[span]]:
+                    best[end[span]], chosen[end[span]] = total, (position, kind[span])
+            if best[position] >= best[position + 1]:
+                best[position + 1], chosen[position + 1] = best[position], (-1, -1)
     spans, position = [], len(tokens)
     while position > 0:
-        if (span := chosen[position]) < 0:
+        start, which = chosen[position]
+        if start < 0:
             position -= 1
         else:
-            spans.append((tokens[first[span]][0], tokens[position - 1][1], KINDS[kind[span]]))
-            position = first[span]
+            spans.append((tokens[start][0], tokens[position - 1][1], KINDS[which]))
+            position = start
     return spans[::-1]
 
 
@@ -174,12 +205,19 @@ def train(stretches: list[tuple[str, str]], rounds: int = 4, rate: float = 0.5)
     """Weights (features by kinds) of the field, learned from (stretch, word before) pairs."""
     examples = []
     for stretch, before in stretches:
-        tokens, first, end, features = _candidates(stretch, before)
-        if len(first):
+        known = {(a, b): KINDS.index(kind) for a, b, kind in pattern_spans(stretch)}
+        contexts = [before]
+        if before in _SECRET_NAMES and (secret := _SECRET.search(stretch)):
+            known[secret.span()] = KINDS.index("secret")
+            contexts.append("")  # secrets also stand where no word announces them
+        elif _UNCLEAR.search(stretch):
+            continue
+        tokens = _tokens(stretch)
+        for word in contexts:
+            first, end, features = _candidates(stretch, word, tokens, range(len(tokens)))
+            if not len(first):
+                continue
             order = np.argsort(end, kind="stable")
-            known = {(a, b): KINDS.index(kind) for a, b, kind in pattern_spans(stretch)}
-            if before in _SECRET_NAMES and (secret := _SECRET.search(stretch)):
-                known[secret.span()] = KINDS.index("secret")
             truth = np.zeros((len(first), len(KINDS)))
             free = 0
             for row, span in enumerate(order):
@@ -205,11 +243,14 @@ def train(stretches: list[tuple[str, str]], rounds: int = 4, rate: float = 0.5)
 def find_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
     """The patterns' spans, and these with the field's where no pattern found anything."""
     base = pattern_spans(text)
+    starts = [start for start, _, _ in base]
+    # How far the spans reach that begin up to each one.
+    reach = [0, *accumulate((end for _, end, _ in base), max)]
     added = []
     for start, stretch, before in _stretches(text):
         for first, last, kind in decode(stretch, before, weights):
             first, last = start + first, start + last
-            if all(last <= a or b <= first for a, b, _ in base):
+            if reach[bisect_left(starts, last)] <= first:
                 added.append((first, last, kind))
     return base, sorted(base + added, key=lambda span: (span[0], KINDS.index(span[2])))
 
@@ -218,7 +259,7 @@ def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [row for text in text_array(batch.column(0)) for row in _stretches(text.as_py())]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([row[1][:1000] for row in rows], pa.string()), pa.array([row[2] for row in rows], pa.string())],
+            [pa.array([row[1][:TRAINING_CHARACTERS] for row in rows], pa.string()), pa.array([row[2] for row in rows], pa.string())],
             names=["stretch", "before"],
         )
 
@@ -227,7 +268,7 @@ def find_personal_data(docs: DataFrame, training_stretches: int = TRAINING_STRET
     """One row per document with the personal data in its text.
 
     The field is trained on the ``training_stretches`` stretches with the
-    smallest hashes over all documents.  Places count code points; ends are
+    smallest hashes over all documents, each up to TRAINING_CHARACTERS.  Places count code points; ends are
     exclusive.  Null and empty texts have no spans.  Rows that repeat an id
     are all searched; no documents give no rows; columns other than
     ``doc_id`` and ``text`` are not read.

@@ -134,7 +134,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     groups = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     groups = materialize(groups, "simhash-distinct")
     # Components are sought among distinct fingerprints, so copies add nothing to the graph.
-    components = connected_components(close_pairs(groups))
+    components = connected_components(close_pairs(groups, max_bits))
     group_ids = (
         groups.join(components, groups["fingerprint"] == components["node"], "left")
         .withColumn("component", F.coalesce("component", "fingerprint"))

@@ -9,7 +9,6 @@ own; committing a name again changes nothing.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from relscope.llm.batches import BatchFolder
 from relscope.llm.tokens import word_encoder
 from relscope.llm.words import text_array
 
@@ -61,39 +61,21 @@ def signed_totals(changes: DataFrame) -> DataFrame:
 
 
 class TokenRollup:
-    """Totals kept in a folder that all executors share, one subfolder per batch.
-
-    Every attempt to commit a batch writes a folder of its own, which Spark
-    marks as complete once all tasks have written.  Of a batch's complete
-    attempts only the first by name counts, so a batch that was cut short,
-    repeated or committed twice at once is counted exactly once.
-    """
+    """Totals kept in a folder that all executors share, as the sum of batches that count once each."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, folder
+        self.spark, self.batches = spark, BatchFolder(spark, folder)
 
     def commit(self, batch: str, changes: DataFrame) -> bool:
         """Add a batch of changes; False if a batch of that name was committed before."""
-        path = f"{self.folder}/{batch}"
-        if self._committed(path):
-            return False
-        signed_totals(changes).write.parquet(f"{path}/{uuid.uuid4().hex}")
-        return True
+        return self.batches.add(batch, signed_totals(changes))
 
     def totals(self) -> DataFrame:
         """Current documents and tokens of every source, language and tokenizer version that has any."""
-        paths = [attempts[0] for batch in self._list(self.folder) if (attempts := self._committed(batch))]
+        paths = self.batches.tables().values()
         if not paths:
             return self.spark.createDataFrame([], _TOTALS)
         sums = self.spark.read.schema(_TOTALS).parquet(*paths).groupBy(*KEYS)
         return sums.agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).filter(
             "documents <> 0 or tokens <> 0"
         )
-
-    def _committed(self, batch: str) -> list[str]:
-        return sorted(path for path in self._list(batch) if any(file.endswith("/_SUCCESS") for file in self._list(path)))
-
-    def _list(self, path: str) -> list[str]:
-        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        files = target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return [status.getPath().toString() for status in files.listStatus(target)] if files.exists(target) else []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -15,21 +16,28 @@ class WordEncoder:
     """Encodes texts with a tokenizer that never joins text across white space.
 
     The tokenizer must also ignore case.  A text's ids are then those of its
-    words in turn, and most words of a corpus have been seen before.  Strings that look like
-    special tokens are encoded as ordinary text.
+    words in turn, and most words of a corpus have been seen before.  Only
+    special tokens depend on case and on what is around them, so texts with
+    one are encoded as a whole.
     """
 
     def __init__(self, vocabulary: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
+        self.whole = Tokenizer.from_str(vocabulary)
+        added = [token.content for token in self.whole.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+        # In lower case a word may look like a special token that it isn't.
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers; none for a null text."""
-        words = (text or "").encode().lower().split()
+        if self.special.search(text := text or ""):
+            return np.array(self.whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        words = text.encode().lower().split()
         known = self.known
         try:
             return b"".join([known[word] for word in words])

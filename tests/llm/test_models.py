@@ -2,8 +2,10 @@ import math
 import os
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from relscope.llm import language_id, language_model, personal_data
@@ -23,7 +25,7 @@ def test_elias_fano_finds_what_it_holds(count, below):
 
 
 def test_language_model_matches_plain_counts(spark):
-    docs = make_documents(spark)
+    docs = make_documents(spark, extra=["\x00 a \x00\x00", "\x00", "\x01 \x00"])
     texts = {row["doc_id"]: [*ascii_lower(row["text"]).encode().split(), None] for row in docs.collect()}
     model = language_model.train(docs.filter("doc_id % 2 = 0"))
     found = by_id(language_model.score_texts(docs, model))
@@ -76,11 +78,13 @@ def speak(rng, language, words):
 def test_languages_of_texts_not_learned_from(spark):
     rng = random.Random(4)
     rows = [(i, speak(rng, lang, rng.randint(5, 40)), lang) for i, lang in enumerate(list(SYLLABLES) * 30)]
+    # Two scripts without spaces, of which the vocabulary knows few or no pieces.
+    rows += [(2000 + i, "".join(rng.choices(letters, k=90)), lang) for i in range(60) for lang, letters in (("xd", "ሰላምለዓ"), ("xe", "สวัดีชา")) if i % 2 == (lang == "xe")]
     rows += [(900, None, "xa"), (901, "", None), (902, "12 + 3?", "xb"), (903, speak(rng, "xb", 3) * 3000, "xb")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    model = language_id.train(docs.filter("doc_id < 45"), pieces())
+    model = language_id.train(docs.filter("doc_id < 45 or doc_id between 2000 and 2030"), pieces())
     found = by_id(language_id.identify(docs.drop("lang"), model))
-    assert all(found[i]["lang_pred"] == lang for i, _, lang in rows if 45 <= i < 900 or i == 903)
+    assert all(found[i]["lang_pred"] == lang for i, _, lang in rows if 45 <= i < 900 or i == 903 or i > 2030)
     assert [tuple(found[i])[1:] for i in (900, 901, 902)] == [("und", 0.0)] * 3
     assert all(0 <= row["score"] <= 1 for row in found.values())
 
@@ -92,30 +96,30 @@ def test_without_labels_no_language_is_known(spark):
     assert language_id.identify(docs.limit(0), model).count() == 0
 
 
-def test_word_probability_sums_over_all_segmentations():
-    import pyarrow as pa
-
+@pytest.mark.parametrize("text", ["Thereof on éa", "x " + "withoutanyspaceé" * 12 + " on", "ሰላምለዓለም" * 9])
+def test_word_probability_sums_over_all_segmentations(text):
     vocabulary = pieces()
     size = language_id._pieces(vocabulary).size
     chances = np.vstack([np.random.default_rng(1).random((size, 2)) / size, np.zeros((1, 2))])
     model = language_id.LanguageModel(vocabulary, ["a", "b"], chances)
-    column = language_id.text_array(pa.array(["Thereof on éa"]))
+    column = language_id.text_array(pa.array([text]))
     (words,) = language_id.split_words(column, language_id.NONSPACE)
     found = language_id.word_scores(model, words, language_id._slice_bytes(column, words))
 
     table = language_id._pieces(vocabulary)
 
-    def total(word, start=True):
-        if not word:
-            return np.ones(2)
-        result = chances[word[0]] * total(word[1:], False)
-        for n in range(1, len(word) + 1):
-            for begins in (False, True) if start else (False,):
-                _, piece = table.find(np.array([language_id.hash_bytes(word[:n])], np.uint64), begins)
-                result = result + (chances[piece[0]] * total(word[n:], False) if len(piece) else 0)
-        return result
-
-    assert np.allclose(found, np.log([total(word) for word in "thereof on éa".encode().split()]))
+    def total(word):
+        sums = [np.array([Fraction(0)] * 2) for _ in word] + [np.array([Fraction(1)] * 2)]
+        for at in reversed(range(len(word))):
+            sums[at] = exact[word[at]] * sums[at + 1]
+            for n in range(1, min(16, len(word) - at) + 1):
+                for begins in (False, True) if at == 0 else (False,):
+                    _, piece = table.find(np.array([language_id.hash_bytes(word[at : at + n])], np.uint64), begins)
+                    sums[at] = sums[at] + (exact[piece[0]] * sums[at + n] if len(piece) else 0)
+        return [math.log(x.numerator) - math.log(x.denominator) for x in sums[0]]
+
+    exact = {i: np.array([Fraction(x) for x in row]) for i, row in enumerate(chances)}
+    assert np.allclose(found, [total(word) for word in text.encode().lower().split()])
 
 
 #: Personal data made up for the test.

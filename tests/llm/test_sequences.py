@@ -17,8 +17,12 @@ def vocabulary():
         return file.read()
 
 
+#: Texts that hold the tokenizer's special tokens, or nearly.
+SPECIAL = ["hi <|endoftext|> there", "a<|startoftext|>b\n<|ENDOFTEXT|>", "<|ENDOFTEXT|>", "<|endoftext|"]
+
+
 def test_packed_pieces_make_up_every_document(spark, vocabulary):
-    docs = make_documents(spark, extra=["Σας ΟΔΟΣ", "x\x1cy z\xa0q", "İ é ́ it's 12½"])
+    docs = make_documents(spark, extra=["Σας ΟΔΟΣ", "x\x1cy z\xa0q", "İ é ́ it's 12½", *SPECIAL])
     tokenizer = Tokenizer.from_str(vocabulary)
     expected = {row["doc_id"]: [*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 2] for row in docs.collect()}
     pieces = pack_documents(docs, vocabulary).orderBy("doc_id", "start").collect()
@@ -100,7 +104,7 @@ def test_rollup_follows_inserts_deletes_and_revisions(spark, tmp_path):
 
 
 def test_token_counts_match_the_tokenizer(spark, vocabulary):
-    docs, tokenizer = make_documents(spark), Tokenizer.from_str(vocabulary)
+    docs, tokenizer = make_documents(spark, extra=SPECIAL), Tokenizer.from_str(vocabulary)
     found = by_id(count_tokens(docs, vocabulary))
     for row in docs.collect():
         expected = len(tokenizer.encode(row["text"] or "", add_special_tokens=False).ids)
