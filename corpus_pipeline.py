@@ -9,6 +9,7 @@ cannot be rejected by one, so it stays in every stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from relscope.llm import jobs, language_id
 from relscope.llm.decontamination import contamination
@@ -28,9 +29,10 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without text or letters."""
+    """Drop documents in which no language can be told, and name the language of those without one."""
     model = language_id.train(docs, jobs.vocabulary_bytes(jobs.PIECES))
-    return _without(docs, language_id.identify(docs, model).filter(f"lang_pred = '{language_id.UNKNOWN}'"))
+    found = language_id.identify(docs, model, docs.columns).filter(F.col("lang_pred") != language_id.UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
