@@ -28,7 +28,10 @@ from relscope.sources.workspace import materialize
 TRAINING_DOCS = 1000
 
 #: Words are scored together up to about this many bytes times languages, which bounds memory.
-_TOGETHER = 1 << 21
+_TOGETHER = 1 << 18
+
+#: Scores of so many words times languages are remembered from text to text.
+_REMEMBERED = 1 << 22
 
 LONGEST_PIECE = 16
 UNKNOWN = "und"
@@ -157,16 +160,40 @@ def _together(starts: np.ndarray, ends: np.ndarray, columns: int) -> Iterator[sl
         yield slice(low, high)
 
 
-def word_scores(model: LanguageModel, words: Words, data: np.ndarray) -> np.ndarray:
+class _Known:
+    """Scores of the words met lately, by the words' hashes."""
+
+    def __init__(self, languages: int) -> None:
+        self.hashes, self.scores = np.empty(0, np.uint64), np.empty((0, languages))
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are known, and the places of their scores."""
+        at = np.searchsorted(self.hashes, hashes)
+        known = np.append(self.hashes, np.uint64(0))[at] == hashes
+        return known & (at < len(self.hashes)), at
+
+    def add(self, hashes: np.ndarray, scores: np.ndarray) -> None:
+        if (len(self.hashes) + len(hashes)) * (scores.shape[1] + 1) <= _REMEMBERED:
+            hashes, scores = np.concatenate([self.hashes, hashes]), np.concatenate([self.scores, scores])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.scores = hashes[order], scores[order]
+
+
+def word_scores(model: LanguageModel, words: Words, data: np.ndarray, known: _Known | None = None) -> np.ndarray:
     """Natural log probability of every word in every language."""
-    _, one, same = np.unique(words.hashes, return_index=True, return_inverse=True)
-    order = np.argsort(words.starts[one] - words.ends[one], kind="stable")
-    starts, ends = words.starts[one][order], words.ends[one][order]
-    scores = np.zeros((len(one), len(model.languages)))
+    hashes, one, same = np.unique(words.hashes, return_index=True, return_inverse=True)
+    known = known or _Known(len(model.languages))
+    old, at = known.find(hashes)
+    scores = np.zeros((len(hashes), len(model.languages)))
+    scores[old] = known.scores[at[old]]
+    new = np.flatnonzero(~old)
+    new = new[np.argsort(words.starts[one[new]] - words.ends[one[new]], kind="stable")]
+    starts, ends = words.starts[one[new]], words.ends[one[new]]
     chances = np.log(model.probabilities[:-1])
     for part in _together(starts, ends, len(model.languages)):
         lattice = _Lattice(_pieces(model.vocabulary), words, starts[part], ends[part], data)
-        scores[order[part]] = lattice.sums(chances[lattice.piece])[lattice.last]
+        scores[new[part]] = lattice.sums(chances[lattice.piece])[lattice.last]
+    known.add(hashes[new], scores[new])
     return scores[same.ravel()]
 
 
@@ -247,13 +274,16 @@ def identify(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_
     (probability of that language among the known ones).
     """
 
+    columns = [*keep, *({"text"} - {*keep})]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Known(len(model.languages))
         for batch in batches:
-            column = text_array(batch.column(len(keep)))
+            column = text_array(batch.column(columns.index("text")))
             logs = np.zeros((len(batch), len(model.languages)))
             for words in split_words(column, NONSPACE):
                 if len(words.doc) and model.languages:
-                    scores = word_scores(model, words, _slice_bytes(column, words))
+                    scores = word_scores(model, words, _slice_bytes(column, words), known)
                     np.add.at(logs, words.rows.start + words.doc, scores)
             letters = np.array([any(map(str.isalpha, text.as_py())) for text in column], dtype=bool)
             if model.languages:
@@ -267,4 +297,4 @@ def identify(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_
 
     kept = [docs.schema[name] for name in keep]
     schema = StructType([*kept, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return docs.select(*keep, F.col("text").alias("text to identify")).mapInArrow(run, schema)
+    return docs.select(*columns).mapInArrow(run, schema)

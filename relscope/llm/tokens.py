@@ -25,18 +25,16 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.whole = Tokenizer.from_str(vocabulary)
-        added = [token.content for token in self.whole.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(map(re.escape, added)) or r"(?!)")
-        # In lower case a word may look like a special token that it isn't.
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, added)) or r"(?!)")
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers; none for a null text."""
         if self.special.search(text := text or ""):
-            return np.array(self.whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            self.tokenizer.encode_special_tokens = False
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         words = text.encode().lower().split()
         known = self.known
         try:
@@ -44,6 +42,8 @@ class WordEncoder:
         except KeyError:
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
+            # In lower case a word may look like a special token that it isn't.
+            self.tokenizer.encode_special_tokens = True
             new = list({word for word in words if word not in known})
             encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
             for word, tokens in zip(new, encoded, strict=True):
