@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from relscope.functions.text import label_name as label_name_expr
 from relscope.functions.text import stringify as stringify_expr
-from relscope.operators import classifier, drift, integrity, labels, matching, overlap, profile, search, serving
+from relscope.operators import classifier, drift, integrity, labels, matching, near_copies, overlap, profile, search, serving, spelling, two_tower
 from relscope.plans import insights, publish, report
 from relscope.sources import audit, registry
 from relscope.sources.registry import RELEVANCE_TABLES, TableRegistry
@@ -441,6 +441,25 @@ def all_insights(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.all_insights(_read(spark, base_dir, JUDGMENTS))
 
 
+# Models and searches for likeness
+
+
+def two_tower_recommender(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Where a retrieval model learned from the train split ranks the products that match held-out queries."""
+    tables = _read(spark, base_dir, JUDGMENTS), _read(spark, base_dir, CATALOG)
+    return two_tower.two_tower_recommender(*tables, model_path or new_folder(spark, "two-tower-model"))
+
+
+def misspelled_queries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Queries that look like misspellings, with the more frequent one that was probably meant."""
+    return spelling.misspelled_queries(_read(spark, base_dir, JUDGMENTS))
+
+
+def near_copy_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of listings whose descriptions are near copies of each other."""
+    return near_copies.near_copy_listings(_read(spark, base_dir, CATALOG))
+
+
 # Reports
 
 

@@ -96,6 +96,16 @@ def _value_sql(c: "_Column") -> str:
     return c.key
 
 
+def _distinct_sql(c: "_Column") -> str:
+    """SQL of a value that is as distinct as the column's, in at most 32 bytes for strings.
+
+    Long strings stand for themselves by their digest, which no short one equals.
+    """
+    if isinstance(c.dtype, StringType):
+        return f"if(octet_length({c.key}) < 32, cast({c.key} AS binary), unhex(sha2({c.key}, 256)))"
+    return _value_sql(c)
+
+
 def _missing_sql(c: "_Column") -> str:
     """SQL counting the column's missing cells."""
     if _is_float(c.dtype):
@@ -268,7 +278,7 @@ def unique_counts(df: DataFrame, table_name: str, batch_columns: int = DISTINCT_
     parts = []
     for start in range(0, len(cols), batch_columns):
         batch = cols[start : start + batch_columns]
-        one = safe.selectExpr(*[f"count(DISTINCT {_value_sql(c)}) AS {c.key}_unique" for c in batch])
+        one = safe.selectExpr(*[f"count(DISTINCT {_distinct_sql(c)}) AS {c.key}_unique" for c in batch])
         fields = [("n_unique", "bigint", lambda c: f"{c.key}_unique")]
         parts.append(one.selectExpr(*_unpivot_sql(table_name, batch, fields)))
     if not parts:

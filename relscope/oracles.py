@@ -7,7 +7,7 @@ reports, rule messages, file audits, estimates) have no entry.
 """
 
 from relscope import jobs
-from relscope.operators import drift, integrity, labels, matching, overlap, profile, search, serving
+from relscope.operators import drift, integrity, labels, matching, overlap, profile, search, serving, spelling
 from relscope.plans import publish, report
 
 ORACLE_SQL: dict[str, str] = {
@@ -74,6 +74,7 @@ ORACLE_SQL: dict[str, str] = {
     "heaviest_queries": search.HEAVIEST_QUERIES_SQL,
     "search_suggestions": serving.SEARCH_SUGGESTIONS_SQL,
     "product_recommendations": serving.PRODUCT_RECOMMENDATIONS_SQL,
+    "misspelled_queries": spelling.MISSPELLED_QUERIES_SQL,
     "brand_searches": matching.BRAND_SEARCHES_SQL,
     "text_ranking_evaluation": matching.TEXT_RANKING_EVALUATION_SQL,
     "publish_judged_listings": publish.PUBLISH_JUDGED_LISTINGS_SQL,

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from relscope import jobs
+from relscope.operators.profile import unique_counts
 
 # Jobs whose plans are built without running Spark jobs first.
 LAZY_JOBS = [
@@ -71,3 +72,11 @@ def test_label_filter_reaches_the_scan(spark, data_root):
 def test_file_audit_is_the_only_python_step(spark, data_root):
     plan = plan_of(jobs.audit_parquet_files(spark, os.path.join(data_root, "sf0.001")))
     assert "MapInArrow" in plan or "PythonMapInArrow" in plan
+
+
+def test_distinct_counts_shuffle_no_long_text(spark, data_root):
+    catalog = spark.read.parquet(os.path.join(data_root, "sf0.001", "product_catalog.parquet"))
+    plan = plan_of(unique_counts(catalog, "product_catalog"))
+    keys = re.findall(r"HashAggregate\(keys=\[(.*?)\], functions", plan)
+    # All columns are strings; what is grouped and sent on are their digests.
+    assert any("sha2" in key for key in keys) and not any(re.search(r"\bc\d+#", key) for key in keys)
