@@ -15,7 +15,22 @@ from pyspark.sql import functions as F
 
 from relscope.functions.text import label_name as label_name_expr
 from relscope.functions.text import stringify as stringify_expr
-from relscope.operators import classifier, drift, integrity, labels, matching, near_copies, overlap, profile, search, serving, spelling, two_tower
+from relscope.operators import (
+    classifier,
+    drift,
+    inclusion,
+    integrity,
+    labels,
+    matching,
+    near_copies,
+    overlap,
+    profile,
+    search,
+    serving,
+    spelling,
+    two_tower,
+    uncertainty,
+)
 from relscope.plans import insights, publish, report
 from relscope.sources import audit, registry
 from relscope.sources.registry import RELEVANCE_TABLES, TableRegistry
@@ -30,6 +45,9 @@ JUDGMENTS_SCHEMA = (
     "esci_label string, small_version int, large_version int, split string"
 )
 
+# Tables of other data sets that may share keys with these or each other.
+JOINABLE_TABLES = ("customer", "supplier", "part", "orders", "lineitem", "nation", "region")
+
 # Tables of other data sets that the generic profile also covers.
 SHARED_TABLES = ("documents", "events", "embeddings", "conversations")
 
@@ -460,6 +478,16 @@ def near_copy_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_copies.near_copy_listings(_read(spark, base_dir, CATALOG))
 
 
+def join_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns whose values all occur in a column of another table, and whether that one is a key."""
+    return inclusion.join_candidates(_tables(spark, base_dir, (JUDGMENTS, CATALOG, SOURCES, TIMES, *JOINABLE_TABLES)))
+
+
+def quality_score_interval(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each locale's relevance score with a 95 % interval that allows for judgments of one query being alike."""
+    return uncertainty.quality_score_interval(_read(spark, base_dir, JUDGMENTS))
+
+
 # Reports
 
 
