@@ -144,7 +144,8 @@ def train(pairs: DataFrame, settings: Settings = Settings()) -> Towers:
             for tower in ("query", "product"):
                 change = getattr(own, tower) - getattr(start, tower)
                 moved = np.flatnonzero(change.any(axis=1))
-                rows = pa.array(list(change[moved]), pa.list_(pa.float32()))
+                bounds = np.arange(0, (len(moved) + 1) * settings.dimension, settings.dimension, dtype=np.int32)
+                rows = pa.ListArray.from_arrays(pa.array(bounds), pa.array(change[moved].ravel()))
                 yield pa.RecordBatch.from_arrays([pa.array([tower] * len(moved), pa.string()), pa.array(moved), rows], names=["tower", "feature", "change"])
 
         # A new order in every round, so that other products are sampled.
