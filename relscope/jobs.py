@@ -10,6 +10,8 @@ and ``judgment_times`` (when each judgment was made).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,10 @@ from relscope.functions.text import label_name as label_name_expr
 from relscope.functions.text import stringify as stringify_expr
 from relscope.operators import (
     classifier,
+    dependencies,
     drift,
     inclusion,
+    incremental,
     integrity,
     labels,
     matching,
@@ -26,6 +30,7 @@ from relscope.operators import (
     overlap,
     profile,
     search,
+    segments,
     serving,
     spelling,
     two_tower,
@@ -35,6 +40,7 @@ from relscope.plans import insights, publish, report
 from relscope.sources import audit, registry
 from relscope.sources.registry import RELEVANCE_TABLES, TableRegistry
 from relscope.sources.workspace import new_folder
+from relscope.streaming.quality_monitor import QualityMonitor
 
 JUDGMENTS = "query_judgments"
 CATALOG = "product_catalog"
@@ -488,6 +494,41 @@ def quality_score_interval(spark: SparkSession, base_dir: str) -> DataFrame:
     return uncertainty.quality_score_interval(_read(spark, base_dir, JUDGMENTS))
 
 
+def column_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The smallest keys of each table and the smallest column sets that determine another column."""
+    found = [dependencies.column_dependencies(df, name) for name, df in _tables(spark, base_dir, (JUDGMENTS, CATALOG, SOURCES, TIMES)).items()]
+    return reduce(DataFrame.unionAll, found)
+
+
+def unusual_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The broadest groups of judgments whose relevance score is far from the overall one."""
+    return segments.unusual_segments(*(_read(spark, base_dir, name) for name in (JUDGMENTS, CATALOG, SOURCES)))
+
+
+# Growing tables
+
+
+def incremental_profile(spark: SparkSession, base_dir: str, store_path: str | None = None) -> DataFrame:
+    """Column profile of the judgments after each month, from stored summaries of the months."""
+    store = incremental.ProfileStore(spark, store_path or new_folder(spark, "profile-store"))
+    return incremental.incremental_profile(_read(spark, base_dir, JUDGMENTS), _read(spark, base_dir, TIMES), store)
+
+
+def live_quality_monitor(spark: SparkSession, base_dir: str, monitor_path: str | None = None) -> DataFrame:
+    """Locales and days whose last seven days have too few exact or too many irrelevant results.
+
+    Run again with the same ``monitor_path``, it reads only files that are new.
+    """
+    # A stream's plain path must be a folder; a pattern may lead to a single file too.
+    streams = [
+        spark.readStream.schema(_read(spark, base_dir, name).schema).parquet(f"{base_dir.rstrip('/')}/{name}.parquet*")
+        for name in (JUDGMENTS, TIMES)
+    ]
+    monitor = QualityMonitor(spark, monitor_path or new_folder(spark, "quality-monitor"))
+    monitor.process(*streams)
+    return monitor.flags()
+
+
 # Reports
 
 

@@ -7,12 +7,9 @@ family is one aggregate over the table:
 
 * cell metrics (missing cells, sizes, text lengths, empty strings) need no
   shuffle beyond the one-row partial/final aggregate;
-* distinct counts shuffle the per-partition distinct values of each column;
-* duplicate rows compare whole rows.  Tables the planner estimates above
-  ``HASH_FIRST_ABOVE_BYTES`` are first grouped on a 96-bit row hash, which
-  shuffles 16 bytes per row instead of the row itself; only rows whose hash
-  repeats are then compared exactly.  Smaller tables are grouped on all
-  columns directly.
+* distinct counts shuffle the per-partition distinct values of each column,
+  long texts as digests;
+* duplicate rows are grouped by a 256-bit digest of the whole row.
 
 A cell is missing when null, or NaN in a floating column.  The empty string
 and white space are values.

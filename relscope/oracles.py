@@ -7,8 +7,9 @@ reports, rule messages, file audits, estimates) have no entry.
 """
 
 from relscope import jobs
-from relscope.operators import drift, integrity, labels, matching, overlap, profile, search, serving, spelling
+from relscope.operators import drift, integrity, labels, matching, overlap, profile, search, segments, serving, spelling
 from relscope.plans import publish, report
+from relscope.streaming import quality_monitor
 
 ORACLE_SQL: dict[str, str] = {
     "load_table": jobs.LOAD_TABLE_SQL,
@@ -78,6 +79,8 @@ ORACLE_SQL: dict[str, str] = {
     "brand_searches": matching.BRAND_SEARCHES_SQL,
     "text_ranking_evaluation": matching.TEXT_RANKING_EVALUATION_SQL,
     "publish_judged_listings": publish.PUBLISH_JUDGED_LISTINGS_SQL,
+    "unusual_segments": segments.UNUSUAL_SEGMENTS_SQL,
+    "live_quality_monitor": quality_monitor.LIVE_QUALITY_MONITOR_SQL,
     "label_drift": drift.LABEL_DRIFT_SQL,
     "query_mix_drift": drift.QUERY_MIX_DRIFT_SQL,
     "catalog_text_completeness_by_locale": integrity.CATALOG_TEXT_COMPLETENESS_BY_LOCALE_SQL,

@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 # Settings every job relies on.  Adaptive execution coalesces the many small
 # post-aggregation partitions and splits skewed join partitions (one query
 # can hold a large share of all judgments); the UI stays off because jobs run
-# unattended.
+# unattended.  Streams keep their state in RocksDB, on disk where it outgrows
+# the memory.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -15,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
