@@ -4,15 +4,16 @@ Winnowing keeps, of every GUARANTEE - GRAM + 1 consecutive word grams, the
 one with the smallest hash.  Two texts that share GUARANTEE consecutive
 words share a whole such window and so keep the same gram: joining the
 fingerprints of documents and benchmark items misses no shared passage
-while comparing about two grams in seven.  The joined pairs are candidates;
-each is extended word by word in the texts themselves.
+while comparing about two grams in seven.  A shared gram makes the item
+windows that keep it candidates, which are compared word by word with the
+document's text.  Documents meet windows, not items: a passage that
+thousands of items share is one candidate, and only the passages found are
+traced back to their items.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -30,92 +31,101 @@ GRAM = 5
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
 
-def winnow(words: Words, length: int = GUARANTEE, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray]:
-    """Selected gram hashes and the text that each comes from; none for texts below ``length`` words."""
-    window = length - gram + 1
-    hashes, starts = words.grams(gram)
+def _kept_grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Of every GUARANTEE consecutive words of a text, the gram hash to keep and the first word's number."""
+    window = GUARANTEE - GRAM + 1
+    hashes, starts = words.grams(GRAM)
     if len(hashes) < window:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    doc = words.doc[starts]
     least = np.lib.stride_tricks.sliding_window_view(hashes, window).min(axis=1)
-    whole = doc[: len(least)] == doc[window - 1 :]
-    least, doc = least[whole], doc[: len(least)][whole]
+    first = starts[: len(least)]
+    whole = words.doc[first] == words.doc[starts[window - 1 :]]
+    return least[whole], first[whole]
+
+
+def winnow(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Selected gram hashes and the text that each comes from; none for texts below GUARANTEE words."""
+    least, first = _kept_grams(words)
+    doc = words.doc[first]
     new = np.ones(len(least), dtype=bool)
     new[1:] = (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])
     return least[new], doc[new]
 
 
-def _fingerprints(short: Iterable[int] | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _fingerprints(short: Iterable[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows (id, gram, hash) of a batch of (id, text).
 
-    ``short`` lists the gram lengths that items below GUARANTEE words need
-    in documents; with None the texts are the items themselves, and such an
-    item is one gram as a whole.
+    ``gram`` is 0 for winnowed grams.  ``short`` lists the lengths of items
+    below GUARANTEE words, for which all grams of that length are needed.
     """
 
-    def rows(ids: pa.Array, doc: np.ndarray, gram: np.ndarray | int, hashes: np.ndarray) -> pa.RecordBatch:
-        gram = pa.array(np.broadcast_to(np.int32(gram), len(hashes)) if np.isscalar(gram) else gram, pa.int32())
-        return pa.RecordBatch.from_arrays(
-            [ids.take(pa.array(doc)), gram, pa.array(hashes.view(np.int64))], names=["id", "gram", "hash"]
-        )
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in split_words(batch.column(1), ALNUM):
                 ids = batch.column(0)[words.rows]
-                hashes, doc = winnow(words)
-                yield rows(ids, doc, 0, hashes)
-                for length in range(1, GUARANTEE) if short is None else short:
-                    hashes, starts = words.grams(length)
-                    doc = words.doc[starts]
-                    if short is None:
-                        whole = words.count[doc] == length
-                        hashes, doc = hashes[whole], doc[whole]
-                    yield rows(ids, doc, length, hashes)
+                for gram in (0, *short):
+                    hashes, doc = words.grams(gram) if gram else winnow(words)
+                    doc = words.doc[doc] if gram else doc
+                    columns = [ids.take(pa.array(doc)), pa.array(np.full(len(doc), gram, np.int32)), pa.array(hashes.view(np.int64))]
+                    yield pa.RecordBatch.from_arrays(columns, names=["id", "gram", "hash"])
 
     return run
 
 
+def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (item, gram, hash, passage) of a batch of (id, text): every window of an item and the gram that leads to it."""
+    for batch in batches:
+        texts = text_array(batch.column(1))
+        for words in split_words(batch.column(1), ALNUM):
+            first_row = words.rows.start
+            spelled = [_WORD.findall(text.as_py().encode().lower()) for text in texts[words.rows]]
+            found = [(0, GUARANTEE, *_kept_grams(words))]
+            for length in range(1, GUARANTEE):
+                hashes, starts = words.grams(length)
+                whole = words.count[words.doc[starts]] == length
+                found.append((length, length, hashes[whole], starts[whole]))
+            for gram, length, hashes, starts in found:
+                doc = words.doc[starts]
+                places = zip(doc.tolist(), (starts - words.first[doc]).tolist(), strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array(doc + first_row)),
+                        pa.array(np.full(len(doc), gram, np.int32)),
+                        pa.array(hashes.view(np.int64)),
+                        pa.array([b" ".join(spelled[row][at : at + length]).decode() for row, at in places], pa.string()),
+                    ],
+                    names=["item", "gram", "hash", "passage"],
+                )
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Exact word counts, hits and items of a batch of (id, text, candidate items)."""
+    """Word counts, hit words and passages found of a batch of (id, text, candidate passages)."""
     for batch in batches:
         n_words = np.concatenate([w.count for w in split_words(batch.column(1), ALNUM)] or [np.empty(0, np.int64)])
-        n_hit, items = np.zeros(len(n_words), np.int64), [[] for _ in range(len(n_words))]
+        n_hit, found = np.zeros(len(n_words), np.int64), [[] for _ in range(len(n_words))]
         candidates = batch.column(2)
         texts = text_array(batch.column(1))
         for row in np.flatnonzero(np.asarray(candidates.is_valid())):
-            n_hit[row], items[row] = occurrences(texts[row].as_py(), candidates[row].as_py())
+            n_hit[row], found[row] = occurrences(texts[row].as_py(), candidates[row].as_py())
         yield pa.RecordBatch.from_arrays(
-            [
-                batch.column(0),
-                pa.array(n_words),
-                pa.array(n_hit),
-                pa.array([len(x) for x in items], pa.int64()),
-                pa.array([hashlib.sha256(",".join(x).encode()).hexdigest() for x in items]),
-                pa.array(items, pa.list_(pa.string())),
-            ],
-            names=["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "items"],
+            [batch.column(0), pa.array(n_words), pa.array(n_hit), pa.array(found, pa.list_(pa.string()))],
+            names=["doc_id", "n_words", "n_hit", "passages"],
         )
 
 
-def occurrences(text: str, candidates: list[dict]) -> tuple[int, list[str]]:
-    """Words of ``text`` inside item windows, and the sorted ids of the items that have one there."""
-    windows: dict[tuple[bytes, ...], set[str]] = defaultdict(set)
-    for item in candidates:
-        words = _WORD.findall((item["text"] or "").encode().lower())
-        length = min(len(words), GUARANTEE)
-        for start in range(len(words) - length + 1 if words else 0):
-            windows[tuple(words[start : start + length])].add(str(item["item_id"]))
-    first_words = {window[0] for window in windows}
-    lengths = {len(window) for window in windows}
+def occurrences(text: str, passages: list[str]) -> tuple[int, list[str]]:
+    """Words of ``text`` inside passages, and the sorted passages that are there."""
+    wanted = {tuple(passage.encode().split(b" ")): passage for passage in passages}
+    first_words = {passage[0] for passage in wanted}
+    lengths = {len(passage) for passage in wanted}
     words = _WORD.findall(text.encode().lower())
     hit, found = np.zeros(len(words), dtype=bool), set()
     for start, word in enumerate(words):
         if word in first_words:
             for length in lengths:
-                if items := windows.get(tuple(words[start : start + length])):
+                if passage := wanted.get(tuple(words[start : start + length])):
                     hit[start : start + length] = True
-                    found |= items
+                    found.add(passage)
     return int(hit.sum()), sorted(found)
 
 
@@ -133,26 +143,40 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Columns: doc_id, n_words, n_hit, n_items, items_sha256 (hex digest of
     the item ids, sorted as strings and joined by commas), items (the ids).
     """
-    items = benchmark.filter("item_id is not null").select("item_id", "text").distinct()
-    items = materialize(items.withColumn("item", F.xxhash64("item_id", "text")), "benchmark-items")
-    prints = items.select("item", "text").mapInArrow(_fingerprints(None), "item long, gram int, hash long")
-    prints = materialize(prints.distinct(), "benchmark-fingerprints")
-    short = sorted(row["gram"] for row in prints.select("gram").filter("gram > 0").distinct().collect())
+    items = benchmark.filter("item_id is not null").select(F.col("item_id").cast("string"), "text")
+    windows = items.mapInArrow(_item_windows, "item string, gram int, hash long, passage string").distinct()
+    windows = materialize(windows, "benchmark-windows")
+    short = sorted(row["gram"] for row in windows.select("gram").filter("gram > 0").distinct().collect())
 
     texts = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    pairs = (
-        texts.mapInArrow(_fingerprints(short), f"doc_id {kind}, gram int, hash long")
-        .join(prints, ["gram", "hash"])
-        .select("doc_id", "item")
-        .distinct()
-    )
     candidates = (
-        pairs.join(items, "item")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct(F.col("item_id").cast("string").alias("item_id"), "text")).alias("candidates"))
+        texts.mapInArrow(_fingerprints(short), f"owner {kind}, gram int, hash long")
+        .join(windows.select("gram", "hash", "passage").distinct(), ["gram", "hash"])
+        .groupBy("owner")
+        .agg(F.collect_set("passage").alias("candidates"))
+    )
+    candidates = materialize(candidates, "benchmark-candidates")
+    measured = texts.join(candidates, F.col("doc_id").eqNullSafe(F.col("owner")), "left").select("doc_id", "text", "candidates")
+    measured = measured.mapInArrow(_measure, f"doc_id {kind}, n_words long, n_hit long, passages array<string>")
+    measured = materialize(measured, "benchmark-hits")
+
+    # Documents with the same passages have the same items, so these are looked up once.
+    hits = measured.filter("n_hit > 0").withColumn("key", F.sha2(F.array_join("passages", "\n"), 256))
+    found = (
+        hits.dropDuplicates(["key"])
+        .select("key", F.explode("passages").alias("passage"))
+        .join(windows.select("item", "passage"), "passage")
+        .groupBy("key")
+        .agg(F.array_sort(F.collect_set("item")).alias("items"))
     )
-    return texts.join(materialize(candidates, "benchmark-candidates"), "doc_id", "left").mapInArrow(
-        _measure,
-        f"doc_id {kind}, n_words long, n_hit long, n_items long, items_sha256 string, items array<string>",
+    clean = measured.filter("n_hit = 0").withColumn("items", F.array().cast("array<string>"))
+    columns = ["doc_id", "n_words", "n_hit", "items"]
+    return clean.select(columns).union(hits.join(found, "key").select(columns)).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "items",
     )

@@ -43,6 +43,16 @@ def test_contamination_matches_a_search_of_all_windows(spark):
     assert sum(row["n_hit"] > 0 for row in found.values()) > 5
 
 
+def test_passages_that_many_items_share_name_all_of_them(spark):
+    shared = "read the text below and choose the one best answer"
+    items = [(i, f"{shared} number {i} of {i % 3}") for i in range(300)]
+    docs = [(None, f"please {shared}"), (1, shared.upper()), (1, "nothing"), (2, f"{shared} number 7 of 1"), (3, None)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    rows = contamination(docs, spark.createDataFrame(items, "item_id int, text string")).collect()
+    found = sorted((row["doc_id"] or 0, row["n_words"], row["n_hit"], row["n_items"]) for row in rows)
+    assert found == [(0, 11, 10, 300), (1, 1, 0, 0), (1, 10, 10, 300), (2, 14, 14, 300), (3, 0, 0, 0)]
+
+
 def test_contamination_without_items_or_documents(spark):
     docs, none = make_documents(spark, count=3), spark.createDataFrame([], "item_id long, text string")
     assert {row["n_hit"] for row in contamination(docs, none).collect()} == {0}
