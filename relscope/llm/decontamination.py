@@ -5,15 +5,16 @@ one with the smallest hash.  Two texts that share GUARANTEE consecutive
 words share a whole such window and so keep the same gram: joining the
 fingerprints of documents and benchmark items misses no shared passage
 while comparing about two grams in seven.  A shared gram makes the item
-windows that keep it candidates, which are compared word by word with the
-document's text.  Documents meet windows, not items: a passage that
-thousands of items share is one candidate, and only the passages found are
-traced back to their items.
+passages that keep it candidates, which are compared word by word with the
+document's text.  Documents meet passages, not items: one that thousands of
+items share is one candidate, and only the passages found are traced back
+to their items.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -72,27 +73,32 @@ def _fingerprints(short: Iterable[int]) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
-def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (item, gram, hash, passage) of a batch of (id, text): every window of an item and the gram that leads to it."""
+def _item_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (item, gram, hash, passage) of a batch of (id, text).
+
+    A passage is the stretch of neighbouring windows that keep the same
+    gram, or the whole of an item below GUARANTEE words.
+    """
     for batch in batches:
         texts = text_array(batch.column(1))
         for words in split_words(batch.column(1), ALNUM):
-            first_row = words.rows.start
             spelled = [_WORD.findall(text.as_py().encode().lower()) for text in texts[words.rows]]
-            found = [(0, GUARANTEE, *_kept_grams(words))]
+            kept, first = _kept_grams(words)
+            new = np.flatnonzero(np.r_[True, (kept[1:] != kept[:-1]) | (np.diff(first) != 1)][: len(kept)])
+            found = [(0, kept[new], first[new], np.diff(np.r_[new, len(kept)]) + GUARANTEE - 1)]
             for length in range(1, GUARANTEE):
                 hashes, starts = words.grams(length)
                 whole = words.count[words.doc[starts]] == length
-                found.append((length, length, hashes[whole], starts[whole]))
-            for gram, length, hashes, starts in found:
+                found.append((length, hashes[whole], starts[whole], np.full(whole.sum(), length)))
+            for gram, hashes, starts, lengths in found:
                 doc = words.doc[starts]
-                places = zip(doc.tolist(), (starts - words.first[doc]).tolist(), strict=True)
+                places = zip(doc.tolist(), (starts - words.first[doc]).tolist(), lengths.tolist(), strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).take(pa.array(doc + first_row)),
+                        batch.column(0)[words.rows].take(pa.array(doc)),
                         pa.array(np.full(len(doc), gram, np.int32)),
                         pa.array(hashes.view(np.int64)),
-                        pa.array([b" ".join(spelled[row][at : at + length]).decode() for row, at in places], pa.string()),
+                        pa.array([b" ".join(spelled[row][at : at + n]).decode() for row, at, n in places], pa.string()),
                     ],
                     names=["item", "gram", "hash", "passage"],
                 )
@@ -114,18 +120,23 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def occurrences(text: str, passages: list[str]) -> tuple[int, list[str]]:
-    """Words of ``text`` inside passages, and the sorted passages that are there."""
-    wanted = {tuple(passage.encode().split(b" ")): passage for passage in passages}
-    first_words = {passage[0] for passage in wanted}
-    lengths = {len(passage) for passage in wanted}
+    """Words of ``text`` inside windows of passages, and the sorted passages that have a window there."""
+    windows: dict[tuple[bytes, ...], set[str]] = defaultdict(set)
+    for passage in passages:
+        words = passage.encode().split(b" ")
+        length = min(len(words), GUARANTEE)
+        for start in range(len(words) - length + 1):
+            windows[tuple(words[start : start + length])].add(passage)
+    first_words = {window[0] for window in windows}
+    lengths = {len(window) for window in windows}
     words = _WORD.findall(text.encode().lower())
     hit, found = np.zeros(len(words), dtype=bool), set()
     for start, word in enumerate(words):
         if word in first_words:
             for length in lengths:
-                if passage := wanted.get(tuple(words[start : start + length])):
+                if passages := windows.get(tuple(words[start : start + length])):
                     hit[start : start + length] = True
-                    found.add(passage)
+                    found |= passages
     return int(hit.sum()), sorted(found)
 
 
@@ -144,15 +155,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     the item ids, sorted as strings and joined by commas), items (the ids).
     """
     items = benchmark.filter("item_id is not null").select(F.col("item_id").cast("string"), "text")
-    windows = items.mapInArrow(_item_windows, "item string, gram int, hash long, passage string").distinct()
-    windows = materialize(windows, "benchmark-windows")
-    short = sorted(row["gram"] for row in windows.select("gram").filter("gram > 0").distinct().collect())
+    known = items.mapInArrow(_item_passages, "item string, gram int, hash long, passage string").distinct()
+    known = materialize(known, "benchmark-passages")
+    short = sorted(row["gram"] for row in known.select("gram").filter("gram > 0").distinct().collect())
 
     texts = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     candidates = (
         texts.mapInArrow(_fingerprints(short), f"owner {kind}, gram int, hash long")
-        .join(windows.select("gram", "hash", "passage").distinct(), ["gram", "hash"])
+        .join(known.select("gram", "hash", "passage").distinct(), ["gram", "hash"])
         .groupBy("owner")
         .agg(F.collect_set("passage").alias("candidates"))
     )
@@ -166,7 +177,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = (
         hits.dropDuplicates(["key"])
         .select("key", F.explode("passages").alias("passage"))
-        .join(windows.select("item", "passage"), "passage")
+        .join(known.select("item", "passage"), "passage")
         .groupBy("key")
         .agg(F.array_sort(F.collect_set("item")).alias("items"))
     )
