@@ -113,7 +113,8 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     stored = prints.mapInArrow(_key_rows(_stored), "key long, a long")
     probes = prints.mapInArrow(_key_rows(probe_indices), "key long, b long")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return stored.join(probes, (stored["key"] == probes["key"]) & near & (F.col("a") < F.col("b"))).select("a", "b").distinct()
+    # Each fingerprint becomes many keys, which the planner doesn't foresee: it would broadcast a table that fills the driver.
+    return stored.hint("merge").join(probes, (stored["key"] == probes["key"]) & near & (F.col("a") < F.col("b"))).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -3,6 +3,7 @@ import itertools
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from relscope.operators.components import connected_components
 from relscope.llm.exact_dedup import exact_duplicates, split_buckets
@@ -59,6 +60,13 @@ def test_close_pairs_match_all_pairs(spark):
     assert len(expected) > 50
 
 
+def test_keys_of_a_small_table_are_not_gathered_on_the_driver(spark):
+    prints = spark.range(100).select(F.xxhash64("id").alias("fingerprint"))
+    plan = close_pairs(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
+
+
 def test_components_of_chains_rings_and_stars(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, 140), (140, 120), (120, 100)] + [(200, i) for i in range(201, 220)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges + [(7, 7), (1, 0)], "a long, b long")).collect()))
