@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from relscope.operators.near_copies import near_copy_listings
+from relscope.operators.near_copies import likely_pairs, near_copy_listings
 from relscope.operators.spelling import misspelled_queries
 from relscope.operators.two_tower import Settings, Towers, two_tower_recommender
 
@@ -103,3 +103,10 @@ def test_towers_find_matching_themes_better_than_popularity(spark, tmp_path):
     towers = Towers.load(spark, str(tmp_path / "model"))
     assert towers.query.shape == towers.product.shape == (4096, 16) and np.isfinite(towers.query).all()
     assert two_tower_recommender(frames[0].limit(0), frames[1], str(tmp_path / "none"), settings).count() == 0
+
+
+def test_sets_that_share_only_a_rare_word_are_no_likely_pair(spark):
+    sets = [(i, "us", [f"rare{i // 2}", *(f"w{i}-{n}" for n in range(30))]) for i in range(60)]
+    sets.append((60, "us", [*sets[0][2][:-1], "other"]))
+    frame = spark.createDataFrame(sets, "id long, product_locale string, terms array<string>")
+    assert [tuple(row) for row in likely_pairs(frame).collect()] == [(0, 60)]
