@@ -6,7 +6,7 @@ import numpy as np
 
 from relscope.operators.near_copies import likely_pairs, near_copy_listings
 from relscope.operators.spelling import misspelled_queries
-from relscope.operators.two_tower import Settings, Towers, two_tower_recommender
+from relscope.operators.two_tower import Settings, Towers, _places, two_tower_recommender
 
 JUDGMENT = "example_id long, query string, query_id long, product_id string, product_locale string, esci_label string, split string"
 
@@ -110,3 +110,10 @@ def test_sets_that_share_only_a_rare_word_are_no_likely_pair(spark):
     sets.append((60, "us", [*sets[0][2][:-1], "other"]))
     frame = spark.createDataFrame(sets, "id long, product_locale string, terms array<string>")
     assert [tuple(row) for row in likely_pairs(frame).collect()] == [(0, 60)]
+
+
+def test_places_of_many_rows_are_found_at_once():
+    others = np.array([[3, 1, 2, 2], [0, 0, 0, 0]])
+    assert _places(others, np.array([2, 1])).tolist() == [3, 1]
+    assert _places(others[:1], np.array([0, 2, 9])).tolist() == [5, 3, 1]
+    assert _places(others[:1, :0], np.array([0, 2])).tolist() == [1, 1]
