@@ -5,12 +5,15 @@ if no group of rows that agree in the set differs in that column, so one
 grouping by a set settles all its columns at once, and all sets of a size
 share one pass over the table.  What smaller sets have shown spares the
 larger ones: a set that holds a key, or a column that its others determine,
-can't be the smallest of anything and is never tried.
+can't be the smallest of anything and is never tried.  Two rows are enough to
+show that a set doesn't determine a column, so some rows are asked first, and
+the whole table only about what they leave open.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +22,9 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 from relscope.operators.profile import _canonical_sql, _Column, _prepare
 from relscope.sources.workspace import materialize
 
+#: Rows for each column that are asked before the whole table.
+WITNESSES = 20_000
+
 _RESULT = "table_name string, determinant string, dependent string"
 
 
@@ -30,20 +36,32 @@ def _codes_sql(c: _Column) -> list[str]:
     return [f"xxhash64({value}) AS a{c.position}", f"xxhash64(1, {value}) AS b{c.position}"]
 
 
-def _undetermined(codes: DataFrame, sets: list[frozenset[int]], columns: Iterable[int]) -> dict[int, set[int]]:
-    """By number of the set, the columns in which rows that agree in the set differ; nothing for a table without rows."""
+def _undetermined(codes: DataFrame, questions: dict[frozenset[int], list[int]]) -> dict[frozenset[int], set[int]]:
+    """For each set, those of the columns asked about in which rows that agree in the set differ."""
+    sets = [columns for columns, asked in questions.items() if asked]
+    found = {columns: set() for columns in questions}
+    if not sets:
+        return found
+    slots = range(max(len(questions[columns]) for columns in sets))
 
     def group(number: int, columns: frozenset[int]) -> str:
         keys = [f"xxhash64({', '.join(f'{part}{c}' for c in sorted(columns)) or '0'})" for part in "ab"]
-        return f"named_struct('number', {number}, 'k1', {keys[0]}, 'k2', {keys[1]})"
+        asked = [f"a{c}" for c in questions[columns]] + ["cast(null as bigint)"] * len(slots)
+        values = ", ".join(f"'v{i}', {asked[i]}" for i in slots)
+        return f"named_struct('number', {number}, 'k1', {keys[0]}, 'k2', {keys[1]}, {values})"
+
+    copies = codes.selectExpr(f"inline(array({', '.join(group(i, s) for i, s in enumerate(sets))}))")
+    groups = copies.groupBy("number", "k1", "k2").agg(*[F.expr(f"min(v{i}) <> max(v{i})").alias(f"v{i}") for i in slots])
+    for row in groups.groupBy("number").agg(*[F.bool_or(f"v{i}").alias(f"v{i}") for i in slots]).collect():
+        columns = sets[row["number"]]
+        found[columns] = {c for i, c in enumerate(questions[columns]) if row[f"v{i}"]}
+    return found
+
 
-    copies = codes.selectExpr(
-        *[f"a{c}" for c in columns], f"inline(array({', '.join(group(i, s) for i, s in enumerate(sets))}))"
-    )
-    spread = [F.expr(f"min(a{c}) <> max(a{c})").alias(f"a{c}") for c in columns]
-    groups = copies.groupBy("number", "k1", "k2").agg(*spread)
-    rows = groups.groupBy("number").agg(*[F.bool_or(f"a{c}").alias(f"a{c}") for c in columns]).collect()
-    return {row["number"]: {c for c in columns if row[f"a{c}"]} for row in rows}
+def _witnesses(codes: DataFrame, columns: Iterable[int], share: int) -> DataFrame:
+    """Some rows of the table; for every column, rows that have one of a few values in it."""
+    parts = [codes.where(f"pmod(a{c}, {share}) = 0").limit(WITNESSES) for c in columns]
+    return materialize(reduce(DataFrame.unionAll, parts), "witnesses")
 
 
 def column_dependencies(df: DataFrame, table_name: str) -> DataFrame:
@@ -63,17 +81,23 @@ def column_dependencies(df: DataFrame, table_name: str) -> DataFrame:
     everything = frozenset(names)
     if cols:
         codes = materialize(safe.selectExpr(*[sql for c in cols for sql in _codes_sql(c)]), "column-codes")
+        share = codes.count() // WITNESSES
+        if codes.isEmpty():
+            return df.sparkSession.createDataFrame([], _RESULT)
+        witnesses = _witnesses(codes, names, share) if share > 1 else None
     # What each set that is worth extending determines.
     open_sets: dict[frozenset[int], frozenset[int]] = {}
     level = [frozenset()] if cols else []
     while level:
         known = [frozenset().union(*(open_sets[s - {c}] for c in s)) for s in level]
-        undetermined = _undetermined(codes, level, sorted(everything))
+        questions = {s: sorted(everything - s - determined) for s, determined in zip(level, known, strict=True)}
+        if witnesses is not None:
+            refuted = _undetermined(witnesses, questions)
+            questions = {s: [c for c in asked if c not in refuted[s]] for s, asked in questions.items()}
+        undetermined = _undetermined(codes, questions)
         open_sets = {}
         for number, columns in enumerate(level):
-            if number not in undetermined:
-                return df.sparkSession.createDataFrame([], _RESULT)
-            determined = everything - columns - undetermined[number]
+            determined = known[number] | (set(questions[columns]) - undetermined[columns])
             found += [(columns, names[c]) for c in determined - known[number]]
             if columns | determined == everything:
                 found.append((columns, "*"))

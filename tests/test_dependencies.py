@@ -1,6 +1,7 @@
 import random
 from itertools import combinations
 
+from relscope.operators import dependencies
 from relscope.operators.dependencies import column_dependencies
 
 
@@ -31,3 +32,18 @@ def test_dependencies_match_an_exhaustive_search(spark):
         found = column_dependencies(frame, "t").collect()
         assert len(found) == len(set(found))
         assert {(row["determinant"], row["dependent"]) for row in found} == exhaustive(names, rows)
+
+
+def test_the_whole_table_is_asked_only_what_some_rows_leave_open(spark, monkeypatch):
+    rows = [(i, i % 7, i % 5, i % 7 * 2) for i in range(400)]
+    asked, ask = [], dependencies._undetermined
+
+    def count(codes, questions):
+        asked.append(sum(map(len, questions.values())))
+        return ask(codes, questions)
+
+    monkeypatch.setattr(dependencies, "WITNESSES", 40)
+    monkeypatch.setattr(dependencies, "_undetermined", count)
+    found = column_dependencies(spark.createDataFrame(rows, "a int, b int, c int, d int"), "t").collect()
+    assert {(row["determinant"], row["dependent"]) for row in found} == exhaustive("abcd", rows)
+    assert sum(asked[1::2]) < sum(asked[::2]) / 2
