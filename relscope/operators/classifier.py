@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from relscope.functions.labels import LABELS
 from relscope.functions.text import terms
+from relscope.sources.workspace import materialize
 
 LISTING = ["product_id", "product_locale"]
 TEXTS = ["product_title", "product_description", "product_bullet_point", "product_brand", "product_color"]
@@ -59,12 +60,20 @@ def labeled_pairs(judgments: DataFrame, catalog: DataFrame) -> DataFrame:
     return pairs.select("example_id", "split", "esci_label", facts.alias("facts"))
 
 
+def weighted_facts(pairs: DataFrame) -> DataFrame:
+    """``(facts, esci_label, weight)``: pairs with the same facts and label as one row, with their number."""
+    return pairs.groupBy("facts", "esci_label").agg(F.count("*").cast("double").alias("weight"))
+
+
 def train_relevance_model(pairs: DataFrame) -> PipelineModel:
-    """Learn the grades of ``pairs``, which must not be empty."""
+    """Learn the grades of ``pairs``, which must not be empty.
+
+    The regression passes over the different facts, not over every pair.
+    """
     grade = F.array_position(F.array(*map(F.lit, LABELS)), F.col("esci_label")) - 1
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="facts", outputCol="features")
-    regression = LogisticRegression(labelCol="grade", family="multinomial", regParam=PENALTY, maxIter=30)
-    return Pipeline(stages=[hashing, regression]).fit(pairs.withColumn("grade", grade.cast("double")))
+    regression = LogisticRegression(labelCol="grade", weightCol="weight", family="multinomial", regParam=PENALTY, maxIter=30)
+    return Pipeline(stages=[hashing, regression]).fit(weighted_facts(pairs).withColumn("grade", grade.cast("double")))
 
 
 def predict_labels(model: PipelineModel, pairs: DataFrame) -> DataFrame:
@@ -80,7 +89,7 @@ def relevance_classifier(judgments: DataFrame, catalog: DataFrame, model_path: s
     ``PipelineModel.load``.  Without labeled train examples there is no
     model and the result has no rows.
     """
-    pairs = labeled_pairs(judgments, catalog)
+    pairs = materialize(labeled_pairs(judgments, catalog), "labeled-pairs")
     train, test = pairs.where("split = 'train'"), pairs.where("split = 'test'")
     if train.isEmpty():
         return test.select("example_id", "esci_label", F.lit("").alias("predicted_label")).limit(0)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from relscope import jobs
-from relscope.operators.classifier import labeled_pairs, predict_labels, relevance_classifier
+from relscope.operators.classifier import labeled_pairs, predict_labels, relevance_classifier, weighted_facts
 from tests.test_damaged_tables import damage, only_file
 from tests.worked import write_tables
 
@@ -64,3 +64,9 @@ def test_model_is_no_worse_than_the_commonest_label(spark, data_root, dataset):
     rows = jobs.relevance_classifier(spark, os.path.join(data_root, dataset)).collect()
     hits = sum(row["predicted_label"] == row["esci_label"] for row in rows)
     assert hits >= sum(row["esci_label"] == "E" for row in rows) - 0.05 * len(rows)
+
+
+def test_pairs_with_equal_facts_and_label_are_learned_as_one_row(spark):
+    rows = [(["locale us"], "E")] * 5 + [(["locale us"], "I")] * 2 + [(["locale jp"], "E")]
+    found = weighted_facts(spark.createDataFrame(rows, "facts array<string>, esci_label string")).collect()
+    assert sorted(map(tuple, found)) == [(["locale jp"], "E", 1.0), (["locale us"], "E", 5.0), (["locale us"], "I", 2.0)]
