@@ -136,13 +136,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     groups = materialize(groups, "simhash-distinct")
     # Components are sought among distinct fingerprints, so copies add nothing to the graph.
     components = connected_components(close_pairs(groups, max_bits))
+    # These tables grow with the documents but compress well, so the planner would take large ones for small and broadcast them.
     group_ids = (
-        groups.join(components, groups["fingerprint"] == components["node"], "left")
+        groups.hint("merge").join(components, groups["fingerprint"] == components["node"], "left")
         .withColumn("component", F.coalesce("component", "fingerprint"))
         .select("fingerprint", "component", "first_id")
     )
     smallest = group_ids.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    group_ids = materialize(group_ids.join(smallest, "component").select("fingerprint", "component_id"), "simhash-groups")
-    return prints.join(group_ids, "fingerprint").select(
+    group_ids = materialize(group_ids.hint("merge").join(smallest, "component").select("fingerprint", "component_id"), "simhash-groups")
+    return prints.hint("merge").join(group_ids, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -67,6 +67,12 @@ def test_keys_of_a_small_table_are_not_gathered_on_the_driver(spark):
     assert "Broadcast" not in plan
 
 
+def test_fingerprints_of_documents_are_not_gathered_on_the_driver(spark):
+    plan = near_duplicates(make_documents(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
+
+
 def test_components_of_chains_rings_and_stars(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, 140), (140, 120), (120, 100)] + [(200, i) for i in range(201, 220)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges + [(7, 7), (1, 0)], "a long, b long")).collect()))
