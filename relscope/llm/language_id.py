@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from relscope.llm.words import LOWER, NONSPACE, Words, hash_bytes, split_words, text_array
+from relscope.llm.worker_memory import kept
 from relscope.sources.workspace import materialize
 
 #: The model is learned from about this many documents of each language, or all if there are fewer.
@@ -127,8 +127,12 @@ class _Lattice:
         return result
 
 
-@lru_cache(maxsize=2)
 def _pieces(model: bytes) -> Pieces:
+    """The pieces of a vocabulary file's content, kept between tasks."""
+    return kept(_read_pieces, model)
+
+
+def _read_pieces(model: bytes) -> Pieces:
     from sentencepiece import SentencePieceProcessor
 
     vocabulary = SentencePieceProcessor(model_proto=model)
@@ -161,31 +165,43 @@ def _together(starts: np.ndarray, ends: np.ndarray, columns: int) -> Iterator[sl
 
 
 class _Known:
-    """Scores of the words met lately, by the words' hashes."""
+    """Scores of the words met lately, by the words' hashes.
+
+    Scores stay in the place where they were first put, since sorting them
+    with the hashes would take their memory several times.
+    """
 
     def __init__(self, languages: int) -> None:
-        self.hashes, self.scores = np.empty(0, np.uint64), np.empty((0, languages))
+        self.scores = np.empty((_REMEMBERED // (languages + 1), languages))
+        self.hashes, self.places = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which hashes are known, and the places of their scores."""
+        """Which hashes are known, and the scores of those."""
         at = np.searchsorted(self.hashes, hashes)
-        known = np.append(self.hashes, np.uint64(0))[at] == hashes
-        return known & (at < len(self.hashes)), at
+        known = at < len(self.hashes)
+        known[known] = self.hashes[at[known]] == hashes[known]
+        return known, self.scores[self.places[at[known]]]
 
     def add(self, hashes: np.ndarray, scores: np.ndarray) -> None:
-        if (len(self.hashes) + len(hashes)) * (scores.shape[1] + 1) <= _REMEMBERED:
-            hashes, scores = np.concatenate([self.hashes, hashes]), np.concatenate([self.scores, scores])
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.scores = hashes[order], scores[order]
+        """Remember scores of new words; the old ones are forgotten when there is no room for both."""
+        if len(self.hashes) + len(hashes) > len(self.scores):
+            self.hashes, self.places = np.empty(0, np.uint64), np.empty(0, np.int32)
+            hashes, scores = hashes[: len(self.scores)], scores[: len(self.scores)]
+        first = len(self.hashes)
+        self.scores[first : first + len(hashes)] = scores
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.hashes = np.insert(self.hashes, at, hashes[order])
+        self.places = np.insert(self.places, at, first + order)
 
 
 def word_scores(model: LanguageModel, words: Words, data: np.ndarray, known: _Known | None = None) -> np.ndarray:
     """Natural log probability of every word in every language."""
     hashes, one, same = np.unique(words.hashes, return_index=True, return_inverse=True)
     known = known or _Known(len(model.languages))
-    old, at = known.find(hashes)
     scores = np.zeros((len(hashes), len(model.languages)))
-    scores[old] = known.scores[at[old]]
+    old, found = known.find(hashes)
+    scores[old] = found
     new = np.flatnonzero(~old)
     new = new[np.argsort(words.starts[one[new]] - words.ends[one[new]], kind="stable")]
     starts, ends = words.starts[one[new]], words.ends[one[new]]

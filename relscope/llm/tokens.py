@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 
+from relscope.llm.worker_memory import kept
+
 #: Words whose ids a worker remembers; its memory is emptied when full.
 REMEMBERED_WORDS = 1 << 20
 
@@ -67,7 +68,6 @@ def _packed(ids: list[int]) -> bytes:
     return np.array(ids, dtype="<u4").tobytes()
 
 
-@lru_cache(maxsize=2)
 def word_encoder(vocabulary: str) -> WordEncoder:
     """The worker's encoder for a tokenizer file's content, kept between tasks."""
-    return WordEncoder(vocabulary)
+    return kept(WordEncoder, vocabulary)
