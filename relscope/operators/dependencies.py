@@ -6,25 +6,28 @@ grouping by a set settles all its columns at once, and all sets of a size
 share one pass over the table.  What smaller sets have shown spares the
 larger ones: a set that holds a key, or a column that its others determine,
 can't be the smallest of anything and is never tried.  Two rows are enough to
-show that a set doesn't determine a column, so some rows are asked first, and
-the whole table only about what they leave open.
+show that a set doesn't determine a column, and the columns in which they agree
+answer this for sets of every size.  So pairs of some rows are compared once
+before, and the whole table is asked only about what they leave open.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from relscope.operators.profile import _canonical_sql, _Column, _prepare
 from relscope.sources.workspace import materialize
 
-#: Rows for each column that are asked before the whole table.
+#: Rows for each column that are compared before the whole table is asked.
 WITNESSES = 20_000
 
+#: Each of these rows is compared with so many before it, in each order.
+NEIGHBOURS = 4
+
 _RESULT = "table_name string, determinant string, dependent string"
 
 
@@ -60,8 +63,25 @@ def _undetermined(codes: DataFrame, questions: dict[frozenset[int], list[int]])
 
 def _witnesses(codes: DataFrame, columns: Iterable[int], share: int) -> DataFrame:
     """Some rows of the table; for every column, rows that have one of a few values in it."""
-    parts = [codes.where(f"pmod(a{c}, {share}) = 0").limit(WITNESSES) for c in columns]
-    return materialize(reduce(DataFrame.unionAll, parts), "witnesses")
+    chosen = " OR ".join(f"pmod(a{c}, {share}) = 0" for c in columns)
+    return materialize(codes.where(chosen).select(*[f"a{c}" for c in columns]).limit(WITNESSES * len(columns)), "witnesses")
+
+
+def _agreements(rows: DataFrame, columns: list[int]) -> list[frozenset[int]]:
+    """Sets of columns such that two of the rows agree in these and differ in all others.
+
+    The rows are sorted by the columns from each one on, and neighbours with
+    the same value in that one are compared, as they agree in many others.
+    """
+    places = [f"c{i}" for i in range(len(columns))]
+    orders = [columns[i:] + columns[:i] for i in range(len(columns))]
+    copies = [f"named_struct('number', {i}, {', '.join(f"'c{k}', a{c}" for k, c in enumerate(order))})" for i, order in enumerate(orders)]
+    before = Window.partitionBy("number", "c0").orderBy(*places)
+    earlier = F.array(*[F.lag(F.struct(*places), n).over(before) for n in range(1, NEIGHBOURS + 1)])
+    pairs = rows.selectExpr(f"inline(array({', '.join(copies)}))").withColumn("earlier", earlier).withColumn("earlier", F.explode("earlier"))
+    same = [(F.col(c) == F.col(f"earlier.{c}")).alias(c) for c in places]
+    found = pairs.where("earlier IS NOT NULL").select("number", *same).distinct().collect()
+    return list({frozenset(c for c, agree in zip(orders[number], agreed, strict=True) if agree) for number, *agreed in found})
 
 
 def column_dependencies(df: DataFrame, table_name: str) -> DataFrame:
@@ -80,21 +100,26 @@ def column_dependencies(df: DataFrame, table_name: str) -> DataFrame:
     found: list[tuple[frozenset[int], str]] = []
     everything = frozenset(names)
     if cols:
-        codes = materialize(safe.selectExpr(*[sql for c in cols for sql in _codes_sql(c)]), "column-codes")
-        share = codes.count() // WITNESSES
-        if codes.isEmpty():
+        written = Observation()
+        codes = safe.selectExpr(*[sql for c in cols for sql in _codes_sql(c)])
+        varies = [F.expr(f"min(a{c}) <> max(a{c})").alias(f"v{c}") for c in names]
+        codes = materialize(codes.observe(written, F.count(F.lit(1)).alias("rows"), *varies), "column-codes")
+        seen = written.get
+        if not seen["rows"]:
             return df.sparkSession.createDataFrame([], _RESULT)
-        witnesses = _witnesses(codes, names, share) if share > 1 else None
+        share = seen["rows"] // WITNESSES
+        agreements = _agreements(_witnesses(codes, names, share) if share > 1 else codes, list(names))
     # What each set that is worth extending determines.
     open_sets: dict[frozenset[int], frozenset[int]] = {}
     level = [frozenset()] if cols else []
     while level:
         known = [frozenset().union(*(open_sets[s - {c}] for c in s)) for s in level]
-        questions = {s: sorted(everything - s - determined) for s, determined in zip(level, known, strict=True)}
-        if witnesses is not None:
-            refuted = _undetermined(witnesses, questions)
-            questions = {s: [c for c in asked if c not in refuted[s]] for s, asked in questions.items()}
-        undetermined = _undetermined(codes, questions)
+        questions = {}
+        for columns, determined in zip(level, known, strict=True):
+            refuted = frozenset().union(*(everything - agreed for agreed in agreements if columns <= agreed))
+            questions[columns] = sorted(everything - columns - determined - refuted)
+        # Writing the codes has shown already which columns the empty set determines.
+        undetermined = _undetermined(codes, questions) if any(level) else {frozenset(): {c for c in names if seen[f"v{c}"]}}
         open_sets = {}
         for number, columns in enumerate(level):
             determined = known[number] | (set(questions[columns]) - undetermined[columns])

@@ -47,3 +47,23 @@ def test_the_whole_table_is_asked_only_what_some_rows_leave_open(spark, monkeypa
     found = column_dependencies(spark.createDataFrame(rows, "a int, b int, c int, d int"), "t").collect()
     assert {(row["determinant"], row["dependent"]) for row in found} == exhaustive("abcd", rows)
     assert sum(asked[1::2]) < sum(asked[::2]) / 2
+
+
+def test_comparing_some_rows_once_leaves_little_to_ask_the_table(spark, monkeypatch):
+    draw = random.Random(8)
+    values = [None, "", "a", "b"]
+    rows = [(i, draw.choice(values), draw.choice(values), i % 11, draw.choice(values), i % 11 // 4) for i in range(500)]
+    rows += rows[::5]
+    asked, ask = [], dependencies._undetermined
+
+    def count(codes, questions):
+        asked.append(sum(map(len, questions.values())))
+        return ask(codes, questions)
+
+    monkeypatch.setattr(dependencies, "WITNESSES", 60)
+    monkeypatch.setattr(dependencies, "_undetermined", count)
+    found = column_dependencies(spark.createDataFrame(rows, "a int, b string, c string, d int, e string, f int"), "t").collect()
+    expected = exhaustive("abcdef", rows)
+    assert {(row["determinant"], row["dependent"]) for row in found} == expected
+    # Six columns have 186 questions; those with the answer yes have to be asked.
+    assert len(expected) - 1 <= sum(asked) <= 2 * len(expected)
