misspelled_queries: enter longer queries in the index under fewer keys

Symptom: the job shuffled many times what it read, because a query was entered in the index under hundreds of keys.
Evidence: in a local trial run, 1.3 million judgments with 56,375 different queries made 23.8 million keys and 326 MB of shuffle; the number of keys grew with the square of a query's length, up to 40 characters.
Fix: queries of more than 20 characters are cut into five parts, of which two edits leave three unchanged, and are entered under what is left without any two of them: 10 keys, and at most 100 to search for.
Effect: at 1 GB of input CPU 904 -> 673 s, shuffle 4.34 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 302 -> 369 MB; at 6 GB of input CPU 3696 -> 2717 s, shuffle 26.05 -> 12.02 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 587 -> 252 MB; with hot keys, at 1 GB of input CPU 950 -> 836 s, shuffle 4.34 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 302 -> 369 MB.

@@ -3,8 +3,9 @@
 Two texts that are at most two edits apart become equal if up to two
 characters are deleted from each.  Every search is therefore entered in an
 index under all such shortened forms, and only searches that meet there are
-compared.  Long searches have too many forms; they are cut into three parts
-instead, of which two edits leave one as it was.
+compared.  The number of forms grows with the square of a search's length, so
+longer searches are cut into five parts instead, of which two edits leave three
+as they were: they are entered under what is left when any two are blanked out.
 """
 
 from __future__ import annotations
@@ -23,11 +24,18 @@ from relscope.sources.workspace import materialize
 MOST_EDITS = 2
 
 #: Searches of up to this many characters are entered under their shortened forms.
-SHORT = 40
+#: Of longer ones, at least a dozen characters must agree, so that few meet by chance.
+SHORT = 20
+
+#: Parts of longer searches.
+PARTS = 5
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
+#: Factors that move the hash of a piece of text back by -MOST_EDITS to MOST_EDITS places.
+_MOVES = np.array([pow(0x9E3779B97F4A7C15, -n, 1 << 64) for n in range(-MOST_EDITS, MOST_EDITS + 1)], np.uint64)
+
 
 def _sums(text: np.ndarray) -> np.ndarray:
     """Hashes of all beginnings of a text."""
@@ -46,15 +54,23 @@ def shortened_keys(text: np.ndarray) -> np.ndarray:
 
 
 def part_keys(text: np.ndarray, searched: bool) -> np.ndarray:
-    """Hashes of a text's three parts; if ``searched``, of all places where those of a text two edits away may stand."""
+    """Hashes of a text without any two of its parts; if ``searched``, as all texts up to two edits away may have them.
+
+    Edits change the lengths of the two parts that they fall into, and so
+    move what stands behind these.
+    """
     sums, size = _sums(text), len(text)
-    powers = np.cumprod(np.append(np.uint64(1), np.full(size, _INVERSE)), dtype=np.uint64)
     reach = np.arange(-MOST_EDITS, MOST_EDITS + 1) if searched else np.zeros(1, np.int64)
-    length, part, shift = (axis.ravel() for axis in np.meshgrid(size + reach, np.arange(3), reach))
-    first, end = length * part // 3 + shift, length * (part + 1) // 3 + shift
-    inside = (first >= 0) & (end <= size)
-    first, end, name = first[inside], end[inside], (3 * length + part)[inside].astype(np.uint64)
-    return np.unique((sums[end] - sums[first]) * powers[first] ^ name * _BASE)
+    one, two, more, again = (axis.ravel() for axis in np.meshgrid(np.arange(PARTS), np.arange(PARTS), reach, reach))
+    possible = (one < two) & (abs(more) + abs(again) <= MOST_EDITS)
+    one, two, more, again = one[possible], two[possible], more[possible], again[possible]
+    both = more + again
+    length = size - both  # of the other text, whose parts count
+    before = sums[length * one // PARTS]
+    between = sums[length * two // PARTS + more] - sums[length * (one + 1) // PARTS + more]
+    behind = sums[size] - sums[length * (two + 1) // PARTS + both]
+    name = ((length * PARTS + one) * PARTS + two).astype(np.uint64)
+    return np.unique((before + between * _MOVES[more + MOST_EDITS] + behind * _MOVES[both + MOST_EDITS]) ^ name * _BASE)
 
 
 def _keys(searched: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from relscope.operators.near_copies import likely_pairs, near_copy_listings
-from relscope.operators.spelling import misspelled_queries
+from relscope.operators.spelling import _keys, misspelled_queries
 from relscope.operators.two_tower import Settings, Towers, _places, two_tower_recommender
 
 JUDGMENT = "example_id long, query string, query_id long, product_id string, product_locale string, esci_label string, split string"
@@ -50,6 +51,30 @@ def test_misspellings_match_a_comparison_of_all_pairs(spark):
     assert misspelled_queries(spark.createDataFrame([], "query string, product_locale string")).count() == 0
 
 
+def entered(text, searched):
+    """The keys under which a query is entered in the index."""
+    row = pa.RecordBatch.from_arrays([pa.array([7]), pa.array([text]), pa.array([1]), pa.array([2])], names=["place", "query", "id", "n_rows"])
+    return [key for batch in _keys(searched)(iter([row])) for key in batch.column("key").to_pylist()]
+
+
+def test_queries_up_to_two_edits_apart_share_a_key():
+    rng = random.Random(6)
+    for size in [*range(1, 28), 60, 200]:
+        for _ in range(60):
+            meant = "".join(rng.choices("ab é犬", k=size))
+            wrong = list(meant)
+            for _ in range(rng.randint(0, 2)):
+                at = rng.randrange(len(wrong) + 1)
+                wrong[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "a"])
+            assert not wrong or set(entered("".join(wrong), True)) & set(entered(meant, False)), (meant, wrong)
+
+
+def test_long_queries_have_few_keys():
+    for size in (25, 40, 300):
+        text = "".join(chr(97 + i * i % 23) for i in range(size))
+        assert len(entered(text, True)) <= 100 and len(entered(text, False)) <= 10
+
+
 def test_near_copies_match_a_comparison_of_all_pairs(spark):
     rng = random.Random(4)
     words = [f"w{i}" for i in range(60)] + ["the", "and"] * 5
