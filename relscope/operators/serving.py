@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from relscope.functions.labels import LABEL_WEIGHTS
 from relscope.functions.text import normalize_query
 from relscope.operators.search import _NORMALIZED_SQL
+from relscope.sources.workspace import materialize
 
 LOCALE, PRODUCT = "product_locale", "product_id"
 
@@ -65,7 +66,8 @@ def product_recommendations(judgments: DataFrame, catalog: DataFrame, least: int
     Products judged relevant for the query come first, by their mean label
     weight.  A shorter list is filled with the locale's most popular
     products that no judgment of the query names; it stays shorter only if
-    there are none left.  Copies of a judgment count once.
+    there are none left.  Copies of a judgment count once.  An intermediate
+    table goes to the folder that ``spark.checkpoint.dir`` names.
     """
     key = [LOCALE, "query_id"]
     # Weights in tenths are whole numbers, so equal means are equal to the last bit.
@@ -75,24 +77,24 @@ def product_recommendations(judgments: DataFrame, catalog: DataFrame, least: int
         (F.sum(tenths).cast("double") / (F.count(tenths) * 10)).alias("relevance"),
         F.count_if(F.col("esci_label") == "E").alias("n_exact"),
     )
-    listed = catalog.select(LOCALE, PRODUCT).distinct()
-    weighed = named.join(listed, [LOCALE, PRODUCT], "left_semi")
+    listed = catalog.select(LOCALE, PRODUCT).distinct().withColumn("listed", F.lit(True))
+    # Ranking, counting, popularity and the search for free products all read this table.
+    named = materialize(named.join(listed, [LOCALE, PRODUCT], "left"), "named-products")
+    weighed = named.where("listed")
 
     best = Window.partitionBy(*key).orderBy(F.desc("relevance"), PRODUCT)
     chosen = weighed.where(F.col("relevance") > 0).withColumn("position", F.row_number().over(best))
     chosen = chosen.where(F.col("position") <= most)
 
     # A list that lacks m products and names n finds them among the m + n most popular ones.
-    have = chosen.groupBy(*key).agg(F.count(F.lit(1)).alias("have"))
-    short = (
-        named.groupBy(*key)
-        .agg(F.count(PRODUCT).alias("names"))
-        .join(have, key, "left")
-        .withColumn("have", F.coalesce("have", F.lit(0)))
-        .where(F.col("have") < least)
-    )
+    # Judgments without a query id are no list whose products could be counted.
+    suitable = F.count_if(F.col("listed") & (F.col("relevance") > 0) & F.col("query_id").isNotNull())
+    short = named.groupBy(*key).agg(F.count(PRODUCT).alias("names"), F.least(suitable, F.lit(most)).alias("have"))
+    short = short.where(F.col("have") < least)
     tried = short.withColumn("rank", F.explode(F.sequence(F.lit(1), least - F.col("have") + F.col("names"))))
-    free = tried.join(popular_products(weighed), [LOCALE, "rank"]).join(named.select(*key, PRODUCT), [*key, PRODUCT], "left_anti")
+    # The planner judges the written table by its packed size, and would broadcast what grows with the judgments.
+    free = tried.join(popular_products(weighed).hint("merge"), [LOCALE, "rank"])
+    free = free.join(named.select(*key, PRODUCT).hint("merge"), [*key, PRODUCT], "left_anti")
     position = F.col("have") + F.row_number().over(Window.partitionBy(*key).orderBy("rank"))
     filled = free.withColumn("position", position).where(F.col("position") <= least)
 

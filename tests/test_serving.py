@@ -36,3 +36,21 @@ def test_keys_are_cut_to_their_best_rows_before_the_shuffle(spark):
     judgments = spark.range(9).selectExpr("'us' product_locale", "string(id) query")
     plan = search_suggestions(judgments)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_recommendations_read_the_judgments_once_and_keep_rows_without_a_query_id(spark, tmp_path):
+    rows = [(1, 1, "us", "p1", "E"), (2, None, "us", "p1", "E"), (3, None, "us", "p2", "S"), (4, 2, None, "p1", "E"), (5, 2, "us", None, "E"), (5, 2, "us", None, "E")]
+    schema = "example_id bigint, query_id bigint, product_locale string, product_id string, esci_label string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/judgments")
+    catalog = spark.createDataFrame([("us", "p1"), ("us", "p2")], "product_locale string, product_id string")
+    found = product_recommendations(spark.read.parquet(f"{tmp_path}/judgments"), catalog)
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        (1, "us", 1, "p1", 1.0, "judged"),
+        (2, "us", 1, "p1", None, "popular"),
+        (None, "us", 1, "p1", 1.0, "judged"),
+        (None, "us", 1, "p1", None, "popular"),
+        (None, "us", 2, "p2", 0.8, "judged"),
+    ]
+    assert "example_id" not in found._jdf.queryExecution().optimizedPlan().toString()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "LeftAnti" in line]
